@@ -86,8 +86,15 @@ def add_minutes_to_minute_of_day(m: ColumnOrName, shift_minutes: ColumnOrName) -
     (floor, so -5.9 minutes moves the clock back six) and the day wraps.
     Integer arithmetic on microseconds keeps the floor exact.
     """
-    total = as_col(m).cast("bigint") * MICROS_PER_MINUTE + shift_micros(shift_minutes)
-    return F.floor(F.pmod(total, F.lit(MICROS_PER_DAY)) / MICROS_PER_MINUTE).cast("int")
+    m_c = as_col(m)
+    s = as_col(shift_minutes).cast("double")
+    total = m_c.cast("bigint") * MICROS_PER_MINUTE + shift_micros(s)
+    exact = F.floor(F.pmod(total, F.lit(MICROS_PER_DAY)) / MICROS_PER_MINUTE)
+    # Shifts beyond 1e11 minutes (about 190,000 years) have no microsecond
+    # precision left in a double; wrap them in floating point instead.
+    coarse = F.floor(F.pmod(m_c.cast("double") + s, F.lit(float(MINUTES_PER_DAY))))
+    finite = s.isNotNull() & ~F.isnan(s) & (F.abs(s) != float("inf"))
+    return F.when(F.abs(s) < 1.0e11, exact).when(finite, coarse).cast("int")
 
 
 def add_minutes_to_clock(t: ColumnOrName, shift_minutes: ColumnOrName, on_invalid: str = "null") -> Column:
