@@ -74,13 +74,17 @@ def moments(prefix: str) -> Moments:
     return Moments(*[F.col(f"{prefix}{m}") for m in ("n", "mx", "my", "sxx", "sxy", "syy")])
 
 
-def line_from_moments(m: Moments, fit_intercept: bool = True) -> tuple[Column, Column]:
-    """(intercept, slope) of the least-squares line; fails the query when there are no rows.
+def line_from_moments(m: Moments, fit_intercept: bool = True, fail_on_empty: bool = True) -> tuple[Column, Column]:
+    """(intercept, slope) of the least-squares line.
 
-    A constant predictor gives slope 0 and the mean of y as intercept (as MLlib
-    does); through the origin, an all-zero predictor gives slope 0.
+    With no rows the query fails (``fail_on_empty``) or both are NULL. A constant
+    predictor gives slope 0 and the mean of y as intercept (as MLlib does);
+    through the origin, an all-zero predictor gives slope 0.
     """
-    guard = F.when(m.n == 0, F.raise_error(F.lit("cannot fit a line to zero rows")))
+    if fail_on_empty:
+        guard = F.when(m.n == 0, F.raise_error(F.lit("cannot fit a line to zero rows")))
+    else:
+        guard = F.when(m.n == 0, F.lit(None).cast("double"))
     if fit_intercept:
         slope = F.when(m.sxx == 0, F.lit(0.0)).otherwise(m.sxy / m.sxx)
         intercept = m.my - slope * m.mx
@@ -88,7 +92,9 @@ def line_from_moments(m: Moments, fit_intercept: bool = True) -> tuple[Column, C
         sxx0 = m.sum_xx()
         slope = F.when(sxx0 == 0, F.lit(0.0)).otherwise(m.sum_xy() / sxx0)
         intercept = F.lit(0.0)
-    return F.coalesce(guard, intercept).cast("double"), F.coalesce(guard, slope).cast("double")
+    if fail_on_empty:
+        return F.coalesce(guard, intercept).cast("double"), F.coalesce(guard, slope).cast("double")
+    return F.when(m.n > 0, intercept).cast("double"), F.when(m.n > 0, slope).cast("double")
 
 
 def sse_from_moments(m: Moments, intercept: Column, slope: Column) -> Column:
@@ -198,45 +204,55 @@ def fit_lines_by_group(df: DataFrame, key: str, x: str, y: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SplitRun:
-    """One evaluation: a split (seed, train share) and whether the line has an intercept."""
+    """One evaluation: a split (seed, train share), whether the line has an intercept,
+    and extra columns a row must have (non-NULL) to take part."""
 
     run: str
     seed: int
     train_fraction: float
     fit_intercept: bool = True
+    require: tuple[str, ...] = ()
 
 
-def evaluate_splits(df: DataFrame, x: str, y: str, key: str | Sequence[str], runs: Sequence[SplitRun]) -> DataFrame:
+def evaluate_splits(df: DataFrame, x: str, y: str, key: str | Sequence[str], runs: Sequence[SplitRun],
+                    fail_on_empty: bool = True) -> DataFrame:
     """Fit on each run's training rows and score on its test rows, all in one scan.
 
-    Runs sharing (seed, train share) share a split and its moments. Returns one
-    row per run: run, seed, train_fraction, fit_intercept, train_rows,
-    test_rows, intercept, slope and the three R-squared definitions, unrounded.
+    Runs sharing (seed, train share, required columns) share a split and its
+    moments. Returns one row per run: run, seed, train_fraction, fit_intercept,
+    train_rows, test_rows, intercept, slope and the three R-squared
+    definitions, unrounded. Without ``fail_on_empty`` a run with no training
+    rows gives NULL coefficients and scores instead of failing the others.
     """
     from runway.operators.sampling import split_draw
 
     if not runs:
         raise ValueError("no runs to evaluate")
-    splits: dict[tuple[int, float], int] = {}
+    splits: dict[tuple[int, float, tuple[str, ...]], int] = {}
     for r in runs:
-        splits.setdefault((int(r.seed), float(r.train_fraction)), len(splits))
+        splits.setdefault((int(r.seed), float(r.train_fraction), tuple(r.require)), len(splits))
     draws: dict[int, str] = {}
-    for seed, _ in splits:
+    for seed, _, _ in splits:
         draws.setdefault(seed, f"_u{len(draws)}")
+    required = sorted({c for r in runs for c in r.require})
     data = df.select(
         F.col(x).alias("_x"), F.col(y).alias("_y"),
+        *[F.col(c).isNotNull().alias(f"_has_{c}") for c in required],
         *[split_draw(key, seed).alias(name) for seed, name in draws.items()],
     )
     aggs = []
-    for (seed, p), i in splits.items():
+    for (seed, p, req), i in splits.items():
+        keep = F.lit(True)
+        for c in req:
+            keep = keep & F.col(f"_has_{c}")
         train = F.col(draws[seed]) < F.lit(p)
-        aggs += moment_aggs("_x", "_y", f"tr{i}_", train)
-        aggs += moment_aggs("_x", "_y", f"te{i}_", ~train)
+        aggs += moment_aggs("_x", "_y", f"tr{i}_", keep & train)
+        aggs += moment_aggs("_x", "_y", f"te{i}_", keep & ~train)
     rows = []
     for r in runs:
-        i = splits[(int(r.seed), float(r.train_fraction))]
+        i = splits[(int(r.seed), float(r.train_fraction), tuple(r.require))]
         tr, te = moments(f"tr{i}_"), moments(f"te{i}_")
-        a, b = line_from_moments(tr, r.fit_intercept)
+        a, b = line_from_moments(tr, r.fit_intercept, fail_on_empty)
         scores = r2_from_moments(te, a, b)
         rows.append(F.struct(
             F.lit(r.run).alias("run"), F.lit(int(r.seed)).alias("seed"),
@@ -260,7 +276,10 @@ def parse_formula_columns(formula: str) -> tuple[str, list[str]]:
 
 
 def fit_formula(df: DataFrame, formula: str, fit_intercept: bool = True):
-    """Fit ``formula`` with RFormula + LinearRegression; returns (model, feature names, training rows).
+    """Fit ``formula`` with RFormula + LinearRegression.
+
+    Returns (model, feature names, training rows, fitted RFormula) - the last
+    prepares other rows (test data) with the same feature layout.
 
     Rows with a NULL in any formula column are dropped first (RFormula would
     otherwise reject them). The training table is cached around the fit and
@@ -271,21 +290,20 @@ def fit_formula(df: DataFrame, formula: str, fit_intercept: bool = True):
 
     label, preds = parse_formula_columns(formula)
     data = df.dropna(how="any", subset=[label, *preds])
-    prepared = RFormula(formula=formula, featuresCol="features", labelCol="label").fit(data).transform(data)
+    rformula = RFormula(formula=formula, featuresCol="features", labelCol="label").fit(data)
+    prepared = rformula.transform(data)
     attrs = prepared.schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
-    names = [a["name"] for group in attrs.values() for a in group]
-    names = [n for _, n in sorted(
-        ((a["idx"], a["name"]) for group in attrs.values() for a in group), key=lambda t: t[0])] or names
+    names = [a["name"] for a in sorted((a for group in attrs.values() for a in group), key=lambda a: a["idx"])]
     train = prepared.select("features", "label").persist()
     lr = LinearRegression(featuresCol="features", labelCol="label", fitIntercept=fit_intercept,
                           regParam=0.0, elasticNetParam=0.0, solver="normal", standardization=False)
     model = lr.fit(train)
-    return model, names, train
+    return model, names, train, rformula
 
 
 def formula_terms(df: DataFrame, formula: str, fit_intercept: bool = True) -> DataFrame:
     """(term, estimate) rows of a formula fit: 'intercept' first, then each predictor."""
-    model, names, train = fit_formula(df, formula, fit_intercept)
+    model, names, train, _ = fit_formula(df, formula, fit_intercept)
     try:
         rows = ([("intercept", float(model.intercept))] if fit_intercept else []) + [
             (n, float(v)) for n, v in zip(names, model.coefficients.toArray())
