@@ -22,6 +22,19 @@ def stage_flights_csv(spark: SparkSession, data_dir: str, target: str | None = N
     return csv.read_staged_csv(spark, target, FLIGHTS_SCHEMA)
 
 
+def csv_scan_infer(spark: SparkSession, data_dir: str, folder: str | None = None,
+                   null_token: str | None = None) -> DataFrame:
+    """Stage the feed as CSV, then read the folder back with Spark's CSV reader inferring the types.
+
+    This is the load step of the stage-then-load workflow; inference scans the
+    files once more before the query runs, so production reads should pass a
+    schema (``staged_csv.read_csv(schema=...)``) or use Parquet.
+    """
+    folder = folder or scratch_folder(spark, "flights_csv_scan")
+    csv.stage_csv(flights(spark, data_dir), folder)
+    return csv.read_csv(spark, folder, null_token=null_token, infer=True)
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str, null_token: str | None = None) -> DataFrame:
     """Column types of the staged CSV lines, inferred from their values (missing: empty or ``null_token``)."""
     return csv.infer_field_types(read_table(spark, data_dir, "flights_csv"), null_token)
