@@ -43,3 +43,76 @@ def test_feed_job_matches_sql(spark, name, sql, ordered, folder):
 
     data_dir = os.path.join(data_root(), folder)
     assert_matches_sql(getattr(feed, name)(spark, data_dir), data_dir, sql, ordered=ordered)
+
+
+def _is_sorted(keys, descending=False):
+    pairs = list(zip(keys, keys[1:]))
+    return all((a >= b) if descending else (a <= b) for a, b in pairs)
+
+
+def test_sorts_order_rows(spark, odd):
+    asc = [(r.month, r.day) for r in feed.sort_by_date(spark, odd).select("month", "day").collect()]
+    desc = [(r.month, r.day) for r in feed.sort_by_date_desc(spark, odd).select("month", "day").collect()]
+    n = spark.read.parquet(f"{odd}/flights.parquet").count()
+    assert len(asc) == len(desc) == n
+    assert _is_sorted(asc) and _is_sorted(desc, descending=True)
+
+
+def test_null_and_nan_order_and_dropping(spark):
+    # Invented values: NULL sorts first ascending and last descending; NaN sorts above numbers.
+    df = spark.createDataFrame([(1.0,), (None,), (float("nan"),)], "v double")
+    from pyspark.sql import functions as F
+
+    asc = [r.v for r in df.orderBy("v").collect()]
+    assert asc[0] is None and asc[1] == 1.0 and asc[2] != asc[2]
+    desc = [r.v for r in df.orderBy(F.col("v").desc()).collect()]
+    assert desc[-1] is None
+    assert [r.v for r in df.dropna().collect()] == [1.0]
+
+
+def test_first_rows_and_preview(spark, odd):
+    flights = spark.read.parquet(f"{odd}/flights.parquet")
+    first = feed.first_rows_by_date(spark, odd).collect()
+    assert len(first) == 20
+    keys = [(r.month, r.day) for r in first]
+    assert _is_sorted(keys)
+    assert flights.where((flights.month * 100 + flights.day) < (keys[-1][0] * 100 + keys[-1][1])).count() <= 20
+    preview = feed.preview_rows(spark, odd)
+    assert preview.count() == 20 and preview.columns == flights.columns
+    assert preview.exceptAll(flights).count() == 0
+
+
+def test_drop_missing_rows_keeps_only_complete_rows(spark, odd):
+    out = feed.drop_missing_rows(spark, odd)
+    flights = spark.read.parquet(f"{odd}/flights.parquet")
+    cond = None
+    for c in flights.columns:
+        part = flights[c].isNotNull()
+        cond = part if cond is None else cond & part
+    assert out.count() == flights.where(cond).count()
+    assert out.columns == flights.columns
+
+
+def test_profile_and_approximations(spark, odd):
+    prof = feed.schema_profile(spark, odd).collect()
+    flights = spark.read.parquet(f"{odd}/flights.parquet")
+    assert [r.column_name for r in prof] == flights.columns
+    assert [r.position for r in prof] == list(range(1, len(flights.columns) + 1))
+    for r in prof:
+        assert r.null_count == flights.where(flights[r.column_name].isNull()).count()
+    from pyspark.sql import functions as F
+
+    exact = {r.origin: r.d for r in flights.groupBy("origin").agg(
+        F.count_distinct(F.concat("carrier", F.col("flight").cast("string"))).alias("d")).collect()}
+    for r in feed.approx_distinct_flight_codes(spark, odd).collect():
+        assert abs(r.approx_codes - exact[r.origin]) <= 0.05 * exact[r.origin]
+    pdf = flights.select("origin", "dep_delay").toPandas()
+    import math
+
+    for r in feed.delay_quantiles_approx(spark, odd).collect():
+        vals = sorted(pdf[pdf.origin == r.origin].dep_delay.dropna().astype(int))
+        assert r.n == len(vals)
+        for q, v in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            target = math.ceil(q * len(vals))
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(vals) + 1
