@@ -10,6 +10,7 @@ record from leaking between training and test data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,14 +21,27 @@ from runway.functions.flight import ColumnOrName, as_col
 _MANTISSA_BITS = 53
 
 
+def _bits(key: ColumnOrName | Sequence[ColumnOrName], seed: int | Column, purpose: str) -> Column:
+    keys = [as_col(k) for k in (key if isinstance(key, (list, tuple)) else [key])]
+    seed_c = seed if isinstance(seed, Column) else F.lit(int(seed)).cast("bigint")
+    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), seed_c, *keys), 64 - _MANTISSA_BITS)
+
+
+def keyed_below(key: ColumnOrName | Sequence[ColumnOrName], seed: int, purpose: str, p: float) -> Column:
+    """``keyed_uniform(key, seed, purpose) < p``, compared on the integer hash bits.
+
+    The same rows as the double comparison (u is the 53-bit integer m / 2^53,
+    exactly, so u < p exactly when m < ceil(p * 2^53)), with less generated code
+    per draw, which matters when one pass draws for many seeds.
+    """
+    threshold = math.ceil(float(p) * (1 << _MANTISSA_BITS))
+    return _bits(key, seed, purpose) < F.lit(threshold).cast("bigint")
+
+
 def keyed_uniform(key: ColumnOrName | Sequence[ColumnOrName], seed: int | Column, purpose: str) -> Column:
     """A uniform double in [0, 1) from ``xxhash64(purpose, seed, key...)``.
 
     ``purpose`` keeps independent draws apart (a sample and a split drawn with
     the same seed do not select the same rows).
     """
-    keys = [as_col(k) for k in (key if isinstance(key, (list, tuple)) else [key])]
-    seed_c = seed if isinstance(seed, Column) else F.lit(int(seed)).cast("bigint")
-    h = F.xxhash64(F.lit(purpose), seed_c, *keys)
-    low_bits = F.shiftrightunsigned(h, 64 - _MANTISSA_BITS)
-    return low_bits.cast("double") / float(1 << _MANTISSA_BITS)
+    return _bits(key, seed, purpose).cast("double") / float(1 << _MANTISSA_BITS)

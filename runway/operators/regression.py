@@ -1,11 +1,10 @@
 """Least-squares delay models.
 
 One predictor
-    A straight line is fitted and scored from six moments of the (x, y) pairs:
-    count, the two means and the centred sums Sxx, Sxy, Syy. Spark's ``regr_*``
-    aggregates compute them with numerically stable merges, as a partial
-    aggregate per task and a tiny final merge, so a fit is one scan with no
-    shuffle of rows. Held-out scores need only the moments of the test rows,
+    A straight line is fitted and scored from six power sums of the (x, y)
+    pairs: n and the sums of x, y, x^2, xy and y^2. They are plain SUM
+    aggregates, computed as a partial aggregate per task and a tiny final
+    merge, so a fit is one scan with no shuffle of rows. Held-out scores need only the moments of the test rows,
     so fitting on the training rows and scoring on the test rows is still one
     scan, and so is a whole grid of splits: each split contributes its own
     conditional aggregates to the same pass (no cross join, no row explosion).
@@ -36,63 +35,97 @@ SQUARED_CORR = "squared_corr"
 
 @dataclass(frozen=True)
 class Moments:
-    """Column references to the six moments of one group of (x, y) pairs."""
+    """Moments of one group of (x, y) pairs, built from the power sums
+    n, sum x, sum y, sum x^2, sum xy, sum y^2 (plain SUM aggregates, which stay
+    in generated code and merge exactly across tasks and partitions)."""
 
     n: Column
-    mx: Column
-    my: Column
-    sxx: Column
-    sxy: Column
-    syy: Column
+    sx: Column
+    sy: Column
+    sxx_raw: Column
+    sxy_raw: Column
+    syy_raw: Column
+
+    @property
+    def mx(self) -> Column:
+        return F.try_divide(self.sx, self.n)
+
+    @property
+    def my(self) -> Column:
+        return F.try_divide(self.sy, self.n)
+
+    @property
+    def sxx(self) -> Column:
+        """Centred sum of squares of x, sum (x - mean x)^2 (never below 0)."""
+        return F.greatest(self.sxx_raw - F.coalesce(F.try_divide(self.sx * self.sx, self.n), F.lit(0.0)), F.lit(0.0))
+
+    @property
+    def syy(self) -> Column:
+        return F.greatest(self.syy_raw - F.coalesce(F.try_divide(self.sy * self.sy, self.n), F.lit(0.0)), F.lit(0.0))
+
+    @property
+    def sxy(self) -> Column:
+        return self.sxy_raw - F.coalesce(F.try_divide(self.sx * self.sy, self.n), F.lit(0.0))
 
     def sum_xx(self) -> Column:
-        return self.sxx + self.n * self.mx * self.mx
+        return self.sxx_raw
 
     def sum_xy(self) -> Column:
-        return self.sxy + self.n * self.mx * self.my
+        return self.sxy_raw
 
     def sum_yy(self) -> Column:
-        return self.syy + self.n * self.my * self.my
+        return self.syy_raw
+
+    def minus(self, other: "Moments") -> "Moments":
+        """Moments of the rows behind ``self`` that are not behind ``other`` (a subset of them)."""
+        return Moments(self.n - other.n, self.sx - other.sx, self.sy - other.sy, self.sxx_raw - other.sxx_raw,
+                       self.sxy_raw - other.sxy_raw, self.syy_raw - other.syy_raw)
+
+
+_SUMS = ("n", "sx", "sy", "sxx", "sxy", "syy")
 
 
 def moment_aggs(x: ColumnOrName, y: ColumnOrName, prefix: str, where: Column | None = None) -> list[Column]:
-    """Aggregate expressions for the moments of the complete (x, y) pairs (optionally filtered)."""
+    """Aggregate expressions for the power sums of the complete (x, y) pairs (optionally filtered)."""
     xc, yc = as_col(x).cast("double"), as_col(y).cast("double")
+    keep = xc.isNotNull() & yc.isNotNull()
     if where is not None:
-        xc, yc = F.when(where, xc), F.when(where, yc)
+        keep = keep & where
+    xk, yk = F.when(keep, xc), F.when(keep, yc)
     return [
-        F.regr_count(yc, xc).alias(f"{prefix}n"),
-        F.regr_avgx(yc, xc).alias(f"{prefix}mx"),
-        F.regr_avgy(yc, xc).alias(f"{prefix}my"),
-        F.regr_sxx(yc, xc).alias(f"{prefix}sxx"),
-        F.regr_sxy(yc, xc).alias(f"{prefix}sxy"),
-        F.regr_syy(yc, xc).alias(f"{prefix}syy"),
+        F.count_if(keep).alias(f"{prefix}n"),
+        F.coalesce(F.sum(xk), F.lit(0.0)).alias(f"{prefix}sx"),
+        F.coalesce(F.sum(yk), F.lit(0.0)).alias(f"{prefix}sy"),
+        F.coalesce(F.sum(xk * xk), F.lit(0.0)).alias(f"{prefix}sxx"),
+        F.coalesce(F.sum(xk * yk), F.lit(0.0)).alias(f"{prefix}sxy"),
+        F.coalesce(F.sum(yk * yk), F.lit(0.0)).alias(f"{prefix}syy"),
     ]
 
 
 def moments(prefix: str) -> Moments:
-    return Moments(*[F.col(f"{prefix}{m}") for m in ("n", "mx", "my", "sxx", "sxy", "syy")])
+    return Moments(*[F.col(f"{prefix}{m}") for m in _SUMS])
 
 
-def line_from_moments(m: Moments, fit_intercept: bool = True, fail_on_empty: bool = True) -> tuple[Column, Column]:
-    """(intercept, slope) of the least-squares line.
+def line_from_moments(m: Moments, fit_intercept: bool | Column = True,
+                      fail_on_empty: bool = True) -> tuple[Column, Column]:
+    """(intercept, slope) of the least-squares line; ``fit_intercept`` may be a per-row column.
 
     With no rows the query fails (``fail_on_empty``) or both are NULL. A constant
     predictor gives slope 0 and the mean of y as intercept (as MLlib does);
     through the origin, an all-zero predictor gives slope 0.
     """
-    if fail_on_empty:
-        guard = F.when(m.n == 0, F.raise_error(F.lit("cannot fit a line to zero rows")))
+    sxx, sxx0 = m.sxx, m.sum_xx()
+    slope_c = F.when(sxx == 0, F.lit(0.0)).otherwise(m.sxy / sxx)
+    slope_0 = F.when(sxx0 == 0, F.lit(0.0)).otherwise(m.sum_xy() / sxx0)
+    if isinstance(fit_intercept, Column):
+        slope = F.when(fit_intercept, slope_c).otherwise(slope_0)
+        intercept = F.when(fit_intercept, m.my - slope_c * m.mx).otherwise(F.lit(0.0))
+    elif fit_intercept:
+        slope, intercept = slope_c, m.my - slope_c * m.mx
     else:
-        guard = F.when(m.n == 0, F.lit(None).cast("double"))
-    if fit_intercept:
-        slope = F.when(m.sxx == 0, F.lit(0.0)).otherwise(m.sxy / m.sxx)
-        intercept = m.my - slope * m.mx
-    else:
-        sxx0 = m.sum_xx()
-        slope = F.when(sxx0 == 0, F.lit(0.0)).otherwise(m.sum_xy() / sxx0)
-        intercept = F.lit(0.0)
+        slope, intercept = slope_0, F.lit(0.0)
     if fail_on_empty:
+        guard = F.when(m.n == 0, F.raise_error(F.lit("cannot fit a line to zero rows")))
         return F.coalesce(guard, intercept).cast("double"), F.coalesce(guard, slope).cast("double")
     return F.when(m.n > 0, intercept).cast("double"), F.when(m.n > 0, slope).cast("double")
 
@@ -214,54 +247,124 @@ class SplitRun:
     require: tuple[str, ...] = ()
 
 
+FLAG_BITS = 8
+FLAGS_PER_PASS = 32
+
+
+def flag_sums(data: DataFrame, x: str, y: str, flags: Sequence[Column]) -> DataFrame:
+    """Power sums of the complete (x, y) pairs selected by each boolean flag.
+
+    Each row packs its flags into ``FLAG_BITS``-bit masks, one per chunk of
+    flags, and the rows are grouped by (chunk, mask): at most
+    2^FLAG_BITS groups per chunk, so the partial aggregate per task and the
+    shuffle are tiny, and the aggregate has six SUM fields whatever the number
+    of flags. A flag's sums are then the sums of the groups whose mask has its
+    bit set. Up to ``FLAGS_PER_PASS`` flags share one scan; beyond that the
+    flags are taken in several passes, which keeps each pass's generated code
+    under the JVM's method-size limits (past them Spark falls back to
+    interpreted evaluation, several times slower per row). Returns one row per
+    flag index: flag, n, sx, sy, sxx, sxy, syy.
+    """
+    from runway.operators.layout import spread
+
+    data = spread(data)
+    passes = [_flag_pass(data, x, y, list(flags[i:i + FLAGS_PER_PASS]), i)
+              for i in range(0, len(flags), FLAGS_PER_PASS)]
+    per_flag = passes[0]
+    for p in passes[1:]:
+        per_flag = per_flag.unionByName(p)
+    all_flags = data.sparkSession.range(len(flags)).select(F.col("id").cast("int").alias("flag"))
+    # Both sides hold one row per flag.
+    return all_flags.join(F.broadcast(per_flag), "flag", "left").select(
+        "flag", *[F.coalesce(F.col(m), F.lit(0 if m == "n" else 0.0)).alias(m) for m in _SUMS])
+
+
+def _flag_pass(data: DataFrame, x: str, y: str, flags: Sequence[Column], offset: int) -> DataFrame:
+    chunks = [list(flags[i:i + FLAG_BITS]) for i in range(0, len(flags), FLAG_BITS)]
+    masks = []
+    for c, chunk in enumerate(chunks):
+        mask = F.lit(0)
+        for k, flag in enumerate(chunk):
+            mask = mask + flag.cast("int") * F.lit(1 << k)
+        masks.append(F.struct(F.lit(c).alias("_chunk"), mask.alias("_mask")))
+    xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
+    pairs = data.where(xc.isNotNull() & yc.isNotNull())
+    grouped = (
+        pairs.select(xc.alias("_x"), yc.alias("_y"), F.inline(F.array(*masks)))
+        .where(F.col("_mask") != 0)
+        .groupBy("_chunk", "_mask")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("_x").alias("sx"), F.sum("_y").alias("sy"),
+             F.sum(F.col("_x") * F.col("_x")).alias("sxx"), F.sum(F.col("_x") * F.col("_y")).alias("sxy"),
+             F.sum(F.col("_y") * F.col("_y")).alias("syy"))
+    )
+    bits = F.array(*[
+        F.when(F.col("_mask").bitwiseAND(F.lit(1 << k)) != 0, F.col("_chunk") * FLAG_BITS + (k + offset))
+        for k in range(FLAG_BITS)
+    ])
+    return (
+        grouped.select("n", "sx", "sy", "sxx", "sxy", "syy", F.explode(bits).alias("flag"))
+        .where(F.col("flag").isNotNull())
+        .groupBy("flag")
+        .agg(*[F.sum(m).alias(m) for m in _SUMS])
+    )
+
+
 def evaluate_splits(df: DataFrame, x: str, y: str, key: str | Sequence[str], runs: Sequence[SplitRun],
                     fail_on_empty: bool = True) -> DataFrame:
     """Fit on each run's training rows and score on its test rows, all in one scan.
 
-    Runs sharing (seed, train share, required columns) share a split and its
-    moments. Returns one row per run: run, seed, train_fraction, fit_intercept,
-    train_rows, test_rows, intercept, slope and the three R-squared
-    definitions, unrounded. Without ``fail_on_empty`` a run with no training
-    rows gives NULL coefficients and scores instead of failing the others.
+    Runs sharing (seed, train share, required columns) share a split. A
+    split's test sums are its candidates' sums minus its training sums, and
+    all of them come from one ``flag_sums`` pass. Returns one row per run:
+    run, seed, train_fraction, fit_intercept, train_rows, test_rows,
+    intercept, slope and the three R-squared definitions, unrounded. Without
+    ``fail_on_empty`` a run with no training rows gives NULL coefficients and
+    scores instead of failing the others.
     """
-    from runway.operators.sampling import split_draw
+    from runway.operators.sampling import is_train
 
     if not runs:
         raise ValueError("no runs to evaluate")
+    keep_sets: dict[tuple[str, ...], int] = {}
     splits: dict[tuple[int, float, tuple[str, ...]], int] = {}
     for r in runs:
-        splits.setdefault((int(r.seed), float(r.train_fraction), tuple(r.require)), len(splits))
-    draws: dict[int, str] = {}
-    for seed, _, _ in splits:
-        draws.setdefault(seed, f"_u{len(draws)}")
-    required = sorted({c for r in runs for c in r.require})
-    data = df.select(
-        F.col(x).alias("_x"), F.col(y).alias("_y"),
-        *[F.col(c).isNotNull().alias(f"_has_{c}") for c in required],
-        *[split_draw(key, seed).alias(name) for seed, name in draws.items()],
-    )
-    aggs = []
-    for (seed, p, req), i in splits.items():
+        keep_sets.setdefault(tuple(r.require), len(keep_sets))
+    for r in runs:
+        splits.setdefault((int(r.seed), float(r.train_fraction), tuple(r.require)), len(keep_sets) + len(splits))
+    keep_flags = []
+    for req in keep_sets:
         keep = F.lit(True)
         for c in req:
-            keep = keep & F.col(f"_has_{c}")
-        train = F.col(draws[seed]) < F.lit(p)
-        aggs += moment_aggs("_x", "_y", f"tr{i}_", keep & train)
-        aggs += moment_aggs("_x", "_y", f"te{i}_", keep & ~train)
-    rows = []
-    for r in runs:
-        i = splits[(int(r.seed), float(r.train_fraction), tuple(r.require))]
-        tr, te = moments(f"tr{i}_"), moments(f"te{i}_")
-        a, b = line_from_moments(tr, r.fit_intercept, fail_on_empty)
-        scores = r2_from_moments(te, a, b)
-        rows.append(F.struct(
-            F.lit(r.run).alias("run"), F.lit(int(r.seed)).alias("seed"),
-            F.lit(float(r.train_fraction)).alias("train_fraction"), F.lit(bool(r.fit_intercept)).alias("fit_intercept"),
-            tr.n.alias("train_rows"), te.n.alias("test_rows"), a.alias("intercept"), b.alias("slope"),
-            scores[CENTERED].alias(CENTERED), scores[THROUGH_ORIGIN].alias(THROUGH_ORIGIN),
-            scores[SQUARED_CORR].alias(SQUARED_CORR),
-        ))
-    return data.agg(*aggs).select(F.inline(F.array(*rows)))
+            keep = keep & F.col(c).isNotNull()
+        keep_flags.append(keep)
+    train_flags = [keep_flags[keep_sets[req]] & is_train(key, seed, p) for seed, p, req in splits]
+    sums = flag_sums(df, x, y, keep_flags + train_flags)
+
+    spark = df.sparkSession
+    spec = spark.createDataFrame(
+        [(r.run, int(r.seed), float(r.train_fraction), bool(r.fit_intercept),
+          splits[(int(r.seed), float(r.train_fraction), tuple(r.require))], keep_sets[tuple(r.require)])
+         for r in runs],
+        "run string, seed bigint, train_fraction double, fit_intercept boolean, train_flag int, keep_flag int")
+    train = sums.select(F.col("flag").alias("train_flag"), *[F.col(m).alias(f"tr_{m}") for m in _SUMS])
+    every = sums.select(F.col("flag").alias("keep_flag"), *[F.col(m).alias(f"all_{m}") for m in _SUMS])
+    # All three tables hold one row per run or per flag.
+    per_run = spec.join(F.broadcast(train), "train_flag").join(F.broadcast(every), "keep_flag")
+    tr = moments("tr_")
+    te_sums = moments("all_").minus(tr)
+    per_run = per_run.select(
+        "run", "seed", "train_fraction", "fit_intercept", *[F.col(f"tr_{m}") for m in _SUMS],
+        *[c.alias(f"te_{m}") for m, c in zip(_SUMS, (te_sums.n, te_sums.sx, te_sums.sy, te_sums.sxx_raw,
+                                                       te_sums.sxy_raw, te_sums.syy_raw))])
+    a, b = line_from_moments(tr, F.col("fit_intercept"), fail_on_empty)
+    fitted = per_run.select("*", a.alias("intercept"), b.alias("slope"))
+    scores = r2_from_moments(moments("te_"), F.col("intercept"), F.col("slope"))
+    return fitted.select(
+        "run", F.col("seed").cast("int").alias("seed"), "train_fraction", "fit_intercept",
+        F.col("tr_n").alias("train_rows"), F.col("te_n").alias("test_rows"), "intercept", "slope",
+        scores[CENTERED].alias(CENTERED), scores[THROUGH_ORIGIN].alias(THROUGH_ORIGIN),
+        scores[SQUARED_CORR].alias(SQUARED_CORR),
+    )
 
 
 # --------------------------------------------------------------------------- MLlib: formulas and several predictors

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runway.functions.keyed import keyed_uniform
+from runway.functions.keyed import keyed_below, keyed_uniform
 
 SAMPLE = "sample"
 SPLIT = "split"
@@ -35,7 +35,7 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, key: str | Sequence[s
         return df.sample(withReplacement=False, fraction=fraction, seed=seed)
     if mode != "keyed":
         raise ValueError(f"mode must be 'keyed' or 'native', not {mode!r}")
-    return df.where(keyed_uniform(key, seed, SAMPLE) < F.lit(fraction))
+    return df.where(keyed_below(key, seed, SAMPLE, fraction))
 
 
 def split_draw(key: str | Sequence[str], seed: int | Column) -> Column:
@@ -44,8 +44,11 @@ def split_draw(key: str | Sequence[str], seed: int | Column) -> Column:
 
 
 def is_train(key: str | Sequence[str], seed: int | Column, train_fraction: float | Column) -> Column:
-    tf = train_fraction if isinstance(train_fraction, Column) else F.lit(float(train_fraction))
-    return split_draw(key, seed) < tf
+    """True for the rows of the training part: the split draw is below the train share."""
+    if isinstance(seed, Column) or isinstance(train_fraction, Column):
+        tf = train_fraction if isinstance(train_fraction, Column) else F.lit(float(train_fraction))
+        return split_draw(key, seed) < tf
+    return keyed_below(key, seed, SPLIT, train_fraction)
 
 
 def label_split(df: DataFrame, train_fraction: float, seed: int, key: str | Sequence[str] = "flight_id",

@@ -177,3 +177,31 @@ def test_samples(spark, odd):
     assert pairs.where(F.col("dep_delay").isNull() | F.col("arr_delay").isNull()).count() == 0
     with pytest.raises(ValueError):
         models.sample_flights(spark, odd, fraction=1.5)
+
+
+def test_many_splits_in_several_passes_match_direct_sums(spark, sf001):
+    from runway.functions.keyed import keyed_uniform
+    from runway.operators.sampling import is_train
+
+    data = spark.read.parquet(f"{sf001}/flights.parquet")
+    flags = [is_train("flight_id", s, 0.3 + 0.01 * s) for s in range(40)]
+    got = {r.flag: r for r in reg.flag_sums(data, "dep_delay", "arr_delay", flags).collect()}
+    assert sorted(got) == list(range(40))
+    pdf = data.select("flight_id", "dep_delay", "arr_delay").dropna().toPandas()
+    for s in (0, 17, 33, 39):
+        u = data.select("flight_id", "dep_delay", "arr_delay").dropna().select(
+            "dep_delay", "arr_delay", (keyed_uniform("flight_id", s, "split") < 0.3 + 0.01 * s).alias("t")).toPandas()
+        sel = u[u.t]
+        assert got[s].n == len(sel)
+        assert got[s].sxy == pytest.approx(float((sel.dep_delay * sel.arr_delay).sum()), rel=1e-12)
+        assert got[s].syy == pytest.approx(float((sel.arr_delay ** 2).sum()), rel=1e-12)
+    assert len(pdf) > 0
+
+
+def test_integer_threshold_draw_equals_uniform_draw(spark, sf001):
+    from runway.functions.keyed import keyed_below, keyed_uniform
+
+    data = spark.read.parquet(f"{sf001}/flights.parquet").select("flight_id")
+    for p in (0.05, 0.3, 0.7, 0.9):
+        diff = data.where(keyed_below("flight_id", 7, "split", p) != (keyed_uniform("flight_id", 7, "split") < p))
+        assert diff.count() == 0
