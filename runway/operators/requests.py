@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runway.functions.clock import FIXED_INTERCEPT, FIXED_SLOPE, is_valid_clock, predicted_arrival_clock
+from runway.operators.layout import spread
 
 OK = "ok"
 INVALID_CLOCK = "invalid_clock"
@@ -54,18 +55,21 @@ def score_requests(requests: DataFrame, id_col: str = "request_id", body_col: st
                    dedupe: bool = True) -> DataFrame:
     """One answer per request: request id, status, predicted clock and JSON response.
 
-    Repeated deliveries (same id, same body) are answered once; the
-    de-duplication is a hash aggregate on the id, partially applied per task.
+    Bodies are parsed where they are read, and repeated deliveries (same id,
+    same body, hence the same answer) are then answered once: the
+    de-duplication is a hash aggregate on the id, partially applied per task,
+    and its shuffle carries the short answers rather than the raw bodies.
     """
     src = requests.select(id_col, body_col)
-    if dedupe:
-        src = src.dropDuplicates([id_col])
+    if not src.isStreaming:
+        src = spread(src)
     parsed = src.select(id_col, parse_request(F.col(body_col)).alias("_r"))
     ok = F.col("_r.status") == OK
     pred = F.when(ok, predicted_arrival_clock(F.col("_r.sched_arr_time"), F.col("_r.dep_delay"), slope, intercept))
-    return parsed.select(
+    answers = parsed.select(
         F.col(id_col),
         F.col("_r.status").alias("status"),
         pred.alias("pred_arr_time"),
     ).withColumn("response", F.when(F.col("pred_arr_time").isNotNull(),
                                     F.to_json(F.struct(F.col("pred_arr_time")))))
+    return answers.dropDuplicates([id_col]) if dedupe else answers

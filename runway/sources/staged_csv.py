@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runway.operators.layout import spread
+
 # Timestamps are written with microseconds and an explicit offset, so a round
 # trip neither loses precision nor depends on the session time zone.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -38,9 +40,11 @@ def stage_csv(df: DataFrame, target: str, num_files: int | None = None) -> None:
 
     NULL is an empty field, an empty string is written as ``""`` and stays
     distinguishable, blanks inside text are kept, timestamps keep microseconds.
-    ``num_files`` optionally coalesces the output (no shuffle).
+    ``num_files`` optionally coalesces the output (no shuffle); otherwise an
+    input with fewer partitions than the cluster has cores is spread first so
+    that the files are written in parallel.
     """
-    out = df.coalesce(num_files) if num_files else df
+    out = df.coalesce(num_files) if num_files else spread(df)
     (out.write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "")
@@ -144,28 +148,35 @@ def infer_field_types(lines: DataFrame, null_token: str | None = None) -> DataFr
     """Per header field: the first of int, bigint, double, timestamp, string that every
     non-missing value of that column parses as (string when the column has no value).
 
-    Only data lines with exactly as many fields as the header take part. One
-    aggregation pass computes every (column, type) check.
+    Only data lines with exactly as many fields as the header take part. The
+    fields are unpivoted into (position, value) cells and each value gets the
+    rank of the first type it parses as (int 0, bigint 1, double 2, timestamp
+    3, string 4); as int < bigint < double nest and timestamps parse as no
+    number, a column's type is its highest rank, unless timestamps and numbers
+    mix (then string). The grouped result has one row per position.
     """
     names = first_header(lines)
     tokens = [""] + ([null_token] if null_token is not None else [])
-    data = data_lines(lines, F.array(*[F.lit(n) for n in names])).where(F.size("_fields") == len(names))
-    checks = []
-    for i in range(len(names)):
-        v = F.col("_fields")[i]
-        present = ~is_missing(v, tokens)
-        checks.append(F.count_if(present).alias(f"p{i}"))
-        for t in INFER_ORDER[:-1]:
-            checks.append(F.count_if(present & parse_value(v, t).isNull()).alias(f"{t}{i}"))
-    agg = data.agg(*checks)
-    rows = []
-    for i, name in enumerate(names):
-        chosen = F.lit("string")
-        for t in reversed(INFER_ORDER[:-1]):
-            chosen = F.when((F.col(f"p{i}") > 0) & (F.col(f"{t}{i}") == 0), F.lit(t)).otherwise(chosen)
-        rows.append(F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"),
-                             chosen.alias("data_type")))
-    return agg.select(F.inline(F.array(*rows)))
+    data = data_lines(spread(lines), F.array(*[F.lit(n) for n in names])).where(F.size("_fields") == len(names))
+    cells = data.select(F.posexplode("_fields").alias("_pos", "_v"))
+    v = F.col("_v")
+    rank = F.when(is_missing(v, tokens), F.lit(None))
+    for r, t in enumerate(INFER_ORDER[:-1]):
+        rank = rank.when(parse_value(v, t).isNotNull(), F.lit(r))
+    rank = rank.otherwise(F.lit(len(INFER_ORDER) - 1))
+    ranks = cells.groupBy("_pos").agg(F.max(rank).alias("hi"), F.min(rank).alias("lo"))
+    timestamp_rank = INFER_ORDER.index("timestamp")
+    type_names = F.array(*[F.lit(t) for t in INFER_ORDER])
+    hi, lo = F.col("hi"), F.col("lo")
+    chosen = (F.when(hi.isNull(), F.lit("string"))
+              .when((hi == timestamp_rank) & (lo < timestamp_rank), F.lit("string"))
+              .otherwise(F.element_at(type_names, (hi + 1).cast("int"))))
+    header = data.sparkSession.createDataFrame(list(enumerate(names)), "_pos int, column_name string")
+    # One row per header field on each side.
+    return (header.join(F.broadcast(ranks), "_pos", "left")
+            .select((F.col("_pos") + 1).alias("position"), "column_name", F.coalesce(chosen, F.lit("string"))
+                    .alias("data_type"))
+            .orderBy("position"))
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[T.StructField], null_tokens: Sequence[str] = ("", "NA")) -> DataFrame:
@@ -181,7 +192,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[T.StructField], null_tokens:
     headers = lines.where(F.col("line_no") == 1).select("file_name", split_fields(F.col("line")).alias("_header"))
     reordered = headers.where(F.col("_header") != canonical)
     if reordered.isEmpty():
-        body = data_lines(lines, canonical).withColumn("_header", canonical)
+        body = data_lines(spread(lines), canonical).withColumn("_header", canonical)
     else:
         joined = lines.join(headers, "file_name")
         body = data_lines(joined, F.col("_header"))
