@@ -249,6 +249,9 @@ class SplitRun:
 
 FLAG_BITS = 8
 FLAGS_PER_PASS = 32
+# Up to this many flags, six conditional sums per flag stay under Spark's
+# limit of 100 fields for generated code, so one plain aggregate is used.
+DIRECT_FLAGS = 14
 
 
 def flag_sums(data: DataFrame, x: str, y: str, flags: Sequence[Column]) -> DataFrame:
@@ -267,6 +270,8 @@ def flag_sums(data: DataFrame, x: str, y: str, flags: Sequence[Column]) -> DataF
     """
     from runway.operators.layout import spread
 
+    if len(flags) <= DIRECT_FLAGS:
+        return _direct_flag_sums(data, x, y, flags)
     data = spread(data)
     passes = [_flag_pass(data, x, y, list(flags[i:i + FLAGS_PER_PASS]), i)
               for i in range(0, len(flags), FLAGS_PER_PASS)]
@@ -279,6 +284,18 @@ def flag_sums(data: DataFrame, x: str, y: str, flags: Sequence[Column]) -> DataF
         "flag", *[F.coalesce(F.col(m), F.lit(0 if m == "n" else 0.0)).alias(m) for m in _SUMS])
 
 
+def _direct_flag_sums(data: DataFrame, x: str, y: str, flags: Sequence[Column]) -> DataFrame:
+    """Few flags: one aggregate with six conditional sums per flag, unfolded to one row per flag."""
+    aggs = []
+    for i, flag in enumerate(flags):
+        aggs += moment_aggs(x, y, f"f{i}_", F.coalesce(flag, F.lit(False)))
+    rows = F.array(*[
+        F.struct(F.lit(i).alias("flag"), *[F.col(f"f{i}_{m}").alias(m) for m in _SUMS])
+        for i in range(len(flags))
+    ])
+    return data.agg(*aggs).select(F.inline(rows))
+
+
 def _flag_pass(data: DataFrame, x: str, y: str, flags: Sequence[Column], offset: int) -> DataFrame:
     chunks = [list(flags[i:i + FLAG_BITS]) for i in range(0, len(flags), FLAG_BITS)]
     masks = []
