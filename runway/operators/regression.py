@@ -402,8 +402,9 @@ def fit_formula(df: DataFrame, formula: str, fit_intercept: bool = True):
     prepares other rows (test data) with the same feature layout.
 
     Rows with a NULL in any formula column are dropped first (RFormula would
-    otherwise reject them). The training table is cached around the fit and
-    released afterwards by the caller through ``train.unpersist()``.
+    otherwise reject them). The normal-equation solver builds X'X in a single
+    distributed aggregate, so the training rows are not cached: one more scan
+    for the summary is cheaper than holding a table of that size.
     """
     from pyspark.ml.feature import RFormula
     from pyspark.ml.regression import LinearRegression
@@ -414,7 +415,7 @@ def fit_formula(df: DataFrame, formula: str, fit_intercept: bool = True):
     prepared = rformula.transform(data)
     attrs = prepared.schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
     names = [a["name"] for a in sorted((a for group in attrs.values() for a in group), key=lambda a: a["idx"])]
-    train = prepared.select("features", "label").persist()
+    train = prepared.select("features", "label")
     lr = LinearRegression(featuresCol="features", labelCol="label", fitIntercept=fit_intercept,
                           regParam=0.0, elasticNetParam=0.0, solver="normal", standardization=False)
     model = lr.fit(train)
@@ -423,11 +424,8 @@ def fit_formula(df: DataFrame, formula: str, fit_intercept: bool = True):
 
 def formula_terms(df: DataFrame, formula: str, fit_intercept: bool = True) -> DataFrame:
     """(term, estimate) rows of a formula fit: 'intercept' first, then each predictor."""
-    model, names, train, _ = fit_formula(df, formula, fit_intercept)
-    try:
-        rows = ([("intercept", float(model.intercept))] if fit_intercept else []) + [
-            (n, float(v)) for n, v in zip(names, model.coefficients.toArray())
-        ]
-    finally:
-        train.unpersist()
+    model, names, _, _ = fit_formula(df, formula, fit_intercept)
+    rows = ([("intercept", float(model.intercept))] if fit_intercept else []) + [
+        (n, float(v)) for n, v in zip(names, model.coefficients.toArray())
+    ]
     return df.sparkSession.createDataFrame(rows, "term string, estimate double")

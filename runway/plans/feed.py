@@ -291,20 +291,25 @@ def flight_codes(spark: SparkSession, data_dir: str) -> DataFrame:
                                            flight_code("carrier", "flight").alias("flight_code"))
 
 
-SORT_BY_DATE_SQL = "SELECT * FROM flights ORDER BY month NULLS FIRST, day NULLS FIRST"
+SORT_BY_DATE_SQL = "SELECT * FROM flights ORDER BY month NULLS FIRST, day NULLS FIRST, flight_id NULLS FIRST"
 
 
 def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All departures in ascending (month, day) order (a range-partitioned distributed sort)."""
-    return flights(spark, data_dir).orderBy(F.col("month").asc(), F.col("day").asc())
+    """All departures in ascending (month, day) order (a range-partitioned distributed sort).
 
+    flight_id breaks ties: a date has no natural order of its own, and with
+    only 366 dates the range partitioner could not otherwise split a busy
+    date across tasks.
+    """
+    return flights(spark, data_dir).orderBy(F.col("month").asc(), F.col("day").asc(), F.col("flight_id").asc())
 
-SORT_BY_DATE_DESC_SQL = "SELECT * FROM flights ORDER BY month DESC NULLS LAST, day DESC NULLS LAST"
+
+SORT_BY_DATE_DESC_SQL = "SELECT * FROM flights ORDER BY month DESC NULLS LAST, day DESC NULLS LAST, flight_id DESC NULLS LAST"
 
 
 def sort_by_date_desc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All departures in descending (month, day) order."""
-    return flights(spark, data_dir).orderBy(F.col("month").desc(), F.col("day").desc())
+    """All departures in descending (month, day) order, flight_id breaking ties."""
+    return flights(spark, data_dir).orderBy(F.col("month").desc(), F.col("day").desc(), F.col("flight_id").desc())
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -314,7 +319,7 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 def first_rows_by_date(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The first ``k`` departures in (month, day) order: a top-k, not a full sort."""
-    return flights(spark, data_dir).orderBy("month", "day").limit(k)
+    return flights(spark, data_dir).orderBy("month", "day", "flight_id").limit(k)
 
 
 REGISTER_FLIGHTS_VIEW_SQL = "SELECT * FROM flights"

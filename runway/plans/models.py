@@ -195,12 +195,9 @@ def delay_model_training_formula(spark: SparkSession, data_dir: str, formula: st
     data = flights(spark, data_dir).dropna(how="any", subset=[label, *preds])
     flag = is_train(KEY, seed, train_fraction)
     train, test = data.where(flag), data.where(~flag)
-    model, names, train_prepared, rformula = reg.fit_formula(train, formula, True)
-    try:
-        se = list(model.summary.coefficientStandardErrors)
-        n_train = model.summary.numInstances
-    finally:
-        train_prepared.unpersist()
+    model, names, _, rformula = reg.fit_formula(train, formula, True)
+    se = list(model.summary.coefficientStandardErrors)
+    n_train = model.summary.numInstances
     scored = model.transform(rformula.transform(test))
     r = scored.agg(F.count(F.lit(1)).alias("n"),
                    F.try_divide(F.covar_pop("label", "prediction"),

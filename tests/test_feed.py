@@ -31,6 +31,8 @@ WITH_SQL = [
     ("transmute_columns", feed.TRANSMUTE_COLUMNS_SQL, False),
     ("flight_codes", feed.FLIGHT_CODES_SQL, False),
     ("register_flights_view", feed.REGISTER_FLIGHTS_VIEW_SQL, False),
+    ("sort_by_date", feed.SORT_BY_DATE_SQL, True),
+    ("sort_by_date_desc", feed.SORT_BY_DATE_DESC_SQL, True),
 ]
 
 
