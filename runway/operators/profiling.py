@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -60,3 +60,42 @@ def clock_quality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for i, c in enumerate(columns)
     ])
     return one.select(F.inline(rows))
+
+
+def lateness_buckets(df: DataFrame, event: str, reported: str, key: str,
+                     bounds_minutes: Sequence[int], labels: Sequence[str]) -> DataFrame:
+    """Per ``key``: records and how many reached the feed within each lateness bound.
+
+    Lateness is ``reported - event`` in whole minutes (floored). A record falls
+    in the first bucket whose bound it does not exceed; ``labels`` has one more
+    entry than ``bounds_minutes`` for records later than the last bound, and one
+    column ``early`` counts records reported before their event time. Records
+    missing either time count in ``unknown``.
+    """
+    lateness = F.floor((F.unix_micros(F.col(reported)) - F.unix_micros(F.col(event))) / 60_000_000)
+    counts = [F.count(F.lit(1)).alias("num_records"),
+              F.count_if(lateness.isNull()).alias("unknown"),
+              F.count_if(lateness < 0).alias("early")]
+    lower = F.lit(0)
+    for bound, label in zip(list(bounds_minutes) + [None], labels):
+        cond = lateness >= lower
+        if bound is not None:
+            cond = cond & (lateness <= bound)
+            lower = F.lit(bound + 1)
+        counts.append(F.count_if(cond).alias(label))
+    return df.groupBy(key).agg(*counts)
+
+
+def case_variants(df: DataFrame, column: str) -> DataFrame:
+    """Values of a text column that differ only in case or surrounding blanks.
+
+    One row per stored variant whose normalised form (trimmed, upper case) has
+    more than one variant: normalised, variant, rows. One grouped aggregate
+    over the table; the window then runs on its distinct variants only (one
+    window partition holds the spellings of one code).
+    """
+    norm = F.upper(F.trim(F.col(column)))
+    variants = df.where(F.col(column).isNotNull()).groupBy(norm.alias("normalized"), F.col(column).alias("variant")) \
+        .agg(F.count(F.lit(1)).alias("num_rows"))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
+    return variants.withColumn("_n", spellings).where(F.col("_n") > 1).drop("_n")

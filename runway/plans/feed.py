@@ -329,3 +329,57 @@ def register_flights_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind the feed under the SQL name ``flights`` (replacing any earlier binding) and read it back."""
     bind_view(flights(spark, data_dir), "flights")
     return spark.sql("SELECT * FROM flights")
+
+
+# ---------------------------------------------------------------- further feed reports
+
+DELAY_BY_HOUR_OF_DAY_SQL = """
+SELECT origin, hour, COUNT(*) AS num_departures, AVG(dep_delay) AS avg_dep_delay, AVG(arr_delay) AS avg_arr_delay
+FROM flights GROUP BY origin, hour
+"""
+
+
+def delay_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin and scheduled departure hour: departures and mean departure and arrival delay."""
+    return flights(spark, data_dir).groupBy("origin", "hour").agg(
+        F.count(F.lit(1)).alias("num_departures"), F.avg("dep_delay").alias("avg_dep_delay"),
+        F.avg("arr_delay").alias("avg_arr_delay"))
+
+
+LATENESS_BOUNDS = [60, 360, 1440, 10080]
+LATENESS_LABELS = ["within_1h", "within_6h", "within_1d", "within_7d", "later"]
+
+FEED_LATENESS_BY_MONTH_SQL = """
+WITH l AS (
+  SELECT month, floor((epoch_us(reported_at) - epoch_us(time_hour)) / 60000000.0) AS m FROM flights
+)
+SELECT month, COUNT(*) AS num_records, COUNT(*) FILTER (WHERE m IS NULL) AS unknown,
+       COUNT(*) FILTER (WHERE m < 0) AS early,
+       COUNT(*) FILTER (WHERE m BETWEEN 0 AND 60) AS within_1h,
+       COUNT(*) FILTER (WHERE m BETWEEN 61 AND 360) AS within_6h,
+       COUNT(*) FILTER (WHERE m BETWEEN 361 AND 1440) AS within_1d,
+       COUNT(*) FILTER (WHERE m BETWEEN 1441 AND 10080) AS within_7d,
+       COUNT(*) FILTER (WHERE m >= 10081) AS later
+FROM l GROUP BY month
+"""
+
+
+def feed_lateness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of flight: how long records took to reach the feed after their scheduled hour,
+    counted in buckets (1 hour, 6 hours, 1 day, 7 days, later)."""
+    return profiling.lateness_buckets(flights(spark, data_dir), "time_hour", "reported_at", "month",
+                                      LATENESS_BOUNDS, LATENESS_LABELS)
+
+
+CARRIER_CODE_VARIANTS_SQL = """
+WITH v AS (
+  SELECT upper(trim(carrier)) AS normalized, carrier AS variant, COUNT(*) AS num_rows
+  FROM flights WHERE carrier IS NOT NULL GROUP BY 1, 2
+)
+SELECT * FROM v WHERE normalized IN (SELECT normalized FROM v GROUP BY normalized HAVING COUNT(*) > 1)
+"""
+
+
+def carrier_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier codes stored in more than one spelling (case, blanks), with the rows of each spelling."""
+    return profiling.case_variants(flights(spark, data_dir), "carrier")

@@ -31,6 +31,9 @@ WITH_SQL = [
     ("transmute_columns", feed.TRANSMUTE_COLUMNS_SQL, False),
     ("flight_codes", feed.FLIGHT_CODES_SQL, False),
     ("register_flights_view", feed.REGISTER_FLIGHTS_VIEW_SQL, False),
+    ("delay_by_hour_of_day", feed.DELAY_BY_HOUR_OF_DAY_SQL, False),
+    ("feed_lateness_by_month", feed.FEED_LATENESS_BY_MONTH_SQL, False),
+    ("carrier_code_variants", feed.CARRIER_CODE_VARIANTS_SQL, False),
     ("sort_by_date", feed.SORT_BY_DATE_SQL, True),
     ("sort_by_date_desc", feed.SORT_BY_DATE_DESC_SQL, True),
 ]
