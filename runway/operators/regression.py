@@ -357,26 +357,28 @@ def evaluate_splits(df: DataFrame, x: str, y: str, key: str | Sequence[str], run
     train_flags = [keep_flags[keep_sets[req]] & is_train(key, seed, p) for seed, p, req in splits]
     sums = flag_sums(df, x, y, keep_flags + train_flags)
 
-    spark = df.sparkSession
-    spec = spark.createDataFrame(
-        [(r.run, int(r.seed), float(r.train_fraction), bool(r.fit_intercept),
-          splits[(int(r.seed), float(r.train_fraction), tuple(r.require))], keep_sets[tuple(r.require)])
-         for r in runs],
-        "run string, seed bigint, train_fraction double, fit_intercept boolean, train_flag int, keep_flag int")
-    train = sums.select(F.col("flag").alias("train_flag"), *[F.col(m).alias(f"tr_{m}") for m in _SUMS])
-    every = sums.select(F.col("flag").alias("keep_flag"), *[F.col(m).alias(f"all_{m}") for m in _SUMS])
-    # All three tables hold one row per run or per flag.
-    per_run = spec.join(F.broadcast(train), "train_flag").join(F.broadcast(every), "keep_flag")
+    # Each run reads two flags: its training flag and its candidates' flag.
+    spec = df.sparkSession.createDataFrame(
+        [(i, r.run, int(r.seed), float(r.train_fraction), bool(r.fit_intercept), role, flag)
+         for i, r in enumerate(runs)
+         for role, flag in (("tr", splits[(int(r.seed), float(r.train_fraction), tuple(r.require))]),
+                            ("all", keep_sets[tuple(r.require)]))],
+        "_i int, run string, seed bigint, train_fraction double, fit_intercept boolean, role string, flag int")
+    # Both sides hold a few rows per run or per flag.
+    joined = spec.join(F.broadcast(sums), "flag")
+    per_run = joined.groupBy("_i", "run", "seed", "train_fraction", "fit_intercept").agg(*[
+        F.max(F.when(F.col("role") == role, F.col(m))).alias(f"{role}_{m}") for role in ("tr", "all") for m in _SUMS
+    ])
     tr = moments("tr_")
     te_sums = moments("all_").minus(tr)
     per_run = per_run.select(
-        "run", "seed", "train_fraction", "fit_intercept", *[F.col(f"tr_{m}") for m in _SUMS],
+        "_i", "run", "seed", "train_fraction", "fit_intercept", *[F.col(f"tr_{m}") for m in _SUMS],
         *[c.alias(f"te_{m}") for m, c in zip(_SUMS, (te_sums.n, te_sums.sx, te_sums.sy, te_sums.sxx_raw,
                                                        te_sums.sxy_raw, te_sums.syy_raw))])
     a, b = line_from_moments(tr, F.col("fit_intercept"), fail_on_empty)
     fitted = per_run.select("*", a.alias("intercept"), b.alias("slope"))
     scores = r2_from_moments(moments("te_"), F.col("intercept"), F.col("slope"))
-    return fitted.select(
+    return fitted.orderBy("_i").select(
         "run", F.col("seed").cast("int").alias("seed"), "train_fraction", "fit_intercept",
         F.col("tr_n").alias("train_rows"), F.col("te_n").alias("test_rows"), "intercept", "slope",
         scores[CENTERED].alias(CENTERED), scores[THROUGH_ORIGIN].alias(THROUGH_ORIGIN),
