@@ -338,6 +338,7 @@ def evaluate_splits(df: DataFrame, x: str, y: str, key: str | Sequence[str], run
     ``fail_on_empty`` a run with no training rows gives NULL coefficients and
     scores instead of failing the others.
     """
+    from runway.operators.layout import literal_table
     from runway.operators.sampling import is_train
 
     if not runs:
@@ -358,12 +359,14 @@ def evaluate_splits(df: DataFrame, x: str, y: str, key: str | Sequence[str], run
     sums = flag_sums(df, x, y, keep_flags + train_flags)
 
     # Each run reads two flags: its training flag and its candidates' flag.
-    spec = df.sparkSession.createDataFrame(
+    spec = literal_table(
+        df.sparkSession,
+        [("_i", "int"), ("run", "string"), ("seed", "bigint"), ("train_fraction", "double"),
+         ("fit_intercept", "boolean"), ("role", "string"), ("flag", "int")],
         [(i, r.run, int(r.seed), float(r.train_fraction), bool(r.fit_intercept), role, flag)
          for i, r in enumerate(runs)
          for role, flag in (("tr", splits[(int(r.seed), float(r.train_fraction), tuple(r.require))]),
-                            ("all", keep_sets[tuple(r.require)]))],
-        "_i int, run string, seed bigint, train_fraction double, fit_intercept boolean, role string, flag int")
+                            ("all", keep_sets[tuple(r.require)]))])
     # Both sides hold a few rows per run or per flag.
     joined = spec.join(F.broadcast(sums), "flag")
     per_run = joined.groupBy("_i", "run", "seed", "train_fraction", "fit_intercept").agg(*[
@@ -427,7 +430,9 @@ def fit_formula(df: DataFrame, formula: str, fit_intercept: bool = True):
 def formula_terms(df: DataFrame, formula: str, fit_intercept: bool = True) -> DataFrame:
     """(term, estimate) rows of a formula fit: 'intercept' first, then each predictor."""
     model, names, _, _ = fit_formula(df, formula, fit_intercept)
+    from runway.operators.layout import literal_table
+
     rows = ([("intercept", float(model.intercept))] if fit_intercept else []) + [
         (n, float(v)) for n, v in zip(names, model.coefficients.toArray())
     ]
-    return df.sparkSession.createDataFrame(rows, "term string, estimate double")
+    return literal_table(df.sparkSession, [("term", "string"), ("estimate", "double")], rows)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.operators import regression as reg
+from runway.operators.layout import literal_table
 from runway.operators.quantiles import exact_quantiles
 from runway.operators.sampling import check_fraction, is_train, label_split, sample_rows
 from runway.sources.tables import flights
@@ -93,12 +94,11 @@ def linreg_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col(Y) - F.col("prediction")).alias("residual"))
     names = ["residual_min", "residual_q1", "residual_median", "residual_q3", "residual_max"]
     quart = exact_quantiles(resid, "residual", [0.0, 0.25, 0.5, 0.75, 1.0], names).first()
-    spark_rows = [(int(row["num_rows"]), row["r2"], row["rmse"], row["slope_std_error"], row["intercept_std_error"],
-                   *[quart[nm] for nm in names])]
-    return spark.createDataFrame(
-        spark_rows,
-        "num_rows bigint, r2 double, rmse double, slope_std_error double, intercept_std_error double, "
-        "residual_min double, residual_q1 double, residual_median double, residual_q3 double, residual_max double")
+    values = [int(row["num_rows"]), row["r2"], row["rmse"], row["slope_std_error"], row["intercept_std_error"],
+              *[quart[nm] for nm in names]]
+    columns = [("num_rows", "bigint"), ("r2", "double"), ("rmse", "double"), ("slope_std_error", "double"),
+               ("intercept_std_error", "double"), *[(nm, "double") for nm in names]]
+    return literal_table(spark, columns, [values])
 
 
 def residual_quartiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -206,5 +206,6 @@ def delay_model_training_formula(spark: SparkSession, data_dir: str, formula: st
     slope = float(model.coefficients[0])
     rows = [(int(n_train), int(r["n"]), float(model.intercept), slope, float(se[0]), float(se[-1]),
              r2 if slope != 0 else None)]
-    return spark.createDataFrame(rows, "train_rows bigint, test_rows bigint, intercept double, slope double, "
-                                       "slope_std_error double, intercept_std_error double, r_squared double")
+    columns = [("train_rows", "bigint"), ("test_rows", "bigint"), ("intercept", "double"), ("slope", "double"),
+               ("slope_std_error", "double"), ("intercept_std_error", "double"), ("r_squared", "double")]
+    return literal_table(spark, columns, rows)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runway.operators.layout import spread
+from runway.operators.layout import literal_table, spread
 
 # Timestamps are written with microseconds and an explicit offset, so a round
 # trip neither loses precision nor depends on the session time zone.
@@ -171,7 +171,7 @@ def infer_field_types(lines: DataFrame, null_token: str | None = None) -> DataFr
     chosen = (F.when(hi.isNull(), F.lit("string"))
               .when((hi == timestamp_rank) & (lo < timestamp_rank), F.lit("string"))
               .otherwise(F.element_at(type_names, (hi + 1).cast("int"))))
-    header = data.sparkSession.createDataFrame(list(enumerate(names)), "_pos int, column_name string")
+    header = literal_table(data.sparkSession, [("_pos", "int"), ("column_name", "string")], list(enumerate(names)))
     # One row per header field on each side.
     return (header.join(F.broadcast(ranks), "_pos", "left")
             .select((F.col("_pos") + 1).alias("position"), "column_name", F.coalesce(chosen, F.lit("string"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runway.operators.layout import literal_table
 from runway.streaming.sources import latest_epoch_folder, run_until_caught_up
 
 
@@ -42,7 +43,8 @@ def read_delay_report(spark: SparkSession, sink: str) -> DataFrame:
     """The current report from the newest epoch: origin, departures and mean delay, lowest first."""
     folder = latest_epoch_folder(spark, sink)
     if folder is None:
-        return spark.createDataFrame([], "origin string, num_departures bigint, avg_dep_delay double")
+        return literal_table(spark, [("origin", "string"), ("num_departures", "bigint"),
+                                     ("avg_dep_delay", "double")], [])
     return (
         spark.read.parquet(folder)
         .select("origin", "num_departures",
