@@ -215,22 +215,22 @@ def fit_summary(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def fit_lines_by_group(df: DataFrame, key: str, x: str, y: str) -> DataFrame:
+def fit_lines_by_group(df: DataFrame, key: str | Sequence[str], x: str, y: str, min_rows: int = 1) -> DataFrame:
     """A separate line with intercept per group, with its in-sample centred R-squared.
 
     One grouped aggregate: each group's moments are merged from per-task
-    partials, so a group holding a third of all rows is no hotter than any other.
+    partials, so a group holding a third of all rows is no hotter than any
+    other. Groups with fewer than ``min_rows`` complete pairs are left out.
     """
+    keys = [key] if isinstance(key, str) else list(key)
+    grouped = complete_pairs(df, x, y).groupBy(*keys).agg(*moment_aggs(x, y, ""))
     m = moments("")
+    fitted = grouped.where(m.n >= min_rows).select(*keys, *[F.col(c) for c in _SUMS])
     a, b = line_from_moments(m, True)
-    sse = sse_from_moments(m, a, b)
-    return (
-        complete_pairs(df, x, y)
-        .groupBy(key)
-        .agg(*moment_aggs(x, y, ""))
-        .select(key, m.n.alias("num_rows"), a.alias("intercept"), b.alias("slope"),
-                (F.lit(1.0) - F.try_divide(sse, m.syy)).alias("r2"))
-    )
+    lines = fitted.select(*keys, *[F.col(c) for c in _SUMS], a.alias("intercept"), b.alias("slope"))
+    sse = sse_from_moments(m, F.col("intercept"), F.col("slope"))
+    return lines.select(*keys, m.n.alias("num_rows"), "intercept", "slope",
+                        (F.lit(1.0) - F.try_divide(sse, m.syy)).alias("r2"))
 
 
 # --------------------------------------------------------------------------- held-out evaluation

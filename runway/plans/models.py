@@ -129,6 +129,25 @@ def linreg_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.fit_lines_by_group(flights(spark, data_dir), "origin", X, Y)
 
 
+ROUTE_DELAY_LINES_SQL = """
+WITH m AS (
+  SELECT origin, dest, count(*) AS n, avg(dep_delay) AS mx, avg(arr_delay) AS my,
+         regr_sxx(arr_delay, dep_delay) AS sxx, regr_sxy(arr_delay, dep_delay) AS sxy,
+         regr_syy(arr_delay, dep_delay) AS syy
+  FROM flights WHERE dep_delay IS NOT NULL AND arr_delay IS NOT NULL GROUP BY origin, dest
+), c AS (SELECT *, CASE WHEN sxx = 0 THEN 0 ELSE sxy / sxx END AS b FROM m WHERE n >= 30)
+SELECT origin, dest, n AS num_rows, my - b * mx AS intercept, b AS slope,
+       CASE WHEN syy = 0 THEN NULL ELSE 1 - (syy - 2 * b * sxy + b * b * sxx) / syy END AS r2
+FROM c
+"""
+
+
+def route_delay_lines(spark: SparkSession, data_dir: str, min_flights: int = 30) -> DataFrame:
+    """An arrival-on-departure delay line per (origin, dest) route with at least ``min_flights``
+    complete pairs, to see where one line for all routes fits worst."""
+    return reg.fit_lines_by_group(flights(spark, data_dir), ["origin", "dest"], X, Y, min_rows=min_flights)
+
+
 # ---------------------------------------------------------------- samples, splits and held-out scores
 
 def sample_flights(spark: SparkSession, data_dir: str, fraction: float = 0.05, seed: int = DEFAULT_SEED) -> DataFrame:
