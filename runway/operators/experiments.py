@@ -138,21 +138,28 @@ def summarize_repeats(runs: DataFrame, value: str, key: str = "fit_intercept") -
     )
 
 
-def latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
-    """The newest version folder of a versioned table and its rows (0, None when there is none)."""
+def _versions(spark: SparkSession, table: str) -> tuple[list[int], list[int]]:
+    """(all version numbers, complete version numbers) of a versioned table folder."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
-        return 0, None
-    versions = []
+        return [], []
+    seen, complete = [], []
     for st in fs.listStatus(jvm_path):
         name = st.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit() and fs.exists(
-                spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    if not versions:
+        if name.startswith("v=") and name[2:].isdigit():
+            seen.append(int(name[2:]))
+            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                complete.append(int(name[2:]))
+    return seen, complete
+
+
+def latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
+    """The newest complete version of a versioned table and its rows (0, None when there is none)."""
+    _, complete = _versions(spark, table)
+    if not complete:
         return 0, None
-    v = max(versions)
+    v = max(complete)
     return v, spark.read.parquet(f"{table}/v={v}")
 
 
@@ -160,14 +167,17 @@ def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, key: str =
                   order: str = "tracked_at") -> DataFrame:
     """Merge ``batch`` into the versioned latest-value table at ``table`` and return the new version.
 
-    Each merge writes version n+1 next to version n (readers of n are never
-    disturbed; a crash mid-write leaves n current because only folders with a
-    _SUCCESS marker count).
+    Each merge writes a new version folder next to the current one: readers of
+    the current version are never disturbed, and only folders with a _SUCCESS
+    marker count, so a crash mid-write leaves the current version in place
+    (its unfinished folder is skipped, never reused).
     """
-    v, current = latest_version(spark, table)
+    seen, _ = _versions(spark, table)
+    _, current = latest_version(spark, table)
     merged = merge_latest(current, batch, key, order)
-    merged.write.mode("errorifexists").parquet(f"{table}/v={v + 1}")
-    return spark.read.parquet(f"{table}/v={v + 1}")
+    target = f"{table}/v={max(seen, default=0) + 1}"
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def append_rows(rows: DataFrame, table: str) -> None:

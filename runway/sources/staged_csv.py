@@ -216,8 +216,9 @@ def parse_lines(lines: DataFrame, fields: Sequence[T.StructField], null_tokens:
 
 
 def write_loaded(parsed: DataFrame, target: str) -> None:
-    """Write parsed lines once, split by quality into ``quality=good`` and ``quality=quarantine``."""
-    parsed.write.mode("overwrite").partitionBy("quality").parquet(target)
+    """Write parsed lines once into a new folder, split by quality into ``quality=good`` and
+    ``quality=quarantine``."""
+    parsed.write.mode("errorifexists").partitionBy("quality").parquet(target)
 
 
 def read_loaded(spark: SparkSession, target: str, fields: Sequence[T.StructField]) -> tuple[DataFrame, DataFrame]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,13 @@ def running_delay_by_origin(feed: DataFrame, dest: str) -> DataFrame:
 def write_epochs(aggregate: DataFrame, sink: str, checkpoint: str):
     """Start writing the complete aggregate after every micro-batch to ``sink/epoch=<batch id>``.
 
-    A replayed batch rewrites its own folder, so output is exactly-once.
+    Each attempt at a batch writes its own subfolder, so a batch replayed
+    after a failure adds an identical copy beside the first instead of
+    touching it; readers take one complete attempt of the newest epoch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/epoch={batch_id:012d}")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{sink.rstrip('/')}/epoch={batch_id:012d}/attempt={attempt}")
 
     return (aggregate.writeStream.outputMode("complete")
             .option("checkpointLocation", checkpoint)

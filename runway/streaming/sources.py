@@ -45,15 +45,19 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
 
 
 def latest_epoch_folder(spark: SparkSession, sink: str) -> str | None:
-    """The newest complete ``epoch=<n>`` folder below ``sink`` (one with a _SUCCESS marker)."""
+    """One complete attempt (a folder with a _SUCCESS marker) of the newest epoch below ``sink``."""
     jpath, fs = _fs(spark, sink)
     if not fs.exists(jpath):
         return None
     best = None
     for st in fs.listStatus(jpath):
         name = st.getPath().getName()
-        if name.startswith("epoch=") and name[6:].isdigit():
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                n = int(name[6:])
-                best = n if best is None or n > best else best
-    return None if best is None else f"{sink.rstrip('/')}/epoch={best:012d}"
+        if not (name.startswith("epoch=") and name[6:].isdigit()):
+            continue
+        attempts = sorted(
+            a.getPath().getName() for a in fs.listStatus(st.getPath())
+            if a.getPath().getName().startswith("attempt=")
+            and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        if attempts and (best is None or int(name[6:]) > best[0]):
+            best = (int(name[6:]), attempts[0])
+    return None if best is None else f"{sink.rstrip('/')}/epoch={best[0]:012d}/{best[1]}"

@@ -108,3 +108,15 @@ def test_latest_metrics_merge_is_idempotent(spark, odd, scratch):
     direct = ex.latest_per_run(metrics)
     assert sorted(merged.collect()) == sorted(direct.collect())
     assert merged.count() == metrics.select("run_id").distinct().count()
+
+
+def test_upsert_skips_an_unfinished_version(spark, odd, scratch):
+    table = os.path.join(scratch, "latest")
+    # An unfinished version folder (no _SUCCESS marker), as a crashed merge would leave it.
+    os.makedirs(os.path.join(table, "v=1"))
+    with open(os.path.join(table, "v=1", "part-0.parquet"), "w") as f:
+        f.write("not parquet")
+    metrics = spark.read.parquet(f"{odd}/run_metrics.parquet")
+    merged = ex.upsert_latest(spark, table, metrics)
+    assert merged.count() == metrics.select("run_id").distinct().count()
+    assert os.path.exists(os.path.join(table, "v=2", "_SUCCESS"))
