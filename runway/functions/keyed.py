@@ -27,6 +27,15 @@ def _bits(key: ColumnOrName | Sequence[ColumnOrName], seed: int | Column, purpos
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), seed_c, *keys), 64 - _MANTISSA_BITS)
 
 
+def keyed_below_sql(key: str | Sequence[str], seed: int, purpose: str, p: float) -> str:
+    """SQL text of ``keyed_below`` for key columns given by name."""
+    keys = ", ".join(f"`{k}`" for k in ([key] if isinstance(key, str) else key))
+    threshold = math.ceil(float(p) * (1 << _MANTISSA_BITS))
+    purpose_sql = purpose.replace("'", "''")
+    return (f"(shiftrightunsigned(xxhash64('{purpose_sql}', CAST({int(seed)} AS BIGINT), {keys}), "
+            f"{64 - _MANTISSA_BITS}) < CAST({threshold} AS BIGINT))")
+
+
 def keyed_below(key: ColumnOrName | Sequence[ColumnOrName], seed: int, purpose: str, p: float) -> Column:
     """``keyed_uniform(key, seed, purpose) < p``, compared on the integer hash bits.
 
@@ -34,6 +43,9 @@ def keyed_below(key: ColumnOrName | Sequence[ColumnOrName], seed: int, purpose:
     exactly, so u < p exactly when m < ceil(p * 2^53)), with less generated code
     per draw, which matters when one pass draws for many seeds.
     """
+    names = [key] if isinstance(key, str) else list(key)
+    if all(isinstance(k, str) for k in names):
+        return F.expr(keyed_below_sql(names, seed, purpose, p))
     threshold = math.ceil(float(p) * (1 << _MANTISSA_BITS))
     return _bits(key, seed, purpose) < F.lit(threshold).cast("bigint")
 

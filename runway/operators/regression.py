@@ -252,94 +252,113 @@ FLAGS_PER_PASS = 32
 # Up to this many flags, six conditional sums per flag stay under Spark's
 # limit of 100 fields for generated code, so one plain aggregate is used.
 DIRECT_FLAGS = 14
+# Beyond this many flags the per-row hashing outweighs a round-robin shuffle
+# of an input that has too few partitions (see ``layout.spread``).
+SPREAD_FLAGS = 4
 
 
-def flag_sums(data: DataFrame, x: str, y: str, flags: Sequence[Column]) -> DataFrame:
-    """Power sums of the complete (x, y) pairs selected by each boolean flag.
+def _sum_fields(x: str, y: str, cond: str, prefix: str) -> list[str]:
+    """SQL aggregates of the six power sums of the complete (x, y) pairs meeting ``cond``."""
+    xd, yd = f"CAST(`{x}` AS DOUBLE)", f"CAST(`{y}` AS DOUBLE)"
+    keep = f"(`{x}` IS NOT NULL AND `{y}` IS NOT NULL AND coalesce({cond}, false))"
+    return [
+        f"'{prefix}n', count_if({keep})",
+        f"'{prefix}sx', coalesce(sum(CASE WHEN {keep} THEN {xd} END), 0D)",
+        f"'{prefix}sy', coalesce(sum(CASE WHEN {keep} THEN {yd} END), 0D)",
+        f"'{prefix}sxx', coalesce(sum(CASE WHEN {keep} THEN {xd} * {xd} END), 0D)",
+        f"'{prefix}sxy', coalesce(sum(CASE WHEN {keep} THEN {xd} * {yd} END), 0D)",
+        f"'{prefix}syy', coalesce(sum(CASE WHEN {keep} THEN {yd} * {yd} END), 0D)",
+    ]
+
+
+def _one_row_struct(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """A global aggregate of named SQL aggregates (``'name', expr`` pairs) as one row."""
+    return df.select(F.expr(f"named_struct({', '.join(fields)})").alias("_s")).select("_s.*")
+
+
+def flag_sums(data: DataFrame, x: str, y: str, flags: Sequence[str]) -> DataFrame:
+    """Power sums of the complete (x, y) pairs selected by each flag (SQL text), as one row.
 
-    Each row packs its flags into ``FLAG_BITS``-bit masks, one per chunk of
-    flags, and the rows are grouped by (chunk, mask): at most
-    2^FLAG_BITS groups per chunk, so the partial aggregate per task and the
-    shuffle are tiny, and the aggregate has six SUM fields whatever the number
-    of flags. A flag's sums are then the sums of the groups whose mask has its
-    bit set. Up to ``FLAGS_PER_PASS`` flags share one scan; beyond that the
-    flags are taken in several passes, which keeps each pass's generated code
-    under the JVM's method-size limits (past them Spark falls back to
-    interpreted evaluation, several times slower per row). Returns one row per
-    flag index: flag, n, sx, sy, sxx, sxy, syy.
+    Columns ``f<i>_n``, ``f<i>_sx``, ``f<i>_sy``, ``f<i>_sxx``, ``f<i>_sxy``,
+    ``f<i>_syy`` for flag i. Up to ``DIRECT_FLAGS`` flags use one aggregate of
+    conditional sums. Beyond that, each row packs its flags into
+    ``FLAG_BITS``-bit masks, one per chunk of flags, and rows are grouped by
+    (chunk, mask): at most 2^FLAG_BITS groups per chunk, so the partial
+    aggregate per task and the shuffle are tiny, and the aggregate has six SUM
+    fields whatever the number of flags. A flag's sums are the sums of the
+    groups whose mask has its bit set. Up to ``FLAGS_PER_PASS`` flags share a
+    scan; beyond that the flags are taken in several passes, which keeps each
+    pass's generated code under the JVM's method-size limits (past them Spark
+    falls back to interpreted evaluation, several times slower per row).
+    The generated expressions are handed to Spark as SQL text, one call per
+    block, which keeps plan building fast for large sweeps.
     """
     from runway.operators.layout import spread
 
+    if len(flags) > SPREAD_FLAGS:
+        data = spread(data)
     if len(flags) <= DIRECT_FLAGS:
-        return _direct_flag_sums(data, x, y, flags)
-    data = spread(data)
+        fields = [f for i, cond in enumerate(flags) for f in _sum_fields(x, y, cond, f"f{i}_")]
+        return _one_row_struct(data, fields)
     passes = [_flag_pass(data, x, y, list(flags[i:i + FLAGS_PER_PASS]), i)
               for i in range(0, len(flags), FLAGS_PER_PASS)]
     per_flag = passes[0]
     for p in passes[1:]:
         per_flag = per_flag.unionByName(p)
-    all_flags = data.sparkSession.range(len(flags)).select(F.col("id").cast("int").alias("flag"))
-    # Both sides hold one row per flag.
-    return all_flags.join(F.broadcast(per_flag), "flag", "left").select(
-        "flag", *[F.coalesce(F.col(m), F.lit(0 if m == "n" else 0.0)).alias(m) for m in _SUMS])
+    # One row per flag folded into one row: a tiny aggregate.
+    fields = [f"'f{i}_{m}', coalesce(max(CASE WHEN flag = {i} THEN {m} END), {'0' if m == 'n' else '0D'})"
+              for i in range(len(flags)) for m in _SUMS]
+    return _one_row_struct(per_flag, fields)
 
 
-def _direct_flag_sums(data: DataFrame, x: str, y: str, flags: Sequence[Column]) -> DataFrame:
-    """Few flags: one aggregate with six conditional sums per flag, unfolded to one row per flag."""
-    aggs = []
-    for i, flag in enumerate(flags):
-        aggs += moment_aggs(x, y, f"f{i}_", F.coalesce(flag, F.lit(False)))
-    rows = F.array(*[
-        F.struct(F.lit(i).alias("flag"), *[F.col(f"f{i}_{m}").alias(m) for m in _SUMS])
-        for i in range(len(flags))
-    ])
-    return data.agg(*aggs).select(F.inline(rows))
-
-
-def _flag_pass(data: DataFrame, x: str, y: str, flags: Sequence[Column], offset: int) -> DataFrame:
+def _flag_pass(data: DataFrame, x: str, y: str, flags: Sequence[str], offset: int) -> DataFrame:
     chunks = [list(flags[i:i + FLAG_BITS]) for i in range(0, len(flags), FLAG_BITS)]
-    masks = []
-    for c, chunk in enumerate(chunks):
-        mask = F.lit(0)
-        for k, flag in enumerate(chunk):
-            mask = mask + flag.cast("int") * F.lit(1 << k)
-        masks.append(F.struct(F.lit(c).alias("_chunk"), mask.alias("_mask")))
-    xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
-    pairs = data.where(xc.isNotNull() & yc.isNotNull())
+    masks = ", ".join(
+        f"named_struct('_chunk', {c}, '_mask', "
+        + " + ".join(f"CAST(coalesce({cond}, false) AS INT) * {1 << k}" for k, cond in enumerate(chunk)) + ")"
+        for c, chunk in enumerate(chunks))
+    pairs = data.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"), F.expr(f"inline(array({masks}))"))
     grouped = (
-        pairs.select(xc.alias("_x"), yc.alias("_y"), F.inline(F.array(*masks)))
-        .where(F.col("_mask") != 0)
+        pairs.where(F.col("_mask") != 0)
         .groupBy("_chunk", "_mask")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("_x").alias("sx"), F.sum("_y").alias("sy"),
              F.sum(F.col("_x") * F.col("_x")).alias("sxx"), F.sum(F.col("_x") * F.col("_y")).alias("sxy"),
              F.sum(F.col("_y") * F.col("_y")).alias("syy"))
     )
-    bits = F.array(*[
-        F.when(F.col("_mask").bitwiseAND(F.lit(1 << k)) != 0, F.col("_chunk") * FLAG_BITS + (k + offset))
-        for k in range(FLAG_BITS)
-    ])
+    bits = ", ".join(f"CASE WHEN (_mask & {1 << k}) != 0 THEN _chunk * {FLAG_BITS} + {k + offset} END"
+                     for k in range(FLAG_BITS))
     return (
-        grouped.select("n", "sx", "sy", "sxx", "sxy", "syy", F.explode(bits).alias("flag"))
+        grouped.select("n", "sx", "sy", "sxx", "sxy", "syy", F.expr(f"explode(array({bits}))").alias("flag"))
         .where(F.col("flag").isNotNull())
         .groupBy("flag")
         .agg(*[F.sum(m).alias(m) for m in _SUMS])
     )
 
 
+def _sql_text(value) -> str:
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, float):
+        return f"{value!r}D"
+    if isinstance(value, int):
+        return f"CAST({value} AS BIGINT)"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def evaluate_splits(df: DataFrame, x: str, y: str, key: str | Sequence[str], runs: Sequence[SplitRun],
                     fail_on_empty: bool = True) -> DataFrame:
     """Fit on each run's training rows and score on its test rows, all in one scan.
 
     Runs sharing (seed, train share, required columns) share a split. A
     split's test sums are its candidates' sums minus its training sums, and
-    all of them come from one ``flag_sums`` pass. Returns one row per run:
-    run, seed, train_fraction, fit_intercept, train_rows, test_rows,
-    intercept, slope and the three R-squared definitions, unrounded. Without
-    ``fail_on_empty`` a run with no training rows gives NULL coefficients and
-    scores instead of failing the others.
+    all of them come from one ``flag_sums`` pass. Returns one row per run, in
+    the order given: run, seed, train_fraction, fit_intercept, train_rows,
+    test_rows, intercept, slope and the three R-squared definitions,
+    unrounded. Without ``fail_on_empty`` a run with no training rows gives
+    NULL coefficients and scores instead of failing the others.
     """
-    from runway.operators.layout import literal_table
-    from runway.operators.sampling import is_train
+    from runway.operators.sampling import is_train_sql
 
     if not runs:
         raise ValueError("no runs to evaluate")
@@ -349,40 +368,29 @@ def evaluate_splits(df: DataFrame, x: str, y: str, key: str | Sequence[str], run
         keep_sets.setdefault(tuple(r.require), len(keep_sets))
     for r in runs:
         splits.setdefault((int(r.seed), float(r.train_fraction), tuple(r.require)), len(keep_sets) + len(splits))
-    keep_flags = []
-    for req in keep_sets:
-        keep = F.lit(True)
-        for c in req:
-            keep = keep & F.col(c).isNotNull()
-        keep_flags.append(keep)
-    train_flags = [keep_flags[keep_sets[req]] & is_train(key, seed, p) for seed, p, req in splits]
+    keep_flags = ["(" + " AND ".join(["true"] + [f"`{c}` IS NOT NULL" for c in req]) + ")" for req in keep_sets]
+    train_flags = [f"({keep_flags[keep_sets[req]]} AND {is_train_sql(key, seed, p)})" for seed, p, req in splits]
     sums = flag_sums(df, x, y, keep_flags + train_flags)
 
-    # Each run reads two flags: its training flag and its candidates' flag.
-    spec = literal_table(
-        df.sparkSession,
-        [("_i", "int"), ("run", "string"), ("seed", "bigint"), ("train_fraction", "double"),
-         ("fit_intercept", "boolean"), ("role", "string"), ("flag", "int")],
-        [(i, r.run, int(r.seed), float(r.train_fraction), bool(r.fit_intercept), role, flag)
-         for i, r in enumerate(runs)
-         for role, flag in (("tr", splits[(int(r.seed), float(r.train_fraction), tuple(r.require))]),
-                            ("all", keep_sets[tuple(r.require)]))])
-    # Both sides hold a few rows per run or per flag.
-    joined = spec.join(F.broadcast(sums), "flag")
-    per_run = joined.groupBy("_i", "run", "seed", "train_fraction", "fit_intercept").agg(*[
-        F.max(F.when(F.col("role") == role, F.col(m))).alias(f"{role}_{m}") for role in ("tr", "all") for m in _SUMS
-    ])
-    tr = moments("tr_")
-    te_sums = moments("all_").minus(tr)
-    per_run = per_run.select(
-        "_i", "run", "seed", "train_fraction", "fit_intercept", *[F.col(f"tr_{m}") for m in _SUMS],
-        *[c.alias(f"te_{m}") for m, c in zip(_SUMS, (te_sums.n, te_sums.sx, te_sums.sy, te_sums.sxx_raw,
-                                                       te_sums.sxy_raw, te_sums.syy_raw))])
-    a, b = line_from_moments(tr, F.col("fit_intercept"), fail_on_empty)
+    # One row of sums per run, unfolded from the single row of flag sums; the
+    # coefficients and scores are then computed in separate projections over
+    # those few rows, which keeps each generated expression small.
+    structs = []
+    for r in runs:
+        t = splits[(int(r.seed), float(r.train_fraction), tuple(r.require))]
+        k = keep_sets[tuple(r.require)]
+        fields = [f"'run', {_sql_text(r.run)}", f"'seed', CAST({int(r.seed)} AS INT)",
+                  f"'train_fraction', {_sql_text(float(r.train_fraction))}",
+                  f"'fit_intercept', {_sql_text(bool(r.fit_intercept))}"]
+        fields += [f"'tr_{m}', f{t}_{m}" for m in _SUMS]
+        fields += [f"'te_{m}', f{k}_{m} - f{t}_{m}" for m in _SUMS]
+        structs.append(f"named_struct({', '.join(fields)})")
+    per_run = sums.select(F.expr(f"inline(array({', '.join(structs)}))"))
+    a, b = line_from_moments(moments("tr_"), F.col("fit_intercept"), fail_on_empty)
     fitted = per_run.select("*", a.alias("intercept"), b.alias("slope"))
     scores = r2_from_moments(moments("te_"), F.col("intercept"), F.col("slope"))
-    return fitted.orderBy("_i").select(
-        "run", F.col("seed").cast("int").alias("seed"), "train_fraction", "fit_intercept",
+    return fitted.select(
+        "run", "seed", "train_fraction", "fit_intercept",
         F.col("tr_n").alias("train_rows"), F.col("te_n").alias("test_rows"), "intercept", "slope",
         scores[CENTERED].alias(CENTERED), scores[THROUGH_ORIGIN].alias(THROUGH_ORIGIN),
         scores[SQUARED_CORR].alias(SQUARED_CORR),

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runway.functions.keyed import keyed_below, keyed_uniform
+from runway.functions.keyed import keyed_below, keyed_below_sql, keyed_uniform
 
 SAMPLE = "sample"
 SPLIT = "split"
@@ -51,6 +51,11 @@ def is_train(key: str | Sequence[str], seed: int | Column, train_fraction: float
     return keyed_below(key, seed, SPLIT, train_fraction)
 
 
+def is_train_sql(key: str | Sequence[str], seed: int, train_fraction: float) -> str:
+    """SQL text of ``is_train`` for key columns given by name."""
+    return keyed_below_sql(key, seed, SPLIT, train_fraction)
+
+
 def label_split(df: DataFrame, train_fraction: float, seed: int, key: str | Sequence[str] = "flight_id",
                 column: str = "split") -> DataFrame:
     """Add ``split`` = 'train' or 'test'; the parts are disjoint and cover every row."""

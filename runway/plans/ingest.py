@@ -12,13 +12,12 @@ from runway.sources.tables import CSV_FLIGHT_FIELDS, FLIGHTS_SCHEMA, flights, re
 def stage_flights_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the feed as CSV files with a header into ``target`` (replacing its contents) and read it back.
 
-    The job runs twice to show that a rerun leaves the same rows. Without a
-    target it writes to a new folder below the checkpoint root.
+    Because the folder's contents are replaced, rerunning the job leaves the
+    same rows. Without a target it writes to a new folder below the
+    checkpoint root.
     """
     target = target or scratch_folder(spark, "flights_csv")
-    feed = flights(spark, data_dir)
-    csv.stage_csv(feed, target)
-    csv.stage_csv(feed, target)
+    csv.stage_csv(flights(spark, data_dir), target)
     return csv.read_staged_csv(spark, target, FLIGHTS_SCHEMA)
 
 

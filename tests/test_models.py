@@ -182,12 +182,17 @@ def test_samples(spark, odd):
 
 def test_many_splits_in_several_passes_match_direct_sums(spark, sf001):
     from runway.functions.keyed import keyed_uniform
-    from runway.operators.sampling import is_train
+    from runway.operators.sampling import is_train_sql
 
     data = spark.read.parquet(f"{sf001}/flights.parquet")
-    flags = [is_train("flight_id", s, 0.3 + 0.01 * s) for s in range(40)]
-    got = {r.flag: r for r in reg.flag_sums(data, "dep_delay", "arr_delay", flags).collect()}
-    assert sorted(got) == list(range(40))
+    flags = [is_train_sql("flight_id", s, 0.3 + 0.01 * s) for s in range(40)]
+    row = reg.flag_sums(data, "dep_delay", "arr_delay", flags).first()
+
+    class Sums:
+        def __init__(self, i):
+            self.n, self.sxy, self.syy = row[f"f{i}_n"], row[f"f{i}_sxy"], row[f"f{i}_syy"]
+
+    got = {i: Sums(i) for i in range(40)}
     pdf = data.select("flight_id", "dep_delay", "arr_delay").dropna().toPandas()
     for s in (0, 17, 33, 39):
         u = data.select("flight_id", "dep_delay", "arr_delay").dropna().select(
