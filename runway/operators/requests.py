@@ -37,9 +37,19 @@ def _is_json_number(type_name: Column) -> Column:
 
 
 def parse_request(body: Column) -> Column:
-    """Struct of (sched_arr_time, dep_delay, status) for a JSON request body."""
-    parsed = F.from_json(body, REQUEST_FIELDS)
-    clock_v, delay_v = parsed["sched_arr_time"], parsed["dep_delay"]
+    """Struct of (sched_arr_time, dep_delay, status) for a JSON request body.
+
+    Each body is parsed once into a VARIANT (``try_parse_json``) and both
+    fields are read from it. A body that repeats a key is not valid for the
+    variant parser; for those rows alone ``from_json`` reads the fields, the
+    last value of a repeated key winning, as common JSON readers do.
+    """
+    v = F.try_parse_json(body)
+    fallback = F.from_json(body, REQUEST_FIELDS)
+    clock_v = F.when(v.isNotNull(), F.try_variant_get(v, "$.sched_arr_time", "variant")) \
+        .otherwise(fallback["sched_arr_time"])
+    delay_v = F.when(v.isNotNull(), F.try_variant_get(v, "$.dep_delay", "variant")) \
+        .otherwise(fallback["dep_delay"])
     clock_type, delay_type = F.schema_of_variant(clock_v), F.schema_of_variant(delay_v)
     clock = F.try_variant_get(clock_v, "$", "bigint")
     delay = F.try_variant_get(delay_v, "$", "double")
@@ -56,9 +66,11 @@ def score_requests(requests: DataFrame, id_col: str = "request_id", body_col: st
     """One answer per request: request id, status, predicted clock and JSON response.
 
     Bodies are parsed where they are read, and repeated deliveries (same id,
-    same body, hence the same answer) are then answered once: the
-    de-duplication is a hash aggregate on the id, partially applied per task,
-    and its shuffle carries the short answers rather than the raw bodies.
+    same body, hence the same answer) are then answered once. In a batch the
+    answers are made distinct (a hash aggregate on the short answer rows,
+    partially applied per task, whose shuffle carries answers rather than raw
+    bodies); in a stream, duplicates are dropped by request id, which keeps
+    one state entry per id.
     """
     src = requests.select(id_col, body_col)
     if not src.isStreaming:
@@ -72,4 +84,6 @@ def score_requests(requests: DataFrame, id_col: str = "request_id", body_col: st
         pred.alias("pred_arr_time"),
     ).withColumn("response", F.when(F.col("pred_arr_time").isNotNull(),
                                     F.to_json(F.struct(F.col("pred_arr_time")))))
-    return answers.dropDuplicates([id_col]) if dedupe else answers
+    if not dedupe:
+        return answers
+    return answers.dropDuplicates([id_col]) if answers.isStreaming else answers.distinct()

@@ -59,10 +59,11 @@ DEDUPE_FLIGHTS_SQL = "SELECT DISTINCT * FROM flights"
 def dedupe_flights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One record per flight_id, written to ``target`` and read back.
 
-    Repeated deliveries are exact copies, so keeping any one is exact. The
-    de-duplication is a hash aggregate on flight_id; its per-task partial step
-    collapses a key's copies before the shuffle, however many there are.
+    Repeated deliveries are exact copies (equal in every column), so the
+    distinct rows are one per flight_id. ``distinct`` runs as a hash aggregate
+    keyed on the whole row, whose per-task partial step collapses a record's
+    copies before the shuffle, however many there are.
     """
     target = target or scratch_folder(spark, "flights_dedup")
-    flights(spark, data_dir).dropDuplicates(["flight_id"]).write.mode("errorifexists").parquet(target)
+    flights(spark, data_dir).distinct().write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
