@@ -143,3 +143,60 @@ def test_dedupe_matches_sql(spark, folder, scratch):
     data_dir = os.path.join(data_root(), folder)
     out = ingest.dedupe_flights(spark, data_dir, os.path.join(scratch, "d"))
     assert_matches_sql(out, data_dir, ingest.DEDUPE_FLIGHTS_SQL)
+
+
+def _python_infer(rows, null_token=None):
+    """A plain-Python reading of the inference rule over the staged lines."""
+    def unq(v):
+        return v[1:-1] if len(v) >= 2 and v[0] == v[-1] == '"' else v
+
+    rows = sorted(rows)
+    first_file = rows[0][0]
+    header = [unq(v) for v in re.sub("\r$", "", [r for r in rows if r[0] == first_file and r[1] == 1][0][2]).split(",")]
+    columns = [[] for _ in header]
+    for _, n, line in rows:
+        text = re.sub("\r$", "", line)
+        fields = [unq(v) for v in text.split(",")]
+        if n == 1 or text == "" or fields == header or len(fields) != len(header):
+            continue
+        for i, v in enumerate(fields):
+            if v != "" and v != null_token:
+                columns[i].append(v)
+
+    def parses(v, t):
+        if t in ("int", "bigint"):
+            if not re.fullmatch(r"\s*[+-]?[0-9]+\s*", v):
+                return False
+            return abs(int(v)) < (2 ** 31 if t == "int" else 2 ** 63) or int(v) == -(2 ** 31 if t == "int" else 2 ** 63)
+        if t == "double":
+            return re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", v) is not None
+        return re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", v) is not None
+
+    out = []
+    for name, values in zip(header, columns):
+        kind = "string"
+        if values:
+            for t in ("int", "bigint", "double", "timestamp"):
+                if all(parses(v, t) for v in values):
+                    kind = t
+                    break
+        out.append((name, kind))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("token", [None, "NA"])
+def test_infer_matches_plain_python(spark, folder, token):
+    data_dir = os.path.join(data_root(), folder)
+    rows = [tuple(r) for r in spark.read.parquet(f"{data_dir}/flights_csv.parquet").collect()]
+    got = [(r.column_name, r.data_type) for r in ingest.infer_csv_schema(spark, data_dir, token).collect()]
+    assert got == _python_infer(rows, token)
+
+
+def test_scan_with_inference_reads_every_row(spark, sf001, scratch):
+    out = ingest.csv_scan_infer(spark, sf001, os.path.join(scratch, "scan"))
+    original = spark.read.parquet(f"{sf001}/flights.parquet")
+    assert out.count() == original.count()
+    assert out.columns == original.columns
+    types = dict(out.dtypes)
+    assert types["flight_id"] == "bigint" and types["dep_delay"] == "int" and types["carrier"] == "string"

@@ -211,3 +211,21 @@ def test_integer_threshold_draw_equals_uniform_draw(spark, sf001):
     for p in (0.05, 0.3, 0.7, 0.9):
         diff = data.where(keyed_below("flight_id", 7, "split", p) != (keyed_uniform("flight_id", 7, "split") < p))
         assert diff.count() == 0
+
+
+def test_formula_training_matches_numpy_on_its_split(spark, sf001):
+    pdf = _pairs(spark, sf001)
+    tr, te = pdf[pdf.split == "train"], pdf[pdf.split == "test"]
+    x, y = tr.dep_delay.to_numpy(float), tr.arr_delay.to_numpy(float)
+    a, b = _ols(x, y)
+    n = len(x)
+    resid = y - (a + b * x)
+    s2 = float(np.sum(resid ** 2)) / (n - 2)
+    sxx = float(np.sum((x - x.mean()) ** 2))
+    row = models.delay_model_training_formula(spark, sf001).first()
+    assert (row.train_rows, row.test_rows) == (len(tr), len(te))
+    assert row.intercept == pytest.approx(a, rel=1e-9) and row.slope == pytest.approx(b, rel=1e-9)
+    assert row.slope_std_error == pytest.approx(math.sqrt(s2 / sxx), rel=1e-6)
+    assert row.intercept_std_error == pytest.approx(math.sqrt(s2 * (1 / n + x.mean() ** 2 / sxx)), rel=1e-6)
+    xt, yt = te.dep_delay.to_numpy(float), te.arr_delay.to_numpy(float)
+    assert row.r_squared == pytest.approx(float(np.corrcoef(yt, xt)[0, 1] ** 2), rel=1e-9)
