@@ -252,9 +252,6 @@ FLAGS_PER_PASS = 32
 # Up to this many flags, six conditional sums per flag stay under Spark's
 # limit of 100 fields for generated code, so one plain aggregate is used.
 DIRECT_FLAGS = 14
-# Beyond this many flags the per-row hashing outweighs a round-robin shuffle
-# of an input that has too few partitions (see ``layout.spread``).
-SPREAD_FLAGS = 4
 
 
 def _sum_fields(x: str, y: str, cond: str, prefix: str) -> list[str]:
@@ -293,10 +290,6 @@ def flag_sums(data: DataFrame, x: str, y: str, flags: Sequence[str]) -> DataFram
     The generated expressions are handed to Spark as SQL text, one call per
     block, which keeps plan building fast for large sweeps.
     """
-    from runway.operators.layout import spread
-
-    if len(flags) > SPREAD_FLAGS:
-        data = spread(data)
     if len(flags) <= DIRECT_FLAGS:
         fields = [f for i, cond in enumerate(flags) for f in _sum_fields(x, y, cond, f"f{i}_")]
         return _one_row_struct(data, fields)

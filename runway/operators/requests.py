@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runway.functions.clock import FIXED_INTERCEPT, FIXED_SLOPE, is_valid_clock, predicted_arrival_clock
-from runway.operators.layout import spread
 
 OK = "ok"
 INVALID_CLOCK = "invalid_clock"
@@ -73,8 +72,6 @@ def score_requests(requests: DataFrame, id_col: str = "request_id", body_col: st
     one state entry per id.
     """
     src = requests.select(id_col, body_col)
-    if not src.isStreaming:
-        src = spread(src)
     parsed = src.select(id_col, parse_request(F.col(body_col)).alias("_r"))
     ok = F.col("_r.status") == OK
     pred = F.when(ok, predicted_arrival_clock(F.col("_r.sched_arr_time"), F.col("_r.dep_delay"), slope, intercept))

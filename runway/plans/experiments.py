@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from runway.operators import experiments as ex
 from runway.operators import regression as reg
 from runway.operators.sampling import check_fraction
-from runway.plans.models import DEFAULT_SEED, KEY, TRAIN_FRACTION, X, Y, candidates
+from runway.plans.models import DEFAULT_SEED, KEY, TRAIN_FRACTION, X, Y, candidates, spread_candidates
 from runway.session import scratch_folder
 from runway.sources.tables import flights, read_table
 
@@ -90,7 +90,7 @@ def r2_repeat_splits(spark: SparkSession, data_dir: str, seeds: Sequence[int] =
     """How much held-out R-squared moves with the split alone: ten seeds, with and without intercept."""
     check_fraction(train_fraction, "train fraction")
     runs = [reg.SplitRun(f"{s}:{fit}", s, train_fraction, fit) for s in seeds for fit in (True, False)]
-    out = reg.evaluate_splits(candidates(spark, data_dir), X, Y, KEY, runs)
+    out = reg.evaluate_splits(spread_candidates(spark, data_dir), X, Y, KEY, runs)
     value = F.when(F.col("fit_intercept"), F.col(reg.CENTERED)).otherwise(F.col(reg.THROUGH_ORIGIN))
     return ex.summarize_repeats(out.withColumn("_r2", value), "_r2")
 
@@ -118,7 +118,7 @@ def experiment_runs_from_args(spark: SparkSession, data_dir: str, metrics_table:
          bool(r.fit_intercept) if r.experiment == ex.INTERCEPT else True)
         for r in plan
     ]
-    results = ex.run_experiments(candidates(spark, data_dir), X, Y, KEY, runs, fail_on_empty=False) \
+    results = ex.run_experiments(spread_candidates(spark, data_dir), X, Y, KEY, runs, fail_on_empty=False) \
         .select(F.col("run").cast("bigint").alias("run_id"), "test_rows", "r_squared", "definition") \
         .checkpoint(eager=True)
     table = metrics_table or scratch_folder(spark, "experiment_metrics")

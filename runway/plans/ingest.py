@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runway.operators.layout import spread
 from runway.session import scratch_folder
 from runway.sources import staged_csv as csv
 from runway.sources.tables import CSV_FLIGHT_FIELDS, FLIGHTS_SCHEMA, flights, read_table
@@ -17,7 +18,7 @@ def stage_flights_csv(spark: SparkSession, data_dir: str, target: str | None = N
     checkpoint root.
     """
     target = target or scratch_folder(spark, "flights_csv")
-    csv.stage_csv(flights(spark, data_dir), target)
+    csv.stage_csv(spread(flights(spark, data_dir)), target)
     return csv.read_staged_csv(spark, target, FLIGHTS_SCHEMA)
 
 
@@ -36,7 +37,7 @@ def csv_scan_infer(spark: SparkSession, data_dir: str, folder: str | None = None
 
 def infer_csv_schema(spark: SparkSession, data_dir: str, null_token: str | None = None) -> DataFrame:
     """Column types of the staged CSV lines, inferred from their values (missing: empty or ``null_token``)."""
-    return csv.infer_field_types(read_table(spark, data_dir, "flights_csv"), null_token)
+    return csv.infer_field_types(read_table(spark, data_dir, "flights_csv"), null_token, spread_rows=True)
 
 
 def load_flights_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def load_flights_csv(spark: SparkSession, data_dir: str, target: str | None = No
     good rows read back from it.
     """
     target = target or scratch_folder(spark, "flights_csv_loaded")
-    parsed = csv.parse_lines(read_table(spark, data_dir, "flights_csv"), CSV_FLIGHT_FIELDS)
+    parsed = csv.parse_lines(read_table(spark, data_dir, "flights_csv"), CSV_FLIGHT_FIELDS, spread_rows=True)
     csv.write_loaded(parsed, target)
     good, _ = csv.read_loaded(spark, target, CSV_FLIGHT_FIELDS)
     return good

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.operators import regression as reg
-from runway.operators.layout import literal_table
+from runway.operators.layout import literal_table, spread
 from runway.operators.quantiles import exact_quantiles
 from runway.operators.sampling import check_fraction, is_train, label_split, sample_rows
 from runway.sources.tables import flights
@@ -22,9 +22,15 @@ TRAIN_FRACTION = 0.7
 
 
 def candidates(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rows with both delays (and ``extra`` columns) present."""
     return reg.complete_pairs(flights(spark, data_dir), X, Y, extra)
 
 
+def spread_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates spread over the cores first, for sweeps that hash every row for many splits."""
+    return reg.complete_pairs(spread(flights(spark, data_dir)), X, Y)
+
+
 # ---------------------------------------------------------------- features and fits
 
 ASSEMBLE_FEATURES_SQL = """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runway.functions import clock
 from runway.operators import regression
+from runway.operators.layout import spread
 from runway.operators.requests import score_requests
 from runway.sources.tables import flights, read_table
 
@@ -160,4 +161,4 @@ def scoring_with_fitted_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_json_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every distinct JSON scoring request; malformed and invalid-clock requests are kept and flagged."""
-    return score_requests(read_table(spark, data_dir, "arrival_requests"))
+    return score_requests(spread(read_table(spark, data_dir, "arrival_requests")))

@@ -40,11 +40,9 @@ def stage_csv(df: DataFrame, target: str, num_files: int | None = None) -> None:
 
     NULL is an empty field, an empty string is written as ``""`` and stays
     distinguishable, blanks inside text are kept, timestamps keep microseconds.
-    ``num_files`` optionally coalesces the output (no shuffle); otherwise an
-    input with fewer partitions than the cluster has cores is spread first so
-    that the files are written in parallel.
+    ``num_files`` optionally coalesces the output (no shuffle).
     """
-    out = df.coalesce(num_files) if num_files else spread(df)
+    out = df.coalesce(num_files) if num_files else df
     (out.write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "")
@@ -144,7 +142,7 @@ def first_header(lines: DataFrame) -> list[str]:
     return list(row[0])
 
 
-def infer_field_types(lines: DataFrame, null_token: str | None = None) -> DataFrame:
+def infer_field_types(lines: DataFrame, null_token: str | None = None, spread_rows: bool = False) -> DataFrame:
     """Per header field: the first of int, bigint, double, timestamp, string that every
     non-missing value of that column parses as (string when the column has no value).
 
@@ -154,10 +152,13 @@ def infer_field_types(lines: DataFrame, null_token: str | None = None) -> DataFr
     3, string 4); as int < bigint < double nest and timestamps parse as no
     number, a column's type is its highest rank, unless timestamps and numbers
     mix (then string). The grouped result has one row per position.
+    ``spread_rows`` spreads the lines over the cores first (for a table read
+    straight from too few files; see ``layout.spread``).
     """
     names = first_header(lines)
     tokens = [""] + ([null_token] if null_token is not None else [])
-    data = data_lines(spread(lines), F.array(*[F.lit(n) for n in names])).where(F.size("_fields") == len(names))
+    source = spread(lines) if spread_rows else lines
+    data = data_lines(source, F.array(*[F.lit(n) for n in names])).where(F.size("_fields") == len(names))
     cells = data.select(F.posexplode("_fields").alias("_pos", "_v"))
     v = F.col("_v")
     rank = F.when(is_missing(v, tokens), F.lit(None))
@@ -179,20 +180,23 @@ def infer_field_types(lines: DataFrame, null_token: str | None = None) -> DataFr
             .orderBy("position"))
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[T.StructField], null_tokens: Sequence[str] = ("", "NA")) -> DataFrame:
+def parse_lines(lines: DataFrame, fields: Sequence[T.StructField], null_tokens: Sequence[str] = ("", "NA"),
+                spread_rows: bool = False) -> DataFrame:
     """Type every data line against ``fields``; each line is marked good or quarantined.
 
     Returns file_name, line_no, quality, line (kept for quarantined lines only)
     and the typed fields (NULL on quarantined lines). Every file's header must
     name ``fields``; files whose header lists them in another order are mapped
     by name through a join with the per-file headers, the rest positionally.
+    ``spread_rows`` spreads the lines over the cores before parsing (for a
+    table read straight from too few files; see ``layout.spread``).
     """
     names = [f.name for f in fields]
     canonical = F.array(*[F.lit(n) for n in names])
     headers = lines.where(F.col("line_no") == 1).select("file_name", split_fields(F.col("line")).alias("_header"))
     reordered = headers.where(F.col("_header") != canonical)
     if reordered.isEmpty():
-        body = data_lines(spread(lines), canonical).withColumn("_header", canonical)
+        body = data_lines(spread(lines) if spread_rows else lines, canonical).withColumn("_header", canonical)
     else:
         joined = lines.join(headers, "file_name")
         body = data_lines(joined, F.col("_header"))
