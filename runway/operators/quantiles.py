@@ -17,12 +17,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runway.session import ensure_checkpoint_dir
+
 
 def ranked_values(df: DataFrame, value: str) -> DataFrame:
     """Distinct non-NULL values with [start, end) positions in the sorted multiset, plus n."""
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_w"))
     ordered = counts.orderBy(value).withColumn("_part", F.spark_partition_id())
     within = Window.partitionBy("_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ensure_checkpoint_dir(df.sparkSession)
     ranked = ordered.withColumn("_run", F.sum("_w").over(within)).checkpoint(eager=True)
     totals = ranked.groupBy("_part").agg(F.sum("_w").alias("_pw"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

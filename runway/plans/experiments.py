@@ -15,7 +15,7 @@ from runway.operators import experiments as ex
 from runway.operators import regression as reg
 from runway.operators.sampling import check_fraction
 from runway.plans.models import DEFAULT_SEED, KEY, TRAIN_FRACTION, X, Y, candidates, spread_candidates
-from runway.session import scratch_folder
+from runway.session import ensure_checkpoint_dir, scratch_folder
 from runway.sources.tables import flights, read_table
 
 
@@ -104,6 +104,7 @@ def experiment_runs_from_args(spark: SparkSession, data_dir: str, metrics_table:
     default). The run table is a small submission list, so its parsed rows are
     brought to the driver to build the sweep.
     """
+    ensure_checkpoint_dir(spark)
     parsed = ex.parse_run_args(read_table(spark, data_dir, "run_args"))
     plan = parsed.where("valid").select("run_id", "experiment", "fit_intercept", "train_fraction").collect()
     result_cols = ["run_id", "experiment", "fit_intercept", "train_fraction", "valid", "test_rows", "r_squared",
@@ -144,6 +145,7 @@ def record_experiment_metrics(spark: SparkSession, data_dir: str, metrics_table:
     """
     specs = [(ex.INTERCEPT, True, 0.7), (ex.INTERCEPT, False, 0.7),
              (ex.TRAIN_FRACTION, True, 0.5), (ex.TRAIN_FRACTION, True, 0.7), (ex.TRAIN_FRACTION, True, 0.9)]
+    ensure_checkpoint_dir(spark)
     runs = [(_run_id(e, f, p, seed), e, seed, p, f) for e, f, p in specs]
     out = ex.run_experiments(candidates(spark, data_dir), X, Y, KEY, runs, fail_on_empty=True)
     rows = out.select(

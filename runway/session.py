@@ -7,6 +7,7 @@ shared storage (HDFS, S3, ...), so executors and a restarted driver see it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,13 +31,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Reads ``spark.checkpoint.dir`` (or the directory set through
-    ``SparkContext.setCheckpointDir``). Raises when neither is set: a job must
-    not fall back to a machine-local folder that other executors cannot see.
+    ``SparkContext.setCheckpointDir``). When neither is set, a local-mode
+    session (one machine, so a local folder is shared by every task) gets a
+    new temporary folder; on a cluster the job fails instead, because a
+    machine-local folder would not be seen by other executors.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="runway-checkpoints-")
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
@@ -48,6 +53,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a folder to write to; returns it."""
+    return checkpoint_root(spark)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"

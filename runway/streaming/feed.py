@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.operators.layout import literal_table
-from runway.streaming.sources import latest_epoch_folder, run_until_caught_up
+from runway.streaming.sources import latest_epoch_folder, run_until_caught_up, state_partitions
 
 
 def running_delay_by_origin(feed: DataFrame, dest: str) -> DataFrame:
@@ -26,22 +26,24 @@ def running_delay_by_origin(feed: DataFrame, dest: str) -> DataFrame:
     )
 
 
-def write_epochs(aggregate: DataFrame, sink: str, checkpoint: str):
+def write_epochs(aggregate: DataFrame, sink: str, checkpoint: str, partitions: int | None = None):
     """Start writing the complete aggregate after every micro-batch to ``sink/epoch=<batch id>``.
 
     Each attempt at a batch writes its own subfolder, so a batch replayed
     after a failure adds an identical copy beside the first instead of
     touching it; readers take one complete attempt of the newest epoch.
+    ``partitions`` sets the number of state partitions on the first start.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         batch.write.mode("errorifexists").parquet(f"{sink.rstrip('/')}/epoch={batch_id:012d}/attempt={attempt}")
 
-    return (aggregate.writeStream.outputMode("complete")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(write)
-            .trigger(availableNow=True)
-            .start())
+    with state_partitions(aggregate.sparkSession, partitions):
+        return (aggregate.writeStream.outputMode("complete")
+                .option("checkpointLocation", checkpoint)
+                .foreachBatch(write)
+                .trigger(availableNow=True)
+                .start())
 
 
 def read_delay_report(spark: SparkSession, sink: str) -> DataFrame:
@@ -58,9 +60,14 @@ def read_delay_report(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
-def stream_delay_report(feed: DataFrame, dest: str, sink: str, checkpoint: str) -> None:
+# The report's state holds one entry per origin airport.
+REPORT_STATE_PARTITIONS = 4
+
+
+def stream_delay_report(feed: DataFrame, dest: str, sink: str, checkpoint: str,
+                        partitions: int = REPORT_STATE_PARTITIONS) -> None:
     """Bring the report at ``sink`` up to date with everything that has arrived."""
-    run_until_caught_up(write_epochs(running_delay_by_origin(feed, dest), sink, checkpoint))
+    run_until_caught_up(write_epochs(running_delay_by_origin(feed, dest), sink, checkpoint, partitions))
 
 
 def deduplicated_feed(feed: DataFrame, key: str = "flight_id", horizon: str | None = None,

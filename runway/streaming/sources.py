@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,29 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a streaming query with ``partitions`` state partitions.
+
+    A stateful query fixes its number of state partitions (from
+    ``spark.sql.shuffle.partitions``) when it first starts and keeps it in its
+    checkpoint. A query whose state has one entry per origin airport needs a
+    handful, not the hundreds a batch shuffle of the whole feed wants; the
+    setting is changed only while the query starts (it runs on its own copy
+    of the session settings) and restored afterwards.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to process everything present, re-raising its failure."""
     query.awaitTermination()
