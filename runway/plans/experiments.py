@@ -16,7 +16,7 @@ from runway.operators import regression as reg
 from runway.operators.sampling import check_fraction
 from runway.plans.models import DEFAULT_SEED, KEY, TRAIN_FRACTION, X, Y, candidates, spread_candidates
 from runway.session import ensure_checkpoint_dir, scratch_folder
-from runway.sources.tables import flights, read_table
+from runway.sources.tables import read_table
 
 
 PARSE_RUN_ARGS_SQL = r"""
