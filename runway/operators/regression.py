@@ -390,6 +390,25 @@ def evaluate_splits(df: DataFrame, x: str, y: str, key: str | Sequence[str], run
     )
 
 
+def evaluate_holdout(df: DataFrame, x: str, y: str, train_sql: str, test_sql: str,
+                     fit_intercept: bool = True) -> DataFrame:
+    """Fit on the rows meeting ``train_sql`` and score on those meeting ``test_sql`` (one scan).
+
+    For holdouts that are not random, such as earlier months against later
+    ones. Returns one row: train_rows, test_rows, intercept, slope and the
+    three R-squared definitions on the test rows.
+    """
+    sums = flag_sums(df, x, y, [train_sql, test_sql])
+    tr, te = moments("f0_"), moments("f1_")
+    a, b = line_from_moments(tr, fit_intercept)
+    fitted = sums.select("*", a.alias("intercept"), b.alias("slope"))
+    scores = r2_from_moments(te, F.col("intercept"), F.col("slope"))
+    return fitted.select(
+        F.col("f0_n").alias("train_rows"), F.col("f1_n").alias("test_rows"), "intercept", "slope",
+        scores[CENTERED].alias(CENTERED), scores[THROUGH_ORIGIN].alias(THROUGH_ORIGIN),
+        scores[SQUARED_CORR].alias(SQUARED_CORR))
+
+
 # --------------------------------------------------------------------------- MLlib: formulas and several predictors
 
 def parse_formula_columns(formula: str) -> tuple[str, list[str]]:

@@ -200,6 +200,31 @@ def linreg_r2_corr(spark: SparkSession, data_dir: str, train_fraction: float = T
         "test_rows", F.col(reg.SQUARED_CORR).alias("r_squared"), F.lit(reg.SQUARED_CORR).alias("definition"))
 
 
+DELAY_MODEL_BY_MONTH_SQL = """
+WITH c AS (SELECT CAST(dep_delay AS DOUBLE) AS x, CAST(arr_delay AS DOUBLE) AS y, month
+           FROM flights WHERE dep_delay IS NOT NULL AND arr_delay IS NOT NULL),
+tr AS (SELECT count(*) AS n, avg(x) AS mx, avg(y) AS my, regr_sxx(y, x) AS sxx, regr_sxy(y, x) AS sxy
+       FROM c WHERE month <= 9),
+line AS (SELECT n, CASE WHEN sxx = 0 THEN 0 ELSE sxy / sxx END AS b, my, mx FROM tr),
+coef AS (SELECT n, my - b * mx AS a, b FROM line),
+te AS (SELECT count(*) AS n, sum((y - a - b * x) * (y - a - b * x)) AS sse,
+              sum(y * y) - sum(y) * sum(y) / count(*) AS syy, sum(y * y) AS yy,
+              regr_sxy(y, x) AS sxy, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy2
+       FROM c, coef WHERE month > 9)
+SELECT coef.n AS train_rows, te.n AS test_rows, coef.a AS intercept, coef.b AS slope,
+       1 - te.sse / te.syy AS centered, 1 - te.sse / te.yy AS through_origin,
+       CASE WHEN coef.b <> 0 AND te.n >= 2 THEN te.sxy * te.sxy / (te.sxx * te.syy2) END AS squared_corr
+FROM coef, te
+"""
+
+
+def delay_model_by_month(spark: SparkSession, data_dir: str, last_train_month: int = 9) -> DataFrame:
+    """The delay line trained on months up to ``last_train_month`` and scored on the later months:
+    a time-ordered holdout beside the random split, under the three R-squared definitions."""
+    month = int(last_train_month)
+    return reg.evaluate_holdout(flights(spark, data_dir), X, Y, f"(month <= {month})", f"(month > {month})")
+
+
 def linreg_predict(spark: SparkSession, data_dir: str, train_fraction: float = TRAIN_FRACTION,
                    seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit on the training split and add the model's prediction to every held-out test row."""

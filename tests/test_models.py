@@ -95,6 +95,7 @@ def models_grid(spark, data_dir):
                                       ("linreg_fit_no_intercept", models.LINREG_FIT_NO_INTERCEPT_SQL),
                                       ("linreg_by_origin", models.LINREG_BY_ORIGIN_SQL),
                                       ("route_delay_lines", models.ROUTE_DELAY_LINES_SQL),
+                                      ("delay_model_by_month", models.DELAY_MODEL_BY_MONTH_SQL),
                                       ("assemble_features", models.ASSEMBLE_FEATURES_SQL)])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_fits_match_sql(spark, name, sql, folder):

@@ -74,3 +74,12 @@ def test_many_run_sweep_reads_the_feed_once(spark, sf001):
     text = _formatted(experiments.r2_repeat_splits(spark, sf001))
     assert _nodes(text, "Scan parquet") == 1
     assert "Python" not in text
+
+
+@pytest.mark.parametrize("name", FEED_JOBS)
+def test_grouped_feed_jobs_aggregate_before_shuffling(spark, sf0001, name):
+    # A key holding a third of the rows must be merged per task before any hash exchange.
+    plan = _plan(getattr(feed, name)(spark, sf0001))
+    if "Exchange hashpartitioning" in plan and "HashAggregate" in plan:
+        assert "partial_" in plan or "functions=[]" in plan
+    assert "Window" not in plan or name == "carrier_code_variants" or name == "worst_carriers_top_k"
