@@ -95,18 +95,27 @@ def r2_repeat_splits(spark: SparkSession, data_dir: str, seeds: Sequence[int] =
     return ex.summarize_repeats(out.withColumn("_r2", value), "_r2")
 
 
+# Each run adds one flag to the sweep's scans (32 flags per scan); the list of
+# runs reaches the Spark driver to build the sweep, so it is bounded.
+MAX_RUNS_PER_SWEEP = 1000
+
+
 def experiment_runs_from_args(spark: SparkSession, data_dir: str, metrics_table: str | None = None) -> DataFrame:
     """Run every submitted experiment run from its raw argument, each on its own split (seeded by its id).
 
     Invalid runs are reported, not executed; one run failing (no training
     rows) gives NULL for that run only. The R-squared of every executed run is
     appended to ``metrics_table`` (a new folder below the checkpoint root by
-    default). The run table is a small submission list, so its parsed rows are
+    default). The run table is a submission list; its valid runs (at most
+    ``MAX_RUNS_PER_SWEEP``, else the job fails before running anything) are
     brought to the driver to build the sweep.
     """
     ensure_checkpoint_dir(spark)
     parsed = ex.parse_run_args(read_table(spark, data_dir, "run_args"))
-    plan = parsed.where("valid").select("run_id", "experiment", "fit_intercept", "train_fraction").collect()
+    valid = parsed.where("valid").select("run_id", "experiment", "fit_intercept", "train_fraction")
+    plan = valid.limit(MAX_RUNS_PER_SWEEP + 1).collect()
+    if len(plan) > MAX_RUNS_PER_SWEEP:
+        raise ValueError(f"more than {MAX_RUNS_PER_SWEEP} valid runs submitted; run them in several sweeps")
     result_cols = ["run_id", "experiment", "fit_intercept", "train_fraction", "valid", "test_rows", "r_squared",
                    "definition"]
     if not plan:
