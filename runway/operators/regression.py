@@ -4,10 +4,11 @@ One predictor
     A straight line is fitted and scored from six power sums of the (x, y)
     pairs: n and the sums of x, y, x^2, xy and y^2. They are plain SUM
     aggregates, computed as a partial aggregate per task and a tiny final
-    merge, so a fit is one scan with no shuffle of rows. Held-out scores need only the moments of the test rows,
-    so fitting on the training rows and scoring on the test rows is still one
-    scan, and so is a whole grid of splits: each split contributes its own
-    conditional aggregates to the same pass (no cross join, no row explosion).
+    merge, so a fit is one scan with no shuffle of rows. Held-out scores need
+    only the sums of the test rows (the candidates' sums minus the training
+    sums), so fitting and scoring is still one scan, and so is a whole sweep
+    of splits: each split is a flag whose sums come from the same pass (see
+    ``flag_sums``), with no join against the list of runs.
 
 Several predictors or a formula
     MLlib's ``RFormula`` and ``LinearRegression`` (normal-equation solver, no
@@ -115,7 +116,9 @@ def line_from_moments(m: Moments, fit_intercept: bool | Column = True,
     through the origin, an all-zero predictor gives slope 0.
     """
     sxx, sxx0 = m.sxx, m.sum_xx()
-    slope_c = F.when(sxx == 0, F.lit(0.0)).otherwise(m.sxy / sxx)
+    # A constant predictor leaves only rounding in the centred sum of squares.
+    constant = sxx <= F.lit(1e-12) * F.abs(m.sxx_raw)
+    slope_c = F.when(constant, F.lit(0.0)).otherwise(m.sxy / sxx)
     slope_0 = F.when(sxx0 == 0, F.lit(0.0)).otherwise(m.sum_xy() / sxx0)
     if isinstance(fit_intercept, Column):
         slope = F.when(fit_intercept, slope_c).otherwise(slope_0)

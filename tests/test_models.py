@@ -230,3 +230,10 @@ def test_formula_training_matches_numpy_on_its_split(spark, sf001):
     assert row.intercept_std_error == pytest.approx(math.sqrt(s2 * (1 / n + x.mean() ** 2 / sxx)), rel=1e-6)
     xt, yt = te.dep_delay.to_numpy(float), te.arr_delay.to_numpy(float)
     assert row.r_squared == pytest.approx(float(np.corrcoef(yt, xt)[0, 1] ** 2), rel=1e-9)
+
+
+def test_constant_fractional_predictor_gives_slope_zero(spark):
+    # Invented pairs with one fractional x value repeated: the slope must be exactly 0.
+    df = spark.createDataFrame([(0.1, 1.0), (0.1, 2.0), (0.1, 4.0)] * 7, "x double, y double")
+    fit = reg.fit_line(df, "x", "y").first()
+    assert fit.slope == 0.0 and fit.intercept == pytest.approx(7 / 3)
