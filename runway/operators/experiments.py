@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.operators import regression as reg
+from runway.operators.layout import sql_literal
 
 INTERCEPT = "intercept"
 TRAIN_FRACTION = "train_fraction"
@@ -81,9 +82,11 @@ def run_experiments(data: DataFrame, x: str, y: str, key: str, runs: Sequence[tu
         for run, exp, seed, p, fit in runs
     ]
     out = reg.evaluate_splits(data, x, y, key, split_runs, fail_on_empty=fail_on_empty)
-    meta = F.create_map(*[v for run, exp, _, _, fit in runs for v in (
-        F.lit(run), F.struct(F.lit(exp).alias("experiment"), F.lit(definition_for(exp, fit)).alias("definition")))])
-    with_meta = out.withColumn("_meta", meta[F.col("run")])
+    entries = ", ".join(
+        f"{sql_literal(run)}, named_struct('experiment', {sql_literal(exp)}, "
+        f"'definition', {sql_literal(definition_for(exp, fit))})"
+        for run, exp, _, _, fit in runs)
+    with_meta = out.withColumn("_meta", F.expr(f"map({entries})")[F.col("run")])
     pick = F.when(F.col("_meta.definition") == reg.CENTERED, F.col(reg.CENTERED)) \
         .when(F.col("_meta.definition") == reg.THROUGH_ORIGIN, F.col(reg.THROUGH_ORIGIN)) \
         .otherwise(F.col(reg.SQUARED_CORR))

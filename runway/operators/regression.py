@@ -332,16 +332,6 @@ def _flag_pass(data: DataFrame, x: str, y: str, flags: Sequence[str], offset: in
     )
 
 
-def _sql_text(value) -> str:
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(value, float):
-        return f"{value!r}D"
-    if isinstance(value, int):
-        return f"CAST({value} AS BIGINT)"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def evaluate_splits(df: DataFrame, x: str, y: str, key: str | Sequence[str], runs: Sequence[SplitRun],
                     fail_on_empty: bool = True) -> DataFrame:
     """Fit on each run's training rows and score on its test rows, all in one scan.
@@ -354,6 +344,7 @@ def evaluate_splits(df: DataFrame, x: str, y: str, key: str | Sequence[str], run
     unrounded. Without ``fail_on_empty`` a run with no training rows gives
     NULL coefficients and scores instead of failing the others.
     """
+    from runway.operators.layout import sql_literal
     from runway.operators.sampling import is_train_sql
 
     if not runs:
@@ -375,9 +366,9 @@ def evaluate_splits(df: DataFrame, x: str, y: str, key: str | Sequence[str], run
     for r in runs:
         t = splits[(int(r.seed), float(r.train_fraction), tuple(r.require))]
         k = keep_sets[tuple(r.require)]
-        fields = [f"'run', {_sql_text(r.run)}", f"'seed', CAST({int(r.seed)} AS INT)",
-                  f"'train_fraction', {_sql_text(float(r.train_fraction))}",
-                  f"'fit_intercept', {_sql_text(bool(r.fit_intercept))}"]
+        fields = [f"'run', {sql_literal(r.run)}", f"'seed', CAST({int(r.seed)} AS INT)",
+                  f"'train_fraction', {sql_literal(float(r.train_fraction))}",
+                  f"'fit_intercept', {sql_literal(bool(r.fit_intercept))}"]
         fields += [f"'tr_{m}', f{t}_{m}" for m in _SUMS]
         fields += [f"'te_{m}', f{k}_{m} - f{t}_{m}" for m in _SUMS]
         structs.append(f"named_struct({', '.join(fields)})")

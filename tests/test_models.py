@@ -237,3 +237,11 @@ def test_constant_fractional_predictor_gives_slope_zero(spark):
     df = spark.createDataFrame([(0.1, 1.0), (0.1, 2.0), (0.1, 4.0)] * 7, "x double, y double")
     fit = reg.fit_line(df, "x", "y").first()
     assert fit.slope == 0.0 and fit.intercept == pytest.approx(7 / 3)
+
+
+def test_run_names_with_quotes_survive(spark, sf0001):
+    data = spark.read.parquet(f"{sf0001}/flights.parquet")
+    runs = [reg.SplitRun("it's a \\ run", 5, 0.6, True), reg.SplitRun('"x"', 6, 0.6, False)]
+    out = reg.evaluate_splits(data, "dep_delay", "arr_delay", "flight_id", runs).collect()
+    assert [r.run for r in out] == ["it's a \\ run", '"x"']
+    assert out[1].intercept == 0.0
