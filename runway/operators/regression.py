@@ -405,13 +405,9 @@ def evaluate_holdout(df: DataFrame, x: str, y: str, train_sql: str, test_sql: st
 
 # --------------------------------------------------------------------------- MLlib: formulas and several predictors
 
-def parse_formula_columns(formula: str) -> tuple[str, list[str]]:
-    """Label and predictor names of a simple 'label ~ a + b' formula (used to drop incomplete rows)."""
-    if "~" not in formula:
-        raise ValueError(f"formula needs a '~': {formula!r}")
-    label, rhs = formula.split("~", 1)
-    preds = [t.strip() for t in rhs.split("+") if t.strip() and t.strip() not in ("1", "0", "-1")]
-    return label.strip(), preds
+def complete_labels(prepared: DataFrame) -> DataFrame:
+    """Rows of an RFormula output whose label is present."""
+    return prepared.where(F.col("label").isNotNull())
 
 
 def fit_formula(df: DataFrame, formula: str, fit_intercept: bool = True):
@@ -420,18 +416,17 @@ def fit_formula(df: DataFrame, formula: str, fit_intercept: bool = True):
     Returns (model, feature names, training rows, fitted RFormula) - the last
     prepares other rows (test data) with the same feature layout.
 
-    Rows with a NULL in any formula column are dropped first (RFormula would
-    otherwise reject them). The normal-equation solver builds X'X in a single
-    distributed aggregate, so the training rows are not cached: one more scan
-    for the summary is cheaper than holding a table of that size.
+    Rows with a NULL in any formula column are left out: RFormula skips rows
+    with a missing predictor, and rows with a missing label are filtered. The
+    normal-equation solver builds X'X in a single distributed aggregate, so
+    the training rows are not cached: one more scan for the summary is cheaper
+    than holding a table of that size.
     """
     from pyspark.ml.feature import RFormula
     from pyspark.ml.regression import LinearRegression
 
-    label, preds = parse_formula_columns(formula)
-    data = df.dropna(how="any", subset=[label, *preds])
-    rformula = RFormula(formula=formula, featuresCol="features", labelCol="label").fit(data)
-    prepared = rformula.transform(data)
+    rformula = RFormula(formula=formula, featuresCol="features", labelCol="label", handleInvalid="skip").fit(df)
+    prepared = complete_labels(rformula.transform(df))
     attrs = prepared.schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
     names = [a["name"] for a in sorted((a for group in attrs.values() for a in group), key=lambda a: a["idx"])]
     train = prepared.select("features", "label")

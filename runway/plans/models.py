@@ -241,14 +241,13 @@ def delay_model_training_formula(spark: SparkSession, data_dir: str, formula: st
     """The formula-driven model: RFormula + MLlib fit on the training split, its summary's
     standard errors, predictions for the test rows and their squared correlation with the label."""
     check_fraction(train_fraction, "train fraction")
-    label, preds = reg.parse_formula_columns(formula)
-    data = flights(spark, data_dir).dropna(how="any", subset=[label, *preds])
+    data = flights(spark, data_dir)
     flag = is_train(KEY, seed, train_fraction)
     train, test = data.where(flag), data.where(~flag)
     model, names, _, rformula = reg.fit_formula(train, formula, True)
     se = list(model.summary.coefficientStandardErrors)
     n_train = model.summary.numInstances
-    scored = model.transform(rformula.transform(test))
+    scored = model.transform(reg.complete_labels(rformula.transform(test)))
     r = scored.agg(F.count(F.lit(1)).alias("n"),
                    F.try_divide(F.covar_pop("label", "prediction"),
                                 F.stddev_pop("label") * F.stddev_pop("prediction")).alias("r")).first()
