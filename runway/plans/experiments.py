@@ -132,12 +132,13 @@ def experiment_runs_from_args(spark: SparkSession, data_dir: str, metrics_table:
         .select(F.col("run").cast("bigint").alias("run_id"), "test_rows", "r_squared", "definition") \
         .checkpoint(eager=True)
     table = metrics_table or scratch_folder(spark, "experiment_metrics")
-    args = read_table(spark, data_dir, "run_args").select("run_id", "argument")
-    tracked = results.join(F.broadcast(parsed.select("run_id", "experiment")), "run_id").join(args, "run_id") \
-        .select("run_id", "experiment", "argument", F.lit(ex.R_SQUARED).alias("metric"),
-                F.col("r_squared").alias("value"), F.current_timestamp().alias("tracked_at"))
+    # ``results`` holds one row per executed run (at most MAX_RUNS_PER_SWEEP):
+    # the side that is broadcast in both joins.
+    submitted = read_table(spark, data_dir, "run_args").select("run_id", "experiment", "argument")
+    tracked = submitted.join(F.broadcast(results), "run_id").select(
+        "run_id", "experiment", "argument", F.lit(ex.R_SQUARED).alias("metric"),
+        F.col("r_squared").alias("value"), F.current_timestamp().alias("tracked_at"))
     ex.append_rows(tracked, table)
-    # Both sides hold one row per submitted run.
     return parsed.join(F.broadcast(results), "run_id", "left").select(result_cols)
 
 
