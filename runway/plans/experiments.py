@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from runway.operators import experiments as ex
 from runway.operators import regression as reg
 from runway.operators.sampling import check_fraction
-from runway.plans.models import DEFAULT_SEED, KEY, TRAIN_FRACTION, X, Y, candidates, spread_candidates
+from runway.plans.inputs import KEY, X, Y, delay_pairs, spread_delay_pairs
+from runway.plans.models import DEFAULT_SEED, TRAIN_FRACTION
 from runway.session import ensure_checkpoint_dir, scratch_folder
 from runway.sources.tables import read_table
 
@@ -58,7 +59,7 @@ def intercept_experiment(spark: SparkSession, data_dir: str, arguments: Sequence
     """
     check_fraction(train_fraction, "train fraction")
     runs = [(str(f), ex.INTERCEPT, seed, train_fraction, f) for f in _intercept_values(arguments)]
-    out = ex.run_experiments(candidates(spark, data_dir), X, Y, KEY, runs, fail_on_empty=True)
+    out = ex.run_experiments(delay_pairs(spark, data_dir), X, Y, KEY, runs, fail_on_empty=True)
     return out.select("fit_intercept", "train_rows", "test_rows", "intercept", "slope", "r_squared", "definition")
 
 
@@ -70,7 +71,7 @@ def train_fraction_experiment(spark: SparkSession, data_dir: str, fractions: Seq
     """
     fractions = [check_fraction(p, "train fraction") for p in dict.fromkeys(float(p) for p in fractions)]
     runs = [(str(p), ex.TRAIN_FRACTION, seed, p, True) for p in fractions]
-    out = ex.run_experiments(candidates(spark, data_dir), X, Y, KEY, runs, fail_on_empty=True)
+    out = ex.run_experiments(delay_pairs(spark, data_dir), X, Y, KEY, runs, fail_on_empty=True)
     return out.select("train_fraction", "train_rows", "test_rows", "r_squared",
                       ex.round4(F.col(reg.CENTERED)).alias("centered_r2"), "definition")
 
@@ -80,7 +81,7 @@ def r2_definitions_grid(spark: SparkSession, data_dir: str, fractions: Sequence[
     """Held-out R-squared under all three definitions for each (training share, intercept) pair."""
     runs = [reg.SplitRun(f"{p}:{fit}", seed, check_fraction(p, "train fraction"), fit)
             for p in fractions for fit in (True, False)]
-    out = reg.evaluate_splits(candidates(spark, data_dir), X, Y, KEY, runs)
+    out = reg.evaluate_splits(delay_pairs(spark, data_dir), X, Y, KEY, runs)
     return out.select("train_fraction", "fit_intercept", "test_rows", reg.CENTERED, reg.THROUGH_ORIGIN,
                       reg.SQUARED_CORR)
 
@@ -90,7 +91,7 @@ def r2_repeat_splits(spark: SparkSession, data_dir: str, seeds: Sequence[int] =
     """How much held-out R-squared moves with the split alone: ten seeds, with and without intercept."""
     check_fraction(train_fraction, "train fraction")
     runs = [reg.SplitRun(f"{s}:{fit}", s, train_fraction, fit) for s in seeds for fit in (True, False)]
-    out = reg.evaluate_splits(spread_candidates(spark, data_dir), X, Y, KEY, runs)
+    out = reg.evaluate_splits(spread_delay_pairs(spark, data_dir), X, Y, KEY, runs)
     value = F.when(F.col("fit_intercept"), F.col(reg.CENTERED)).otherwise(F.col(reg.THROUGH_ORIGIN))
     return ex.summarize_repeats(out.withColumn("_r2", value), "_r2")
 
@@ -128,7 +129,7 @@ def experiment_runs_from_args(spark: SparkSession, data_dir: str, metrics_table:
          bool(r.fit_intercept) if r.experiment == ex.INTERCEPT else True)
         for r in plan
     ]
-    results = ex.run_experiments(spread_candidates(spark, data_dir), X, Y, KEY, runs, fail_on_empty=False) \
+    results = ex.run_experiments(spread_delay_pairs(spark, data_dir), X, Y, KEY, runs, fail_on_empty=False) \
         .select(F.col("run").cast("bigint").alias("run_id"), "test_rows", "r_squared", "definition") \
         .checkpoint(eager=True)
     table = metrics_table or scratch_folder(spark, "experiment_metrics")
@@ -157,7 +158,7 @@ def record_experiment_metrics(spark: SparkSession, data_dir: str, metrics_table:
              (ex.TRAIN_FRACTION, True, 0.5), (ex.TRAIN_FRACTION, True, 0.7), (ex.TRAIN_FRACTION, True, 0.9)]
     ensure_checkpoint_dir(spark)
     runs = [(_run_id(e, f, p, seed), e, seed, p, f) for e, f, p in specs]
-    out = ex.run_experiments(candidates(spark, data_dir), X, Y, KEY, runs, fail_on_empty=True)
+    out = ex.run_experiments(delay_pairs(spark, data_dir), X, Y, KEY, runs, fail_on_empty=True)
     rows = out.select(
         F.col("run").alias("run_id"), "experiment", "fit_intercept", "train_fraction",
         F.lit(seed).cast("int").alias("seed"), F.lit(ex.R_SQUARED).alias("metric"), "definition",

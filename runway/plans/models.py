@@ -11,26 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.operators import regression as reg
-from runway.operators.layout import literal_table, spread
+from runway.operators.layout import literal_table
 from runway.operators.quantiles import exact_quantiles
 from runway.operators.sampling import check_fraction, is_train, label_split, sample_rows
+from runway.plans.inputs import KEY, X, Y, delay_pairs
 from runway.sources.tables import flights
 
-X, Y, KEY = "dep_delay", "arr_delay", "flight_id"
 DEFAULT_SEED = 42
 TRAIN_FRACTION = 0.7
 
 
-def candidates(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Rows with both delays (and ``extra`` columns) present."""
-    return reg.complete_pairs(flights(spark, data_dir), X, Y, extra)
-
-
-def spread_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candidates spread over the cores first, for sweeps that hash every row for many splits."""
-    return reg.complete_pairs(spread(flights(spark, data_dir)), X, Y)
-
-
 # ---------------------------------------------------------------- features and fits
 
 ASSEMBLE_FEATURES_SQL = """
@@ -44,7 +34,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    data = candidates(spark, data_dir).select(X, Y)
+    data = delay_pairs(spark, data_dir).select(X, Y)
     assembled = VectorAssembler(inputCols=[X], outputCol="features").transform(data)
     return assembled.select(X, Y, vector_to_array("features").alias("features"))
 
@@ -60,7 +50,7 @@ SELECT 'dep_delay', coalesce(b, 0) FROM m
 
 def linreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordinary least squares of arrival on departure delay with an intercept, as (term, estimate)."""
-    return reg.coefficient_table(reg.fit_line(candidates(spark, data_dir), X, Y, True), X, True)
+    return reg.coefficient_table(reg.fit_line(delay_pairs(spark, data_dir), X, Y, True), X, True)
 
 
 LINREG_FIT_NO_INTERCEPT_SQL = """
@@ -73,7 +63,7 @@ FROM flights WHERE dep_delay IS NOT NULL AND arr_delay IS NOT NULL
 
 def linreg_fit_no_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares through the origin: slope = sum(xy) / sum(x^2)."""
-    return reg.coefficient_table(reg.fit_line(candidates(spark, data_dir), X, Y, False), X, False)
+    return reg.coefficient_table(reg.fit_line(delay_pairs(spark, data_dir), X, Y, False), X, False)
 
 
 def linreg_fit_formula(spark: SparkSession, data_dir: str, formula: str = "arr_delay ~ dep_delay",
@@ -93,7 +83,7 @@ def linreg_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     One moment pass gives the fit and its diagnostics; the residual quantiles
     come from a distributed exact rank computation (no single-task percentile).
     """
-    data = candidates(spark, data_dir)
+    data = delay_pairs(spark, data_dir)
     summary = reg.fit_summary(data, X, Y)
     row = summary.first()
     resid = reg.predict_line(data, X, row["intercept"], row["slope"]).select(
@@ -109,7 +99,7 @@ def linreg_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_quartiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate residual quartiles of the fit for very large tables (rank error at most n / accuracy)."""
-    data = candidates(spark, data_dir)
+    data = delay_pairs(spark, data_dir)
     intercept, slope = reg.fitted_coefficients(data, X, Y)
     resid = F.col(Y).cast("double") - (F.lit(intercept) + F.lit(slope) * F.col(X).cast("double"))
     q = F.percentile_approx(resid, [0.25, 0.5, 0.75], accuracy)
@@ -164,19 +154,19 @@ def sample_flights(spark: SparkSession, data_dir: str, fraction: float = 0.05, s
 def delay_scatter_sample(spark: SparkSession, data_dir: str, fraction: float = 0.05,
                          seed: int = DEFAULT_SEED) -> DataFrame:
     """A ~5% sample of complete (departure, arrival) delay pairs, kept distributed as scatter-plot data."""
-    return sample_rows(candidates(spark, data_dir), fraction, seed, KEY).select(X, Y)
+    return sample_rows(delay_pairs(spark, data_dir), fraction, seed, KEY).select(X, Y)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, train_fraction: float = TRAIN_FRACTION,
                      seed: int = DEFAULT_SEED) -> DataFrame:
     """Every candidate row labelled 'train' or 'test' (70/30), identically under any partitioning."""
-    return label_split(candidates(spark, data_dir), train_fraction, seed, KEY).select("flight_id", X, Y, "split")
+    return label_split(delay_pairs(spark, data_dir), train_fraction, seed, KEY).select("flight_id", X, Y, "split")
 
 
 def _one_run(spark, data_dir, train_fraction, seed, fit_intercept=True) -> DataFrame:
     check_fraction(train_fraction, "train fraction")
     run = reg.SplitRun("run", seed, train_fraction, fit_intercept)
-    return reg.evaluate_splits(candidates(spark, data_dir), X, Y, KEY, [run])
+    return reg.evaluate_splits(delay_pairs(spark, data_dir), X, Y, KEY, [run])
 
 
 def delay_model_training(spark: SparkSession, data_dir: str, train_fraction: float = TRAIN_FRACTION,
@@ -229,7 +219,7 @@ def linreg_predict(spark: SparkSession, data_dir: str, train_fraction: float = T
                    seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit on the training split and add the model's prediction to every held-out test row."""
     check_fraction(train_fraction, "train fraction")
-    data = candidates(spark, data_dir)
+    data = delay_pairs(spark, data_dir)
     train_flag = is_train(KEY, seed, train_fraction)
     intercept, slope = reg.fitted_coefficients(data.where(train_flag), X, Y)
     test = data.where(~train_flag).select("flight_id", X, Y)
