@@ -92,3 +92,17 @@ def test_stream_jobs_over_tables(spark, sf001):
         spark.read.parquet(f"{sf001}/flights.parquet").select("flight_id").distinct().count()
     assert _sorted(streams.score_request_stream(spark, sf001).collect()) == \
         _sorted(scoring.score_json_requests(spark, sf001).collect())
+
+
+def test_bounded_state_dedup_with_a_long_horizon_is_exact(spark, odd, scratch):
+    staged = _chunk_files(f"{odd}/flights.parquet", os.path.join(scratch, "staged"), 3)
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    _arrive(staged, inbox)
+    schema = spark.read.parquet(f"{odd}/flights.parquet").schema
+    sink, ck = os.path.join(scratch, "table"), os.path.join(scratch, "ck")
+    feed_streams.stream_deduplicated(parquet_stream(spark, inbox, schema, 1), sink, ck, horizon="800 days")
+    out = spark.read.parquet(sink)
+    expected = spark.read.parquet(f"{odd}/flights.parquet").distinct()
+    assert out.count() == expected.count()
+    assert out.exceptAll(expected).count() == 0
