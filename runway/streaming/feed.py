@@ -87,11 +87,17 @@ def deduplicated_feed(feed: DataFrame, key: str = "flight_id", horizon: str | No
 
 
 def stream_deduplicated(feed: DataFrame, sink: str, checkpoint: str, key: str = "flight_id",
-                        horizon: str | None = None) -> None:
-    """Append first deliveries to the Parquet table at ``sink`` (exactly once, restartable)."""
-    query = (deduplicated_feed(feed, key, horizon).writeStream.format("parquet")
-             .outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start(sink))
+                        horizon: str | None = None, partitions: int | None = None) -> None:
+    """Append first deliveries to the Parquet table at ``sink`` (exactly once, restartable).
+
+    The state grows with the number of distinct keys, so by default it takes
+    the session's shuffle partitions; ``partitions`` sets another count on the
+    first start.
+    """
+    with state_partitions(feed.sparkSession, partitions):
+        query = (deduplicated_feed(feed, key, horizon).writeStream.format("parquet")
+                 .outputMode("append")
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start(sink))
     run_until_caught_up(query)

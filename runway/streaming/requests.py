@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from runway.operators.requests import score_requests
-from runway.streaming.sources import run_until_caught_up
+from runway.streaming.sources import run_until_caught_up, state_partitions
 
 
 def scored_request_stream(requests: DataFrame) -> DataFrame:
@@ -17,11 +17,15 @@ def scored_request_stream(requests: DataFrame) -> DataFrame:
     return score_requests(requests, dedupe=True)
 
 
-def stream_request_answers(requests: DataFrame, sink: str, checkpoint: str) -> None:
-    """Append answers to the Parquet table at ``sink`` for everything that has arrived."""
-    query = (scored_request_stream(requests).writeStream.format("parquet")
-             .outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start(sink))
+def stream_request_answers(requests: DataFrame, sink: str, checkpoint: str, partitions: int | None = None) -> None:
+    """Append answers to the Parquet table at ``sink`` for everything that has arrived.
+
+    ``partitions`` optionally sets the number of state partitions on the first start.
+    """
+    with state_partitions(requests.sparkSession, partitions):
+        query = (scored_request_stream(requests).writeStream.format("parquet")
+                 .outputMode("append")
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start(sink))
     run_until_caught_up(query)
