@@ -8,10 +8,10 @@
    pairs share an index key. (At a similarity of 0.8 signatures differ in 12 values
    on average; a pair with more than 19 still meets in some chunk as a rule, and is
    missed with a probability of about 0.00003.)
-3. Nodes that share a key are compared on their full sets. In a large group the
-   members are compared with one of them first; pairs within a component that is
-   already known need no comparison, so work on a group grows with its size and
-   not with its square. What is left is compared pair by pair, without a limit.
+3. Nodes that share keys, directly or through others, form clusters, and all links lie
+   within them. A cluster's full sets are compared with matrix products, block against
+   block, and each pair of blocks hands on no more links than it has members. Blocks are
+   of bounded size, so a large cluster becomes many tasks and no pair is ever a row.
 """
 
 from __future__ import annotations
@@ -28,10 +28,10 @@ from runway.llm.tables import written
 from runway.llm.words import ALPHANUMERIC, distinct, hash_words, mixed, shingles, slices
 
 CHUNKS, CHUNK_VALUES, VALUE_BYTES = 10, 6, 2
-#: Pairs compared one by one at the end, for each index entry; above it, groups are thinned out first.
-PAIRS_PER_ENTRY = 2
-#: Steps of thinning out after which the rest is compared pair by pair, however much it is.
-MOST_STEPS = 8
+#: Members of a block, on average; two blocks are compared at a time.
+BLOCK = 300
+#: Shingles in each matrix product.
+COLUMNS = 4096
 
 
 def _sets(texts: pa.Array, width: int, word_bytes: np.ndarray):
@@ -93,12 +93,33 @@ def _index_keys() -> F.Column:
     ])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
-    return both.where(100 * F.col("common") >= percent * (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b")
+def _links(group: pa.Table, percent: int) -> pa.Table:
+    """The similar pairs among the members of ``group``, reduced to one link a member."""
+    lists = group.column("shingles").combine_chunks()
+    sizes = pa.compute.list_value_length(lists).to_numpy()
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, column, uses = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    several = uses[column] > 1
+    owner, column = owner[several], (np.cumsum(uses > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sizes), len(sizes)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, (first, first + COLUMNS)))
+        held = np.zeros((len(sizes), COLUMNS), np.float32)
+        held[owner[part], column[part] - first] = 1
+        common += held @ held.T
+    common = common.astype(np.int64)
+    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(sizes))
+    while True:
+        least = np.where(linked, label[None, :], len(sizes)).min(axis=1)
+        if (least == label).all():
+            break
+        label = least
+    nodes = group.column("node").combine_chunks()
+    return pa.table({"a": nodes, "b": nodes.take(pa.array(label))})
 
 
 def near_duplicates(
@@ -133,40 +154,21 @@ def near_duplicates(
                 own = pa.array(ids == batch.column("node").to_numpy())
                 yield pa.RecordBatch.from_arrays([batch.column("node"), lists], ["node", "shingles"]).filter(own)
 
-    wanted = index.select("node", F.col("id").alias(id_col)).distinct()
-    texts = docs.select(id_col, F.col(text_col).alias("text")).join(wanted, id_col).select("node", "text")
-    sets = written(texts.mapInArrow(shingle_lists, "node bigint, shingles array<bigint>"), "sets").dropDuplicates(["node"])
-
-    n_entries = index.count()
-    links = index.select(F.col("node").alias("a"), F.col("node").alias("b")).distinct()
-    labels = None
-    for step in range(MOST_STEPS + 1):
-        members = index.select("key", "node") if labels is None else index.select("key", "node").join(labels, "node")
-        if labels is None:
-            members = members.withColumn("component", F.col("node"))
-        groups = members.groupBy("key", "component").agg(F.count("*").alias("n"))
-        groups = groups.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")).where("n * n > within")
-        left = groups.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()[0] or 0
-        if not left:
-            break
-        last = left <= PAIRS_PER_ENTRY * n_entries or step == MOST_STEPS
-        members = members.join(groups.select("key"), "key")
-        if last:
-            other = members.select("key", F.col("node").alias("b"), F.col("component").alias("component_b"))
-            pairs = members.withColumnRenamed("node", "a").join(other, "key").where("component < component_b")
-        else:
-            order = F.xxhash64(F.lit(step), "node")
-            pivots = members.groupBy("key").agg(F.min_by("node", order).alias("b"), F.min_by("component", order).alias("component_b"))
-            pairs = members.withColumnRenamed("node", "a").join(pivots, "key").where("component <> component_b")
-            pairs = pairs.groupBy("a").agg(F.min_by("b", F.xxhash64(F.lit(step), "b")).alias("b"))
-        links = written(links.union(_confirmed(pairs.select("a", "b").distinct(), sets, percent)), "confirmed")
-        labels = connected(links)
-        if last:
-            break
-        labels = written(labels, "labels")
+    hubs = index.groupBy("key").agg(F.min("node").alias("b"))
+    clusters = connected(index.join(hubs, "key").select(F.col("node").alias("a"), "b").distinct())
+    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    ids = index.select("node", F.col("id").alias(id_col)).distinct()
+    wanted = written(clusters.join(blocks, "component").join(ids, "node"), "clusters")
+
+    texts = docs.select(id_col, F.col(text_col).alias("text")).join(wanted.select(id_col, "node"), id_col).select("node", "text")
+    sets = texts.mapInArrow(shingle_lists, "node bigint, shingles array<bigint>")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    members = sets.join(wanted.select("node", "component", "blocks"), "node").withColumn("own", own)
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    pairs = members.select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "shingles")
+    found = pairs.groupBy("component", "low", "high").applyInArrow(lambda group: _links(group, percent), "a bigint, b bigint")
+    labels = connected(written(found.distinct(), "confirmed"))
 
-    if labels is None:
-        labels = links.select(F.col("a").alias("node"), F.col("a").alias("component"))
     named = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id")).join(labels, "node", "left")
     named = written(named.select("node", "id", F.coalesce("component", "node").alias("component")), "named")
     first = named.groupBy("component").agg(F.min("id").alias("component_id"))
