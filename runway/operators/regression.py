@@ -171,9 +171,18 @@ def complete_pairs(df: DataFrame, x: str, y: str, extra: Sequence[str] = ()) ->
 
 def fit_line(df: DataFrame, x: str, y: str, fit_intercept: bool = True) -> DataFrame:
     """One row (n, intercept, slope): least squares of y on x over complete pairs."""
-    m = moments("")
-    a, b = line_from_moments(m, fit_intercept)
-    return df.agg(*moment_aggs(x, y, "")).select(m.n.alias("num_rows"), a.alias("intercept"), b.alias("slope"))
+    if not fit_intercept:
+        m = moments("")
+        a, b = line_from_moments(m, False)
+        return df.agg(*moment_aggs(x, y, "")).select(m.n.alias("num_rows"), a.alias("intercept"), b.alias("slope"))
+    # Spark's own regression aggregates stay exact for predictors with a large mean.
+    xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
+    sums = complete_pairs(df, x, y).agg(
+        F.count(F.lit(1)).alias("num_rows"), F.avg(yd).alias("_mean"), (F.min(xd) == F.max(xd)).alias("_constant"),
+        F.regr_slope(yd, xd).alias("_slope"), F.regr_intercept(yd, xd).alias("_intercept"))
+    guard = F.when(F.col("num_rows") == 0, F.raise_error(F.lit("cannot fit a line to zero rows"))).cast("double")
+    return sums.select("num_rows", F.coalesce(guard, F.when(F.col("_constant"), F.col("_mean")).otherwise(F.col("_intercept"))).alias("intercept"),
+                       F.coalesce(guard, F.when(F.col("_constant"), 0.0).otherwise(F.col("_slope"))).alias("slope"))
 
 
 def coefficient_table(fit: DataFrame, predictor: str, fit_intercept: bool = True) -> DataFrame:
@@ -366,7 +375,7 @@ def evaluate_splits(df: DataFrame, x: str, y: str, key: str | Sequence[str], run
     for r in runs:
         t = splits[(int(r.seed), float(r.train_fraction), tuple(r.require))]
         k = keep_sets[tuple(r.require)]
-        fields = [f"'run', {sql_literal(r.run)}", f"'seed', CAST({int(r.seed)} AS INT)",
+        fields = [f"'run', {sql_literal(r.run)}", f"'seed', CAST({int(r.seed)} AS BIGINT)",
                   f"'train_fraction', {sql_literal(float(r.train_fraction))}",
                   f"'fit_intercept', {sql_literal(bool(r.fit_intercept))}"]
         fields += [f"'tr_{m}', f{t}_{m}" for m in _SUMS]

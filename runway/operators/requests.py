@@ -25,10 +25,24 @@ MALFORMED = "malformed"
 REQUEST_FIELDS = "sched_arr_time VARIANT, dep_delay VARIANT"
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _FLOAT_TYPES = ["DOUBLE", "FLOAT"]
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def _is_json_integer(type_name: Column) -> Column:
-    return type_name.isin(_INTEGER_TYPES) | type_name.rlike(r"^DECIMAL\(\d+,0\)$")
+    """Integers too long for BIGINT appear as wide decimals; ``724.0`` is a narrow one and no integer."""
+    return type_name.isin(_INTEGER_TYPES) | type_name.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
+
+
+def _is_whole_json(body: Column) -> Column:
+    """Whether the body is one JSON value and nothing else.
+
+    The parsers stop after the first value. Put into an array before its own
+    hash, a body with anything behind that value doesn't leave the hash in
+    second place.
+    """
+    mark = F.xxhash64(body).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")), "array<string>", _STRICT)
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark), F.lit(False))
 
 
 def _is_json_number(type_name: Column) -> Column:
@@ -44,7 +58,7 @@ def parse_request(body: Column) -> Column:
     last value of a repeated key winning, as common JSON readers do.
     """
     v = F.try_parse_json(body)
-    fallback = F.from_json(body, REQUEST_FIELDS)
+    fallback = F.from_json(body, REQUEST_FIELDS, _STRICT)
     clock_v = F.when(v.isNotNull(), F.try_variant_get(v, "$.sched_arr_time", "variant")) \
         .otherwise(fallback["sched_arr_time"])
     delay_v = F.when(v.isNotNull(), F.try_variant_get(v, "$.dep_delay", "variant")) \
@@ -53,7 +67,7 @@ def parse_request(body: Column) -> Column:
     clock = F.try_variant_get(clock_v, "$", "bigint")
     delay = F.try_variant_get(delay_v, "$", "double")
     finite = delay.isNotNull() & ~F.isnan(delay) & (F.abs(delay) != float("inf"))
-    well_typed = F.coalesce(_is_json_integer(clock_type) & _is_json_number(delay_type) & finite, F.lit(False))
+    well_typed = F.coalesce(_is_whole_json(body) & _is_json_integer(clock_type) & _is_json_number(delay_type) & finite, F.lit(False))
     valid = F.coalesce(clock.isNotNull() & is_valid_clock(clock), F.lit(False))
     status = F.when(well_typed & valid, OK).when(well_typed, INVALID_CLOCK).otherwise(MALFORMED)
     return F.struct(clock.alias("sched_arr_time"), delay.alias("dep_delay"), status.alias("status"))

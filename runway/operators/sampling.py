@@ -38,6 +38,18 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, key: str | Sequence[s
     return df.where(keyed_below(key, seed, SAMPLE, fraction))
 
 
+def sample_copies(df: DataFrame, fraction: float, seed: int, key: str = "flight_id") -> DataFrame:
+    """Keep each row with probability ``fraction``, copies of a row independently of each other.
+
+    Equal rows are counted and numbered, and each number draws for itself, so
+    the sample is the same under any partitioning. Costs one shuffle, before
+    which each task merges its copies.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))))
+    return numbered.where(keyed_below([key, "_copy"], seed, SAMPLE, check_fraction(fraction))).select(*df.columns)
+
+
 def split_draw(key: str | Sequence[str], seed: int | Column) -> Column:
     """The per-row number that decides a split: train when it is below the train share."""
     return keyed_uniform(key, seed, SPLIT)

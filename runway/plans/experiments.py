@@ -16,7 +16,7 @@ from runway.operators import regression as reg
 from runway.operators.sampling import check_fraction
 from runway.plans.inputs import KEY, X, Y, delay_pairs, spread_delay_pairs
 from runway.plans.models import DEFAULT_SEED, TRAIN_FRACTION
-from runway.session import ensure_checkpoint_dir, scratch_folder
+from runway.session import checkpoint_root, ensure_checkpoint_dir, scratch_folder
 from runway.sources.tables import read_table
 
 
@@ -96,51 +96,57 @@ def r2_repeat_splits(spark: SparkSession, data_dir: str, seeds: Sequence[int] =
     return ex.summarize_repeats(out.withColumn("_r2", value), "_r2")
 
 
-# Each run adds one flag to the sweep's scans (32 flags per scan); the list of
-# runs reaches the Spark driver to build the sweep, so it is bounded.
-MAX_RUNS_PER_SWEEP = 1000
+#: Runs evaluated in one scan of the feed.
+RUNS_PER_SCAN = 30
 
 
-def experiment_runs_from_args(spark: SparkSession, data_dir: str, metrics_table: str | None = None) -> DataFrame:
+def experiment_runs_from_args(spark: SparkSession, data_dir: str, metrics_table: str | None = None,
+                              runs_per_scan: int = RUNS_PER_SCAN) -> DataFrame:
     """Run every submitted experiment run from its raw argument, each on its own split (seeded by its id).
 
     Invalid runs are reported, not executed; one run failing (no training
-    rows) gives NULL for that run only. The R-squared of every executed run is
-    appended to ``metrics_table`` (a new folder below the checkpoint root by
-    default). The run table is a submission list; its valid runs (at most
-    ``MAX_RUNS_PER_SWEEP``, else the job fails before running anything) are
-    brought to the driver to build the sweep.
+    rows) gives NULL for that run only. Valid runs are taken in order of
+    ``run_id``, ``runs_per_scan`` at a time, until none is left; each block's
+    results are written before the next begins. The R-squared of every executed
+    run is appended to ``metrics_table`` (by default the shared table of
+    submitted runs, see ``metrics_folder``).
     """
-    ensure_checkpoint_dir(spark)
     parsed = ex.parse_run_args(read_table(spark, data_dir, "run_args"))
     valid = parsed.where("valid").select("run_id", "experiment", "fit_intercept", "train_fraction")
-    plan = valid.limit(MAX_RUNS_PER_SWEEP + 1).collect()
-    if len(plan) > MAX_RUNS_PER_SWEEP:
-        raise ValueError(f"more than {MAX_RUNS_PER_SWEEP} valid runs submitted; run them in several sweeps")
-    result_cols = ["run_id", "experiment", "fit_intercept", "train_fraction", "valid", "test_rows", "r_squared",
-                   "definition"]
-    if not plan:
-        return parsed.select("*", F.lit(None).cast("bigint").alias("test_rows"),
-                             F.lit(None).cast("double").alias("r_squared"),
-                             F.lit(None).cast("string").alias("definition")).select(result_cols)
-    runs = [
-        (str(r.run_id), r.experiment, int(r.run_id),
-         float(r.train_fraction) if r.experiment == ex.TRAIN_FRACTION else TRAIN_FRACTION,
-         bool(r.fit_intercept) if r.experiment == ex.INTERCEPT else True)
-        for r in plan
-    ]
-    results = ex.run_experiments(spread_delay_pairs(spark, data_dir), X, Y, KEY, runs, fail_on_empty=False) \
-        .select(F.col("run").cast("bigint").alias("run_id"), "test_rows", "r_squared", "definition") \
-        .checkpoint(eager=True)
-    table = metrics_table or scratch_folder(spark, "experiment_metrics")
-    # ``results`` holds one row per executed run (at most MAX_RUNS_PER_SWEEP):
-    # the side that is broadcast in both joins.
+    folder, last, schema = scratch_folder(spark, "run_results"), None, "run_id bigint, test_rows bigint, r_squared double, definition string"
+    while True:
+        left = valid if last is None else valid.where(F.col("run_id") > last)
+        plan = left.orderBy("run_id").limit(runs_per_scan).collect()
+        if not plan:
+            break
+        runs = [
+            (str(r.run_id), r.experiment, int(r.run_id),
+             float(r.train_fraction) if r.experiment == ex.TRAIN_FRACTION else TRAIN_FRACTION,
+             bool(r.fit_intercept) if r.experiment == ex.INTERCEPT else True)
+            for r in plan
+        ]
+        ex.run_experiments(delay_pairs(spark, data_dir), X, Y, KEY, runs, fail_on_empty=False) \
+            .select(F.col("run").cast("bigint").alias("run_id"), "test_rows", "r_squared", "definition") \
+            .write.mode("append").parquet(folder)
+        last = plan[-1].run_id
+    results = spark.createDataFrame([], schema) if last is None else spark.read.schema(schema).parquet(folder)
     submitted = read_table(spark, data_dir, "run_args").select("run_id", "experiment", "argument")
-    tracked = submitted.join(F.broadcast(results), "run_id").select(
+    tracked = submitted.join(results, "run_id").select(
         "run_id", "experiment", "argument", F.lit(ex.R_SQUARED).alias("metric"),
         F.col("r_squared").alias("value"), F.current_timestamp().alias("tracked_at"))
-    ex.append_rows(tracked, table)
-    return parsed.join(F.broadcast(results), "run_id", "left").select(result_cols)
+    ex.append_rows(tracked, metrics_table or metrics_folder(spark, "submitted_runs"))
+    return parsed.join(results, "run_id", "left").select(
+        "run_id", "experiment", "fit_intercept", "train_fraction", "valid", "test_rows", "r_squared", "definition")
+
+
+def metrics_folder(spark: SparkSession, name: str) -> str:
+    """The table that jobs append metrics to by default: ``experiment_metrics/<name>`` in the checkpoint folder.
+
+    ``name`` is ``submitted_runs`` or ``standard_runs``. Later calls, also from
+    other sessions with the same ``spark.checkpoint.dir``, append to the same table.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/experiment_metrics/{name}"
 
 
 def _run_id(experiment: str, fit_intercept: bool, train_fraction: float, seed: int) -> str:
@@ -164,7 +170,7 @@ def record_experiment_metrics(spark: SparkSession, data_dir: str, metrics_table:
         F.lit(seed).cast("int").alias("seed"), F.lit(ex.R_SQUARED).alias("metric"), "definition",
         F.col("r_squared").alias("value"),
     ).checkpoint(eager=True)
-    ex.append_rows(rows, metrics_table or scratch_folder(spark, "experiment_metrics"))
+    ex.append_rows(rows, metrics_table or metrics_folder(spark, "standard_runs"))
     return rows
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runway.functions.flight import flight_code, on_time
@@ -383,3 +383,34 @@ SELECT * FROM v WHERE normalized IN (SELECT normalized FROM v GROUP BY normalize
 def carrier_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrier codes stored in more than one spelling (case, blanks), with the rows of each spelling."""
     return profiling.case_variants(flights(spark, data_dir), "carrier")
+
+
+def delay_propagation_by_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin, how far an aircraft's late arrival carries over into the delay of its next departure.
+
+    Flights of an aircraft are ordered within each day, and the last one of a
+    day is carried to the aircraft's next day with flights, so no aircraft's
+    whole history has to be sorted in one task.
+    """
+    seconds = F.unix_seconds("time_hour") + F.col("minute") * 60
+    rows = flights(spark, data_dir).where("tailnum IS NOT NULL AND dep_delay IS NOT NULL").select(
+        "flight_id", "tailnum", "origin", "dep_delay", "arr_delay", seconds.alias("at"), F.floor(seconds / 86400).alias("day")).distinct()
+    in_day = Window.partitionBy("tailnum", "day").orderBy("at", "flight_id")
+    ends = rows.groupBy("tailnum", "day").agg(F.max_by(F.struct("arr_delay"), F.struct("at", "flight_id")).alias("end"))
+    ends = ends.select("tailnum", "day", F.lag("end.arr_delay").over(Window.partitionBy("tailnum").orderBy("day")).alias("carried"))
+    paired = rows.withColumns({"first": F.row_number().over(in_day) == 1, "before": F.lag("arr_delay").over(in_day)}).join(ends, ["tailnum", "day"])
+    pairs = paired.withColumn("before", F.when(F.col("first"), F.col("carried")).otherwise(F.col("before"))).where("before IS NOT NULL")
+    spread = F.stddev_pop("before") * F.stddev_pop("dep_delay")
+    return pairs.groupBy("origin").agg(
+        F.count(F.lit(1)).alias("num_pairs"), F.count_if(F.col("before") > 0).alias("num_late_arrivals"),
+        F.count_if((F.col("before") > 0) & (F.col("dep_delay") > 0)).alias("num_carried"),
+        F.try_divide(F.covar_pop("before", "dep_delay"), spread).alias("corr"))
+
+
+DELAY_PROPAGATION_SQL = """
+WITH f AS (SELECT DISTINCT * FROM flights WHERE tailnum IS NOT NULL AND dep_delay IS NOT NULL),
+p AS (SELECT origin, dep_delay, lag(arr_delay) OVER (PARTITION BY tailnum ORDER BY time_hour + minute * INTERVAL 1 MINUTE, flight_id) AS b FROM f)
+SELECT origin, count(*) AS num_pairs, count(*) FILTER (WHERE b > 0) AS num_late_arrivals,
+       count(*) FILTER (WHERE b > 0 AND dep_delay > 0) AS num_carried, corr(b, dep_delay) AS corr
+FROM p WHERE b IS NOT NULL GROUP BY origin
+"""

@@ -24,14 +24,18 @@ def stage_flights_csv(spark: SparkSession, data_dir: str, target: str | None = N
 
 def csv_scan_infer(spark: SparkSession, data_dir: str, folder: str | None = None,
                    null_token: str | None = None) -> DataFrame:
-    """Stage the feed as CSV, then read the folder back with Spark's CSV reader inferring the types.
+    """Read a folder of CSV files with Spark's CSV reader inferring the types.
+
+    Without a folder, the feed is staged as CSV in a new one first. A folder
+    that is passed is only read.
 
     This is the load step of the stage-then-load workflow; inference scans the
     files once more before the query runs, so production reads should pass a
     schema (``staged_csv.read_csv(schema=...)``) or use Parquet.
     """
-    folder = folder or scratch_folder(spark, "flights_csv_scan")
-    csv.stage_csv(flights(spark, data_dir), folder)
+    if folder is None:
+        folder = scratch_folder(spark, "flights_csv_scan")
+        csv.stage_csv(flights(spark, data_dir), folder)
     return csv.read_csv(spark, folder, null_token=null_token, infer=True)
 
 

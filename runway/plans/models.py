@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runway.operators import regression as reg
 from runway.operators.layout import literal_table
 from runway.operators.quantiles import exact_quantiles
-from runway.operators.sampling import check_fraction, is_train, label_split, sample_rows
+from runway.operators.sampling import check_fraction, is_train, label_split, sample_copies
 from runway.plans.inputs import KEY, X, Y, delay_pairs
 from runway.sources.tables import flights
 
@@ -131,16 +131,16 @@ WITH m AS (
          regr_sxx(arr_delay, dep_delay) AS sxx, regr_sxy(arr_delay, dep_delay) AS sxy,
          regr_syy(arr_delay, dep_delay) AS syy
   FROM flights WHERE dep_delay IS NOT NULL AND arr_delay IS NOT NULL GROUP BY origin, dest
-), c AS (SELECT *, CASE WHEN sxx = 0 THEN 0 ELSE sxy / sxx END AS b FROM m WHERE n >= 30)
+), c AS (SELECT *, CASE WHEN sxx = 0 THEN 0 ELSE sxy / sxx END AS b FROM m)
 SELECT origin, dest, n AS num_rows, my - b * mx AS intercept, b AS slope,
        CASE WHEN syy = 0 THEN NULL ELSE 1 - (syy - 2 * b * sxy + b * b * sxx) / syy END AS r2
 FROM c
 """
 
 
-def route_delay_lines(spark: SparkSession, data_dir: str, min_flights: int = 30) -> DataFrame:
-    """An arrival-on-departure delay line per (origin, dest) route with at least ``min_flights``
-    complete pairs, to see where one line for all routes fits worst."""
+def route_delay_lines(spark: SparkSession, data_dir: str, min_flights: int = 1) -> DataFrame:
+    """An arrival-on-departure delay line per (origin, dest) route (with at least ``min_flights``
+    complete pairs, if asked for), to see where one line for all routes fits worst."""
     return reg.fit_lines_by_group(flights(spark, data_dir), ["origin", "dest"], X, Y, min_rows=min_flights)
 
 
@@ -148,13 +148,13 @@ def route_delay_lines(spark: SparkSession, data_dir: str, min_flights: int = 30)
 
 def sample_flights(spark: SparkSession, data_dir: str, fraction: float = 0.05, seed: int = DEFAULT_SEED) -> DataFrame:
     """A reproducible ~5% sample of the departure rows, without replacement."""
-    return sample_rows(flights(spark, data_dir), fraction, seed, KEY)
+    return sample_copies(flights(spark, data_dir), fraction, seed, KEY)
 
 
 def delay_scatter_sample(spark: SparkSession, data_dir: str, fraction: float = 0.05,
                          seed: int = DEFAULT_SEED) -> DataFrame:
     """A ~5% sample of complete (departure, arrival) delay pairs, kept distributed as scatter-plot data."""
-    return sample_rows(delay_pairs(spark, data_dir), fraction, seed, KEY).select(X, Y)
+    return sample_copies(delay_pairs(spark, data_dir), fraction, seed, KEY).select(X, Y)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, train_fraction: float = TRAIN_FRACTION,

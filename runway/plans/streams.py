@@ -14,7 +14,7 @@ from runway.streaming.sources import parquet_stream
 
 def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = read_table(spark, data_dir, name).schema
-    return parquet_stream(spark, table_path(data_dir, name), schema, max_files_per_trigger=1)
+    return parquet_stream(spark, table_path(data_dir, name), schema)
 
 
 def stream_delay_by_origin(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

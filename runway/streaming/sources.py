@@ -37,6 +37,10 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+#: Keeps state on the executors' disks, so that it may outgrow their memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextlib.contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
     """Start a streaming query with ``partitions`` state partitions.
@@ -48,16 +52,17 @@ def state_partitions(spark: SparkSession, partitions: int | None):
     setting is changed only while the query starts (it runs on its own copy
     of the session settings) and restored afterwards.
     """
-    if partitions is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(int(partitions)))
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    if partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(int(partitions))
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:

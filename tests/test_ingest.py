@@ -194,7 +194,11 @@ def test_infer_matches_plain_python(spark, folder, token):
 
 
 def test_scan_with_inference_reads_every_row(spark, sf001, scratch):
-    out = ingest.csv_scan_infer(spark, sf001, os.path.join(scratch, "scan"))
+    folder = os.path.join(scratch, "scan")
+    ingest.stage_flights_csv(spark, sf001, folder)  # a folder that is passed is only read
+    files = sorted(os.listdir(folder))
+    out = ingest.csv_scan_infer(spark, sf001, folder)
+    assert sorted(os.listdir(folder)) == files
     original = spark.read.parquet(f"{sf001}/flights.parquet")
     assert out.count() == original.count()
     assert out.columns == original.columns
