@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,13 +76,20 @@ def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, folder = corpus_table(spark, data_dir, "documents"), scratch_folder(spark, "token-files")
     manifest = write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), end_id=2)
     read = read_documents(manifest, folder, docs.schema["doc_id"].dataType.simpleString())
-    return read.select(F.col("id").alias("doc_id"), "start", F.size("ids").cast("bigint").alias("n_tokens"), F.crc32(_little_endian("ids")).alias("ids_crc32"))
-
-
-def _little_endian(ids: str) -> F.Column:
-    """The ids as consecutive unsigned 32-bit integers, lowest byte first."""
-    turned = F.transform(ids, lambda i: F.hex(F.shiftleft(i.bitwiseAND(255).cast("bigint"), 24) + F.shiftleft(F.shiftright(i, 8).bitwiseAND(255), 16) + F.shiftright(i, 16)))
-    return F.unhex(F.array_join(F.transform(turned, lambda h: F.lpad(h, 8, "0")), ""))
+    kind = read.schema["id"].dataType.simpleString()
+    return read.mapInArrow(_checksums, f"doc_id {kind}, start bigint, n_tokens bigint, ids_crc32 bigint")
+
+
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Length and CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
+    for batch in batches:
+        lists = batch.column("ids")
+        bounds, ids = lists.offsets.to_numpy(), lists.values.to_numpy().astype("<u4")
+        sums = [zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("start"), pa.array(np.diff(bounds), pa.int64()), pa.array(sums, pa.int64())],
+            ["doc_id", "start", "n_tokens", "ids_crc32"],
+        )
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

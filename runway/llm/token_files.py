@@ -94,6 +94,23 @@ def _folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if re.match(r"\w+:/", uri) else os.path.abspath(uri))
 
 
+_loaded: dict[int, tuple] = {}
+
+
+def _worker_tokenizer(text: str) -> tuple:
+    """The tokenizer, a pattern of its special tokens, and its cache, made once per worker process."""
+    if hash(text) not in _loaded:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        model = Tokenizer.from_str(text)
+        added = [token.content for token in model.get_added_tokens_decoder().values()]
+        special = re.compile("|".join(map(re.escape, added))) if added else None
+        _loaded.clear()
+        _loaded[hash(text)] = model, special, IdCache(lambda new: [e.ids for e in model.encode_batch(new, add_special_tokens=False)])
+    return _loaded[hash(text)]
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -119,14 +136,9 @@ def write_token_files(
     filesystem.create_dir(path, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(tokenizer.value)
+        model, special, cache = _worker_tokenizer(tokenizer.value)
         small = max(model.get_vocab_size(), end_id + 1) <= 1 << 16
-        special = re.compile("|".join(map(re.escape, added))) if (added := [t.content for t in model.get_added_tokens_decoder().values()]) else None
         parts = re.compile(spans) if spans else None
-        cache = IdCache(lambda new: [e.ids for e in model.encode_batch(new, add_special_tokens=False)])
         shard = TaskContext.get().partitionId()
         filesystem, path = _folder(folder)
         name = f"{shard:06d}-{uuid.uuid4().hex}"
