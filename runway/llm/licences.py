@@ -33,7 +33,10 @@ _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*[\d©][^\
 
 def canonical(text: Column) -> Column:
     """Lower-case words with single spaces between them, without copyright lines."""
-    words = F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}]+", " ")
+    low = F.lower(text)
+    marked = low.contains("copyright") | low.contains("(c)") | low.contains("©") | low.contains("all rights reserved")
+    low = F.when(marked, F.regexp_replace(low, _COPYRIGHT_LINE, "")).otherwise(low)  # the pattern is slow
+    words = F.regexp_replace(low, r"[^\p{L}\p{N}]+", " ")
     for spelling, usual in SPELLINGS.items():
         words = F.replace(words, F.lit(spelling), F.lit(usual))
     return F.trim(words)
