@@ -1,4 +1,4 @@
-"""Partition layout helpers."""
+"""Literals and small tables built from values on the Spark driver."""
 
 from __future__ import annotations
 
@@ -8,24 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over the cluster's cores when a table read has too few partitions.
-
-    CPU-heavy row work (hashing for many splits, JSON and CSV parsing) runs
-    where the rows are; a table stored as one unsplittable file would put it
-    all on one core. When ``df`` has fewer partitions than the session's
-    default parallelism, rows are redistributed round-robin (no key, so no
-    skew). Large inputs already have many partitions and are returned
-    unchanged, without a shuffle. Meant for DataFrames read straight from
-    files: counting the partitions of a plan that shuffles would run the
-    shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def sql_literal(value) -> str:
     """A Python value as Spark SQL literal text (booleans, numbers, strings)."""
     if value is None:

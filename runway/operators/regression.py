@@ -235,14 +235,16 @@ def fit_lines_by_group(df: DataFrame, key: str | Sequence[str], x: str, y: str,
     other. Groups with fewer than ``min_rows`` complete pairs are left out.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    grouped = complete_pairs(df, x, y).groupBy(*keys).agg(*moment_aggs(x, y, ""))
-    m = moments("")
-    fitted = grouped.where(m.n >= min_rows).select(*keys, *[F.col(c) for c in _SUMS])
-    a, b = line_from_moments(m, True)
-    lines = fitted.select(*keys, *[F.col(c) for c in _SUMS], a.alias("intercept"), b.alias("slope"))
-    sse = sse_from_moments(m, F.col("intercept"), F.col("slope"))
-    return lines.select(*keys, m.n.alias("num_rows"), "intercept", "slope",
-                        (F.lit(1.0) - F.try_divide(sse, m.syy)).alias("r2"))
+    xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
+    fits = complete_pairs(df, x, y).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("num_rows"), F.avg(yd).alias("_mean"), (F.min(xd) == F.max(xd)).alias("_constant_x"),
+        (F.min(yd) == F.max(yd)).alias("_constant_y"), F.regr_slope(yd, xd).alias("_slope"),
+        F.regr_intercept(yd, xd).alias("_intercept"), F.regr_r2(yd, xd).alias("_r2")).where(F.col("num_rows") >= min_rows)
+    constant = F.col("_constant_x")
+    return fits.select(
+        *keys, "num_rows", F.when(constant, F.col("_mean")).otherwise(F.col("_intercept")).alias("intercept"),
+        F.when(constant, 0.0).otherwise(F.col("_slope")).alias("slope"),
+        F.when(~F.col("_constant_y"), F.when(constant, 0.0).otherwise(F.col("_r2"))).alias("r2"))
 
 
 # --------------------------------------------------------------------------- held-out evaluation

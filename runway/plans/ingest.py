@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runway.operators.layout import spread
 from runway.session import scratch_folder
 from runway.sources import staged_csv as csv
 from runway.sources.tables import CSV_FLIGHT_FIELDS, FLIGHTS_SCHEMA, flights, read_table
@@ -18,7 +17,7 @@ def stage_flights_csv(spark: SparkSession, data_dir: str, target: str | None = N
     checkpoint root.
     """
     target = target or scratch_folder(spark, "flights_csv")
-    csv.stage_csv(spread(flights(spark, data_dir)), target)
+    csv.stage_csv(flights(spark, data_dir), target)
     return csv.read_staged_csv(spark, target, FLIGHTS_SCHEMA)
 
 
@@ -36,12 +35,13 @@ def csv_scan_infer(spark: SparkSession, data_dir: str, folder: str | None = None
     if folder is None:
         folder = scratch_folder(spark, "flights_csv_scan")
         csv.stage_csv(flights(spark, data_dir), folder)
+        return csv.with_line_breaks(csv.read_csv(spark, folder, null_token=null_token, infer=True))
     return csv.read_csv(spark, folder, null_token=null_token, infer=True)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str, null_token: str | None = None) -> DataFrame:
     """Column types of the staged CSV lines, inferred from their values (missing: empty or ``null_token``)."""
-    return csv.infer_field_types(read_table(spark, data_dir, "flights_csv"), null_token, spread_rows=True)
+    return csv.infer_field_types(read_table(spark, data_dir, "flights_csv"), null_token)
 
 
 def load_flights_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -49,15 +49,27 @@ def load_flights_csv(spark: SparkSession, data_dir: str, target: str | None = No
 
     One pass parses every line and writes both parts, split by quality, into
     ``target`` (a new folder below the checkpoint root by default). Returns the
-    good rows read back from it.
+    good rows read back from it; ``flights_csv_quarantine`` returns the bad lines.
     """
     target = target or scratch_folder(spark, "flights_csv_loaded")
-    parsed = csv.parse_lines(read_table(spark, data_dir, "flights_csv"), CSV_FLIGHT_FIELDS, spread_rows=True)
+    parsed = csv.parse_lines(read_table(spark, data_dir, "flights_csv"), CSV_FLIGHT_FIELDS)
     csv.write_loaded(parsed, target)
     good, _ = csv.read_loaded(spark, target, CSV_FLIGHT_FIELDS)
     return good
 
 
+def flights_csv_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """File, number and text of the staged CSV lines that do not parse as departures.
+
+    Reads them from ``target``, the folder of an earlier ``load_flights_csv``, or
+    else checks the lines anew.
+    """
+    if target is not None:
+        return csv.read_loaded(spark, target, CSV_FLIGHT_FIELDS)[1]
+    parsed = csv.parse_lines(read_table(spark, data_dir, "flights_csv"), CSV_FLIGHT_FIELDS)
+    return parsed.where(parsed["quality"] == csv.QUARANTINE).select("file_name", "line_no", "line")
+
+
 DEDUPE_FLIGHTS_SQL = "SELECT DISTINCT * FROM flights"
 
 

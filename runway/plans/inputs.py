@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runway.operators.layout import spread
 from runway.operators.regression import complete_pairs
 from runway.sources.tables import flights
 
@@ -14,8 +13,3 @@ X, Y, KEY = "dep_delay", "arr_delay", "flight_id"
 def delay_pairs(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Departures with both delays (and ``extra`` columns) present: the rows a delay model uses."""
     return complete_pairs(flights(spark, data_dir), X, Y, extra)
-
-
-def spread_delay_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``delay_pairs`` spread over the cores first, for sweeps that hash every row for many splits."""
-    return complete_pairs(spread(flights(spark, data_dir)), X, Y)

@@ -10,13 +10,14 @@ quarantine with their file, line number and text, in the same pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runway.operators.layout import literal_table, spread
+from runway.operators.layout import literal_table
 
 # Timestamps are written with microseconds and an explicit offset, so a round
 # trip neither loses precision nor depends on the session time zone.
@@ -32,17 +33,40 @@ INFER_ORDER = ["int", "bigint", "double", "timestamp", "string"]
 GOOD = "good"
 QUARANTINE = "quarantine"
 
+# Files with an unusual header that are looked up by broadcast; more of them are joined by shuffle.
+MOST_BROADCAST_FILES = 10_000
+
+# Codes of line breaks inside text, and of the sign that begins a code. They keep
+# every record on one line, so that large files can be read in parallel parts.
+BREAK_CODES = {"\u241b": "\u241be", "\n": "\u241bn", "\r": "\u241br"}
+
 
 # ---------------------------------------------------------------- files
 
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({n: change(F.col(f"`{n}`")) for n in names}) if names else df
+
+
+def with_coded_breaks(df: DataFrame) -> DataFrame:
+    """``df`` with the line breaks in its text columns written as codes."""
+    return _texts(df, lambda text: reduce(lambda t, code: F.replace(t, *map(F.lit, code)), BREAK_CODES.items(), text))
+
+
+def with_line_breaks(df: DataFrame) -> DataFrame:
+    """``df`` with the codes in its text columns turned back into line breaks."""
+    return _texts(df, lambda text: reduce(lambda t, code: F.replace(t, *map(F.lit, reversed(code))), reversed(BREAK_CODES.items()), text))
+
+
 def stage_csv(df: DataFrame, target: str, num_files: int | None = None) -> None:
     """Write ``df`` as CSV files with a header line into ``target``, replacing what it held.
 
     NULL is an empty field, an empty string is written as ``""`` and stays
-    distinguishable, blanks inside text are kept, timestamps keep microseconds.
+    distinguishable, blanks inside text are kept, timestamps keep microseconds,
+    and line breaks inside text are coded (see ``BREAK_CODES``).
     ``num_files`` optionally coalesces the output (no shuffle).
     """
-    out = df.coalesce(num_files) if num_files else df
+    out = with_coded_breaks(df.coalesce(num_files) if num_files else df)
     (out.write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "")
@@ -61,7 +85,7 @@ _READ_NULL_TOKEN = "\u0000"
 
 def read_staged_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``stage_csv`` back with a known schema."""
-    return (spark.read.schema(schema)
+    rows = (spark.read.schema(schema)
             .option("header", True)
             .option("nullValue", _READ_NULL_TOKEN)
             .option("emptyValue", "")
@@ -70,6 +94,7 @@ def read_staged_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
             .option("timestampFormat", TIMESTAMP_FORMAT)
             .option("mode", "FAILFAST")
             .csv(path))
+    return with_line_breaks(rows)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
@@ -125,24 +150,41 @@ def parse_value(v: Column, data_type: str) -> Column:
     raise ValueError(f"unsupported CSV field type {data_type!r}")
 
 
-def data_lines(lines: DataFrame, header_fields: Column) -> DataFrame:
-    """Lines other than each file's first, empty lines and copies of the header."""
-    fields = split_fields(F.col("line"))
-    return (lines.where(F.col("line_no") != 1)
-            .where(line_text(F.col("line")) != "")
-            .withColumn("_fields", fields)
-            .where(~F.coalesce(F.col("_fields") == header_fields, F.lit(False))))
-
+def first_header(lines: DataFrame) -> tuple[str, list[str]] | None:
+    """Text and field names of the header of the first file (one line reaches the driver); None without any."""
+    text = line_text(F.col("line"))
+    row = lines.where((F.col("line_no") == 1) & text.isNotNull()).orderBy("file_name", "line").select(text, split_fields(text)).first()
+    return row and (row[0], list(row[1]))
 
-def first_header(lines: DataFrame) -> list[str]:
-    """Field names of the header of the first file (one line reaches the driver)."""
-    row = lines.where(F.col("line_no") == 1).orderBy("file_name").select(split_fields(F.col("line"))).first()
-    if row is None:
-        raise ValueError("no header line (line 1) found")
-    return list(row[0])
 
+def data_lines(lines: DataFrame, header: str, names: Sequence[str]) -> DataFrame:
+    """Lines other than each file's first, empty lines and copies of the header, split into ``_fields``.
 
-def infer_field_types(lines: DataFrame, null_token: str | None = None, spread_rows: bool = False) -> DataFrame:
+    ``header`` is the usual header text and ``names`` its fields. Only files that begin
+    with another text are looked up, and their fields are put in the order of ``names``;
+    a file without a first line has the usual header. ``_whole`` tells whether a line has
+    as many fields as its header and ``names``.
+    """
+    text = line_text(F.col("line"))
+    first = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min(text).alias("_own"))
+    unusual = first.where(F.col("_own") != header)
+    found = unusual.limit(MOST_BROADCAST_FILES + 1).count()
+    own = F.lit(header)
+    if found:
+        lines = lines.join(F.broadcast(unusual) if found <= MOST_BROADCAST_FILES else unusual, "file_name", "left")
+        own = F.coalesce("_own", own)
+    kept = lines.where((F.col("line_no") != 1) & (text != "") & (text != own))
+    fields, whole = F.col("_fields"), F.size("_fields") == len(names)
+    if not found:
+        return kept.select("file_name", "line_no", "line", split_fields(F.col("line")).alias("_fields")).withColumn("_whole", whole)
+    split = kept.select("file_name", "line_no", "line", split_fields(F.col("line")).alias("_fields"), split_fields(F.col("_own")).alias("_order"))
+    order = F.col("_order")
+    by_name = F.array(*[F.try_element_at(fields, F.nullif(F.array_position(order, F.lit(n)), F.lit(0)).cast("int")) for n in names])
+    return split.select("file_name", "line_no", "line", F.when(order.isNull(), fields).otherwise(by_name).alias("_fields"),
+                        (whole & (order.isNull() | (F.size(order) == len(names)))).alias("_whole"))
+
+
+def infer_field_types(lines: DataFrame, null_token: str | None = None) -> DataFrame:
     """Per header field: the first of int, bigint, double, timestamp, string that every
     non-missing value of that column parses as (string when the column has no value).
 
@@ -151,15 +193,17 @@ def infer_field_types(lines: DataFrame, null_token: str | None = None, spread_ro
     rank of the first type it parses as (int 0, bigint 1, double 2, timestamp
     3, string 4); as int < bigint < double nest and timestamps parse as no
     number, a column's type is its highest rank, unless timestamps and numbers
-    mix (then string). The grouped result has one row per position.
-    ``spread_rows`` spreads the lines over the cores first (for a table read
-    straight from too few files; see ``layout.spread``).
+    mix (then string). The grouped result has one row per position. Files that
+    list the columns in another order are read by name.
     """
-    names = first_header(lines)
+    found = first_header(lines)
+    if found is None:
+        raise ValueError("no header line (line 1) found")
+    header, names = found
     tokens = [""] + ([null_token] if null_token is not None else [])
-    source = spread(lines) if spread_rows else lines
-    data = data_lines(source, F.array(*[F.lit(n) for n in names])).where(F.size("_fields") == len(names))
-    cells = data.select(F.posexplode("_fields").alias("_pos", "_v"))
+    data = data_lines(lines, header, names)
+    # A filter on _whole would be pushed below the split and split each line twice.
+    cells = data.select(F.posexplode(F.when(F.col("_whole"), F.col("_fields"))).alias("_pos", "_v"))
     v = F.col("_v")
     rank = F.when(is_missing(v, tokens), F.lit(None))
     for r, t in enumerate(INFER_ORDER[:-1]):
@@ -180,31 +224,20 @@ def infer_field_types(lines: DataFrame, null_token: str | None = None, spread_ro
             .orderBy("position"))
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[T.StructField], null_tokens: Sequence[str] = ("", "NA"),
-                spread_rows: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame, fields: Sequence[T.StructField], null_tokens: Sequence[str] = ("", "NA")) -> DataFrame:
     """Type every data line against ``fields``; each line is marked good or quarantined.
 
     Returns file_name, line_no, quality, line (kept for quarantined lines only)
     and the typed fields (NULL on quarantined lines). Every file's header must
-    name ``fields``; files whose header lists them in another order are mapped
-    by name through a join with the per-file headers, the rest positionally.
-    ``spread_rows`` spreads the lines over the cores before parsing (for a
-    table read straight from too few files; see ``layout.spread``).
+    name ``fields``, in any order.
     """
-    names = [f.name for f in fields]
-    canonical = F.array(*[F.lit(n) for n in names])
-    headers = lines.where(F.col("line_no") == 1).select("file_name", split_fields(F.col("line")).alias("_header"))
-    reordered = headers.where(F.col("_header") != canonical)
-    if reordered.isEmpty():
-        body = data_lines(spread(lines) if spread_rows else lines, canonical).withColumn("_header", canonical)
-    else:
-        joined = lines.join(headers, "file_name")
-        body = data_lines(joined, F.col("_header"))
-    ok = (F.size("_fields") == len(names)) & (F.size("_header") == len(names))
+    wanted = [f.name for f in fields]
+    header, names = first_header(lines) or (",".join(wanted), wanted)
+    body = data_lines(lines, header, names)
+    ok = F.col("_whole") & F.lit(len(names) == len(wanted))
     typed = []
     for f in fields:
-        position = F.array_position(F.col("_header"), F.lit(f.name))
-        raw = F.when(position > 0, F.try_element_at(F.col("_fields"), position.cast("int")))
+        raw = F.try_element_at(F.col("_fields"), F.lit(names.index(f.name) + 1)) if f.name in names else F.lit(None).cast("string")
         value = parse_value(raw, f.dataType.simpleString())
         missing = is_missing(raw, null_tokens)
         typed.append(F.when(missing, F.lit(None)).otherwise(value).cast(f.dataType).alias(f.name))

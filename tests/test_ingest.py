@@ -37,6 +37,15 @@ def test_stage_keeps_empty_strings_blanks_and_micros(spark, scratch):
     assert [tuple(r) for r in back] == [(1, "", ts), (2, None, None), (3, " QA ", ts)]
 
 
+def test_stage_keeps_line_breaks(spark, scratch):
+    # Made up: text with line breaks, quotes, backslashes and the sign that begins a code.
+    texts = ["a\nb", "a\r\nb\n", "\n", "\u241bn", "\u241b\n", 'say "x"\n,', "back\\n", ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, s string")
+    target = os.path.join(scratch, "t")
+    csv.stage_csv(df, target)
+    assert [r.s for r in csv.read_staged_csv(spark, target, df.schema).orderBy("k").collect()] == texts
+
+
 HEADER = ",".join(f.name for f in CSV_FLIGHT_FIELDS)
 GOOD_LINE = "6900000000000001,2023,7,10,1303,1315,-12,1627,1654,-27,QA,4405,N3141BX,LGA,BOS,206,1374,13,15,2023-07-10 13:00:00"
 
@@ -61,6 +70,31 @@ def test_infer_with_and_without_token(spark):
     assert got_na == ["bigint", "int", "double", "timestamp", "string"]
 
 
+def test_each_file_is_read_by_its_own_header(spark, monkeypatch):
+    # Made up: a second file with its columns in another order, and one whose first line is lost.
+    values = dict(zip(HEADER.split(","), GOOD_LINE.split(",")))
+    turned = list(reversed(values))
+    rows = [("a.csv", 1, HEADER), ("a.csv", 2, GOOD_LINE), ("b.csv", 1, ",".join(turned)), ("b.csv", 1, ",".join(turned)),
+            ("b.csv", 2, ",".join(values[n] for n in turned)), ("b.csv", 3, ",".join(turned)), ("b.csv", 4, "7,8"), ("c.csv", 2, GOOD_LINE)]
+    lines = _lines(spark, rows)
+    types = {r.column_name: r.data_type for r in csv.infer_field_types(lines).collect()}
+    assert types == {f.name: f.dataType.simpleString() for f in CSV_FLIGHT_FIELDS}
+    for most in (csv.MOST_BROADCAST_FILES, 0):
+        monkeypatch.setattr(csv, "MOST_BROADCAST_FILES", most)
+        found = csv.parse_lines(lines, CSV_FLIGHT_FIELDS).collect()
+        good = [r for r in found if r.quality == csv.GOOD]
+        assert sorted(r.file_name for r in good) == ["a.csv", "b.csv", "c.csv"]
+        assert len({r[4:] for r in good}) == 1
+        assert [(r.file_name, r.line_no, r.line) for r in found if r.quality == csv.QUARANTINE] == [("b.csv", 4, "7,8")]
+
+
+def test_quarantine_of_a_load(spark, sf0001, scratch):
+    target = os.path.join(scratch, "loaded")
+    ingest.load_flights_csv(spark, sf0001, target)
+    kept, anew = (sorted(ingest.flights_csv_quarantine(spark, sf0001, t).collect()) for t in (target, None))
+    assert kept == anew and kept
+
+
 def test_load_quarantines_bad_lines(spark, scratch):
     # Invented staged lines covering each kind of dirt.
     quoted = GOOD_LINE.replace(",QA,", ',"QA",').replace(",N3141BX,", ',"N3141BX",') + "\r"

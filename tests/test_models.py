@@ -245,3 +245,13 @@ def test_run_names_with_quotes_survive(spark, sf0001):
     out = reg.evaluate_splits(data, "dep_delay", "arr_delay", "flight_id", runs).collect()
     assert [r.run for r in out] == ["it's a \\ run", '"x"']
     assert out[1].intercept == 0.0
+
+
+def test_grouped_lines_with_a_large_mean(spark):
+    # Made up: seconds since 1970 as predictor, one group with a constant predictor and one with a constant value.
+    t = 1_700_000_000
+    rows = [("a", t + i, 2 * i) for i in range(9)] + [("b", t, 1), ("b", t, 3)] + [("c", t, 5), ("c", t + 1, 5)]
+    found = {r.g: r for r in reg.fit_lines_by_group(spark.createDataFrame(rows, "g string, x bigint, y int"), "g", "x", "y").collect()}
+    assert found["a"].slope == pytest.approx(2) and found["a"].r2 == pytest.approx(1)
+    assert tuple(found["b"])[1:] == (2, 2.0, 0.0, 0.0)
+    assert tuple(found["c"])[1:] == (2, 5.0, 0.0, None)
