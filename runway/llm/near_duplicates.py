@@ -141,10 +141,10 @@ def near_duplicates(
     their component is null where no other row names it.
     """
     sketches = written(shingle_sets(docs, id_col, text_col, width, word_bytes), "sketches")
-    nodes = sketches.where("signature is not null").groupBy("node", "signature").agg(F.min("id").alias("id"))
-    entries = nodes.select("node", "id", F.explode(_index_keys()).alias("key"))
+    nodes = written(sketches.where("signature is not null").groupBy("node", "signature").agg(F.min("id").alias("id")), "nodes")
+    entries = nodes.select("node", F.explode(_index_keys()).alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    index = written(entries.join(shared, "key"), "index")
+    index = written(entries.join(shared.hint("merge"), "key"), "index")
 
     def shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -157,10 +157,11 @@ def near_duplicates(
     hubs = index.groupBy("key").agg(F.min("node").alias("b"))
     clusters = connected(index.join(hubs, "key").select(F.col("node").alias("a"), "b").distinct())
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    ids = index.select("node", F.col("id").alias(id_col)).distinct()
+    ids = nodes.select("node", F.col("id").alias(id_col))
     wanted = written(clusters.join(blocks, "component").join(ids, "node"), "clusters")
 
-    texts = docs.select(id_col, F.col(text_col).alias("text")).join(wanted.select(id_col, "node"), id_col).select("node", "text")
+    # The wanted documents grow with the corpus, so their ids are never broadcast.
+    texts = docs.select(id_col, F.col(text_col).alias("text")).join(wanted.select(id_col, "node").hint("merge"), id_col).select("node", "text")
     sets = texts.mapInArrow(shingle_lists, "node bigint, shingles array<bigint>")
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     members = sets.join(wanted.select("node", "component", "blocks"), "node").withColumn("own", own)
@@ -169,7 +170,7 @@ def near_duplicates(
     found = pairs.groupBy("component", "low", "high").applyInArrow(lambda group: _links(group, percent), "a bigint, b bigint")
     labels = connected(written(found.distinct(), "confirmed"))
 
-    named = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id")).join(labels, "node", "left")
+    named = nodes.join(labels, "node", "left")
     named = written(named.select("node", "id", F.coalesce("component", "node").alias("component")), "named")
     first = named.groupBy("component").agg(F.min("id").alias("component_id"))
     classes = named.join(first, "component").select("node", "component_id")
