@@ -185,4 +185,6 @@ def read_documents(manifest: DataFrame, folder: str, id_type: str = "bigint") ->
 
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     shards = manifest.where("n_docs > 0").select("name", "shard", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before"))
-    return shards.repartition(F.col("name")).mapInArrow(read, f"id {id_type}, start bigint, ids array<int>")
+    # With a number of partitions given, Spark doesn't merge them, small as the manifest's rows are.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shards.repartition(tasks, "name").mapInArrow(read, f"id {id_type}, start bigint, ids array<int>")
