@@ -11,10 +11,54 @@ from itertools import chain
 
 import numpy as np
 
+from runway.llm.words import Words
+
 #: Distinct spans kept by a worker; all are forgotten when there are more.
 MOST_SPANS = 800_000
 
 
+#: Ids kept by a worker for hashed words, likewise.
+MOST_IDS = 12_000_000
+
+
+def gathered(ids: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists ``at`` of ``ids`` (list i is ``bounds[i]:bounds[i + 1]``) in a row, and where each begins."""
+    sizes = bounds[at + 1] - bounds[at]
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    return ids[np.repeat(bounds[at] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+
+class WordIds:
+    """As ``IdCache``, for words that are known by their hashes and become strings only when they are new."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = MOST_IDS):
+        self.encode, self.most = encode, most
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def ids_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, and where those of each text begin (one more at the end)."""
+        if len(self.ids) > self.most:
+            self.forget()
+        hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.known, hashes)
+        new = np.append(self.known, np.uint64(0))[at] != hashes
+        new |= at == len(self.known)
+        if new.any():
+            data = words.data.tobytes()
+            found = self.encode([data[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())])
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            self.known = np.insert(self.known, at[new], hashes[new])
+            self.places = np.insert(self.places, at[new], len(self.bounds) - 1 + np.arange(len(found)))
+            self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(sizes)))
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))))
+        ids, ends = gathered(self.ids, self.bounds, self.places[np.searchsorted(self.known, hashes)][which])
+        return ids, ends[words.bounds]
+
+
 class IdCache:
     """``encode`` turns a list of new spans into one list of ids for each."""
 
@@ -43,7 +87,5 @@ class IdCache:
             self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))))
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
         at = np.fromiter(map(places.__getitem__, chain.from_iterable(texts)), np.int64, int(counts.sum()))
-        sizes = self.bounds[at + 1] - self.bounds[at]
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        gathered = np.repeat(self.bounds[at] - ends[:-1], sizes) + np.arange(ends[-1])
-        return self.ids[gathered], ends[np.concatenate(([0], np.cumsum(counts)))]
+        ids, ends = gathered(self.ids, self.bounds, at)
+        return ids, ends[np.concatenate(([0], np.cumsum(counts)))]

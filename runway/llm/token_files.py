@@ -25,16 +25,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runway.llm.id_cache import IdCache
+from runway.llm.id_cache import WordIds
 from runway.llm.tables import written
-from runway.llm.words import slices
+from runway.llm.words import byte_set, hash_words, slices
 
 SEQUENCE = 2048
 #: Sequences in each full record batch.
 BATCH = 256
-_LETTERS, _SIGNS, _SPACES = "A-Za-z0-9À-ÖØ-öø-ɏ", r"!-&(-/:-@\[-`{-~", r" \t\n\r"
-#: For tokenizers that drop white space and never join letters with signs, except behind an apostrophe.
-WORDS_AND_SIGNS = rf"[{_LETTERS}]+(?=[{_SIGNS}'{_SPACES}]|$)|[{_SIGNS}]+(?=[{_LETTERS}{_SPACES}]|$)|[^{_SPACES}]+"
+#: White space that tokenizers drop, so that what lies between is encoded independently.
+SPACES = b" \t\n\r"
 
 
 def _fixed(values: np.ndarray, kind: pa.DataType, size: int) -> pa.Array:
@@ -98,16 +97,16 @@ _loaded: dict[int, tuple] = {}
 
 
 def _worker_tokenizer(text: str) -> tuple:
-    """The tokenizer, a pattern of its special tokens, and its cache, made once per worker process."""
+    """The tokenizer, whether none of its special tokens reaches over white space, and its cache, made once per worker process."""
     if hash(text) not in _loaded:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_str(text)
-        added = [token.content for token in model.get_added_tokens_decoder().values()]
-        special = re.compile("|".join(map(re.escape, added))) if added else None
+        added = model.get_added_tokens_decoder().values()
+        within = not any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added)
         _loaded.clear()
-        _loaded[hash(text)] = model, special, IdCache(lambda new: [e.ids for e in model.encode_batch(new, add_special_tokens=False)])
+        _loaded[hash(text)] = model, within, WordIds(lambda new: [e.ids for e in model.encode_batch_fast(new, add_special_tokens=False)])
     return _loaded[hash(text)]
 
 
@@ -119,15 +118,17 @@ def write_token_files(
     id_col: str = "doc_id",
     text_col: str = "text",
     length: int = SEQUENCE,
-    spans: str | None = WORDS_AND_SIGNS,
+    spaces: bytes = SPACES,
 ) -> DataFrame:
     """Encodes all texts and writes them to ``folder``, which driver and executors share; returns the manifest.
 
     ``end_id`` follows each document. ``tokenizer_file`` is a file of the tokenizers
-    library, read by the driver. ``spans`` matches the parts of a text that the tokenizer
-    treats independently and so may be encoded once each; with None, and where a text
-    holds one of the tokenizer's special tokens, texts are encoded whole. Null and empty texts consist of the end id alone. Rows with one id are ordered
-    by text, null ids come first. An empty table gives one shard without documents, or none.
+    library, read by the driver. ``spaces`` are the ASCII characters at which a text may be
+    cut into words that are encoded once each: the tokenizer drops them and joins nothing
+    over them. With none, and for tokenizers with special tokens that reach over white
+    space, texts are encoded whole. Null and empty texts consist of the end id alone. Rows
+    with one id are ordered by text, null ids come first. An empty table gives one shard
+    without documents, or none.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         text = file.read()
@@ -136,9 +137,9 @@ def write_token_files(
     filesystem.create_dir(path, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, special, cache = _worker_tokenizer(tokenizer.value)
+        model, within, cache = _worker_tokenizer(tokenizer.value)
         small = max(model.get_vocab_size(), end_id + 1) <= 1 << 16
-        parts = re.compile(spans) if spans else None
+        word_bytes = byte_set(lambda b: not within or b not in spaces)
         shard = TaskContext.get().partitionId()
         filesystem, path = _folder(folder)
         name = f"{shard:06d}-{uuid.uuid4().hex}"
@@ -146,9 +147,8 @@ def write_token_files(
         with filesystem.open_output_stream(f"{path}/{name}.ids.arrow") as sink, filesystem.open_output_stream(f"{path}/{name}.docs.arrow") as docs_sink:
             writer, index = SequenceWriter(sink, length, pa.uint16() if small else pa.uint32()), None
             for whole in batches:
-                for batch in slices(whole, "text", 4 << 20):
-                    texts = [t or "" for t in batch.column("text").to_pylist()]
-                    ids, bounds = cache.ids_of([[t] if not parts or special and special.search(t) else parts.findall(t) for t in texts])
+                for batch in slices(whole, "text"):
+                    ids, bounds = cache.ids_of(hash_words(batch.column("text"), word_bytes, fold_case=False))
                     writer.append(np.insert(ids, bounds[1:], end_id))
                     sizes = np.diff(bounds) + 1
                     starts = n_ids + np.cumsum(sizes) - sizes

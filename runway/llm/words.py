@@ -2,7 +2,7 @@
 
 Texts are never turned into Python strings: a table of 256 entries says which
 bytes belong to words, and prefix sums of a polynomial give the 64-bit hash of
-every word (and of runs of words) with a few array operations. A-Z count as a-z.
+every word (and of runs of words) with a few array operations. A-Z count as a-z unless asked otherwise.
 """
 
 from __future__ import annotations
@@ -41,9 +41,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_LOWER = np.arange(256, dtype=np.uint64)
-_LOWER[65:91] += np.uint64(32)
-_BYTE_VALUE = mixed(_LOWER + np.uint64(0x1234567))
+_BYTE_VALUE = mixed(np.arange(256, dtype=np.uint64) + np.uint64(0x1234567))
+_FOLDED_VALUE = _BYTE_VALUE.copy()
+_FOLDED_VALUE[65:91] = _BYTE_VALUE[97:123]
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,8 +92,9 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def hash_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, prefixes: tuple[int, ...] = ()) -> Words:
+def hash_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, prefixes: tuple[int, ...] = (), fold_case: bool = True) -> Words:
     """Finds and hashes the words (longest runs of ``word_bytes``) of every text."""
+    value = _FOLDED_VALUE if fold_case else _BYTE_VALUE
     data, offsets = utf8(texts)
     inside = word_bytes[data]
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
@@ -113,7 +114,7 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, prefixes:
         size = int(ends[j - 1] - lo)
         up, down = powers(size + 1)
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[data[lo : lo + size]] * up[:size], out=sums[1:])
+        np.cumsum(value[data[lo : lo + size]] * up[:size], out=sums[1:])
         s, e = starts[i:j] - lo, ends[i:j] - lo
         hashes[i:j] = mixed((sums[e] - sums[s]) * down[s])
         for k, out in heads.items():
