@@ -1,7 +1,8 @@
-"""Token ids of whole texts put together from the ids of their spans.
+"""Token ids of whole texts put together from the ids of their words.
 
-Where a tokenizer treats the spans of a text independently of each other, each distinct
-span is encoded once per worker and the ids of a text are gathered with array operations.
+Where a tokenizer treats the words of a text independently of each other, each distinct
+word is encoded once per worker and the ids of a text are gathered with array operations.
+Words are known by their hashes and become strings only when they are new.
 """
 
 from __future__ import annotations
@@ -13,11 +14,7 @@ import numpy as np
 
 from runway.llm.words import Words
 
-#: Distinct spans kept by a worker; all are forgotten when there are more.
-MOST_SPANS = 800_000
-
-
-#: Ids kept by a worker for hashed words, likewise.
+#: Ids kept by a worker; all words are forgotten when there are more.
 MOST_IDS = 12_000_000
 
 
@@ -29,7 +26,7 @@ def gathered(ids: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> tuple[np.nd
 
 
 class WordIds:
-    """As ``IdCache``, for words that are known by their hashes and become strings only when they are new."""
+    """``encode`` turns a list of new words into one list of ids for each."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = MOST_IDS):
         self.encode, self.most = encode, most
@@ -57,35 +54,3 @@ class WordIds:
             self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))))
         ids, ends = gathered(self.ids, self.bounds, self.places[np.searchsorted(self.known, hashes)][which])
         return ids, ends[words.bounds]
-
-
-class IdCache:
-    """``encode`` turns a list of new spans into one list of ids for each."""
-
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = MOST_SPANS):
-        self.encode, self.most = encode, most
-        self.forget()
-
-    def forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ids, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
-
-    def ids_of(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and where those of each text begin (one more at the end)."""
-        spans = set(chain.from_iterable(texts))
-        new = spans - self.places.keys()
-        if len(self.places) + len(new) > self.most:
-            self.forget()
-            new = spans
-        places = self.places
-        if new:
-            new = sorted(new)
-            found = self.encode(new)
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            places.update(zip(new, range(len(places), len(places) + len(new))))
-            self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(sizes)))
-            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))))
-        counts = np.fromiter(map(len, texts), np.int64, len(texts))
-        at = np.fromiter(map(places.__getitem__, chain.from_iterable(texts)), np.int64, int(counts.sum()))
-        ids, ends = gathered(self.ids, self.bounds, at)
-        return ids, ends[np.concatenate(([0], np.cumsum(counts)))]

@@ -17,19 +17,20 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runway.llm.id_cache import IdCache
-from runway.llm.words import slices
+from runway.llm.id_cache import WordIds, gathered
+from runway.llm.words import byte_set, cut_before, slices
 
 SPACE = "▁"
 #: Letters or other signs, with the spaces before them.
 _SPANS = re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:[^\w{SPACE}]|[\d_¹²³])+)|{SPACE}+")
-#: Longer spans without a space are encoded each time instead of being remembered.
+#: Longer spans are encoded each time instead of being remembered.
 LONGEST_KEPT = 48
 #: Added to the lowest score of a unigram model for a character that no piece holds.
 UNKNOWN_PENALTY = -10.0
@@ -56,8 +57,11 @@ class PieceModel:
         self.penalty = min(self.scores.values()) + UNKNOWN_PENALTY
         #: Whether all pieces lie within a span, so that every segmentation has boundaries between spans.
         self.parts = all(len(_SPANS.findall(p)) == 1 for p in self.ids)
-        self.spelled = [b"" if p.type in (2, 3) else bytes([int(p.piece[3:5], 16)]) if p.type == 6 else p.piece.replace(SPACE, " ").encode() for p in pieces]
+        spelled = [b"" if p.type in (2, 3) else bytes([int(p.piece[3:5], 16)]) if p.type == 6 else p.piece.replace(SPACE, " ").encode() for p in pieces]
+        self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
+        self.spelled_at = np.concatenate(([0], np.cumsum([len(b) for b in spelled])))
         self.apart = lru_cache(1 << 18)(self._apart)
+        self.span_ids = lru_cache(1 << 19)(self.encode)
 
     def _apart(self, left: str, right: str) -> bool:
         """Whether the merges leave the two pieces apart."""
@@ -118,20 +122,33 @@ class PieceModel:
                 out.append(self.unknown)
         return out
 
-    def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self.spelled.__getitem__, ids.tolist())).decode(errors="replace")
-        return text[1:] if self.prefix and text.startswith(" ") else text
+    def word_ids(self, word: str) -> list[int]:
+        """Ids of a text or, where no piece reaches over the beginning of a run of spaces, of a part from one to the next."""
+        text = word.replace(" ", SPACE)
+        if not self.parts:
+            return self.encode(text)
+        return list(chain.from_iterable(self.encode(s) if len(s) > LONGEST_KEPT else self.span_ids(s) for s in _SPANS.findall(text)))
 
+    def decoded(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The text of each list of ids; list i is ``ids[bounds[i]:bounds[i + 1]]``."""
+        data, ends = gathered(self.spelled, self.spelled_at, ids)
+        ends = ends[bounds]
+        if self.prefix:
+            first = ends[:-1][np.diff(ends) > 0]
+            first = first[data[first] == ord(" ")]
+            data, ends = np.delete(data, first), ends - np.searchsorted(first, ends)
+        return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data))
 
-_loaded: dict[int, tuple[PieceModel, IdCache]] = {}
 
+_loaded: dict[int, tuple[PieceModel, WordIds]] = {}
 
-def _worker_model(model: bytes) -> tuple[PieceModel, IdCache]:
+
+def _worker_model(model: bytes) -> tuple[PieceModel, WordIds]:
     """The model, parsed once per worker process."""
     if hash(model) not in _loaded:
         _loaded.clear()
         parsed = PieceModel(model)
-        _loaded[hash(model)] = parsed, IdCache(lambda spans: list(map(parsed.encode, spans)))
+        _loaded[hash(model)] = parsed, WordIds(lambda words: list(map(parsed.word_ids, words)))
     return _loaded[hash(model)]
 
 
@@ -147,18 +164,17 @@ def encoded(df: DataFrame, model_file: str, text_col: str = "text", ids_col: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, cache = _worker_model(model.value)
+        spaces = byte_set(lambda b: pieces.parts and b == ord(" "))
         for whole in batches:
-            for batch in slices(whole, "text", 4 << 20):
-                texts = [(pieces.prefix + t.replace(" ", SPACE)) if t else "" for t in batch.column("text").to_pylist()]
-                spans = [_SPANS.findall(t) if pieces.parts else [t] if t else [] for t in texts]
-                long = {s: pieces.encode(s) for t in spans for s in t if len(s) > LONGEST_KEPT}
-                ids, bounds = cache.ids_of([[s for s in t if s not in long] for t in spans] if long else spans)
-                if long:
-                    ids, bounds = _woven(spans, long, cache)
+            for batch in slices(whole, "text"):
+                texts = pa.compute.fill_null(batch.column("text"), "")
+                if pieces.prefix:
+                    texts = pa.compute.if_else(pa.compute.equal(texts, ""), "", pa.compute.binary_join_element_wise(" ", texts, ""))
+                ids, bounds = cache.ids_of(cut_before(texts, spaces))
                 columns = [batch.column("row"), batch.column("text"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))]
                 names = ["row", "text", "ids"]
                 if decoded_col:
-                    columns.append(pa.array([pieces.decode(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.string()))
+                    columns.append(pieces.decoded(ids, bounds))
                     names.append("decoded")
                 yield pa.RecordBatch.from_arrays(columns, names)
 
@@ -170,18 +186,3 @@ def encoded(df: DataFrame, model_file: str, text_col: str = "text", ids_col: str
     new = [F.col("ids").alias(ids_col), *([F.col("decoded").alias(decoded_col)] if decoded_col else [])]
     kept = [F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in df.columns if c not in added]
     return out.select(*kept, *new)
-
-
-def _woven(spans: list[list[str]], long: dict[str, list[int]], cache: IdCache) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of texts in which some spans are too long for the cache."""
-    parts, sizes = [], []
-    for text in spans:
-        size = at = 0
-        for i, span in enumerate([*text, None]):
-            if span is None or span in long:
-                ids = cache.ids_of([text[at:i]])[0]
-                parts += [ids, np.array(long.get(span, []), np.int32)]
-                size += len(parts[-1]) + len(ids)
-                at = i + 1
-        sizes.append(size)
-    return np.concatenate(parts), np.concatenate(([0], np.cumsum(sizes)))

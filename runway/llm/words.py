@@ -92,19 +92,8 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def hash_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, prefixes: tuple[int, ...] = (), fold_case: bool = True) -> Words:
-    """Finds and hashes the words (longest runs of ``word_bytes``) of every text."""
-    value = _FOLDED_VALUE if fold_case else _BYTE_VALUE
-    data, offsets = utf8(texts)
-    inside = word_bytes[data]
-    before = np.concatenate(([False], inside[:-1])) if len(data) else inside
-    cuts = offsets[:-1][offsets[:-1] < len(data)]
-    before[cuts] = False
-    starts = np.flatnonzero(inside & ~before)
-    after = np.concatenate((inside[1:], [False])) if len(data) else inside
-    after[cuts[cuts > 0] - 1] = False
-    ends = np.flatnonzero(inside & ~after) + 1
-    del inside, before, after
+def _hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, value: np.ndarray, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """Hashes of the words from ``starts`` to ``ends``, and of their first bytes."""
     hashes = np.empty(len(starts), np.uint64)
     heads = {k: np.empty(len(starts), np.uint64) for k in prefixes}
     i = 0
@@ -120,9 +109,36 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, prefixes:
         for k, out in heads.items():
             out[i:j] = mixed((sums[np.minimum(e, s + k)] - sums[s]) * down[s])
         i = j
+    return hashes, heads
+
+
+def hash_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, prefixes: tuple[int, ...] = (), fold_case: bool = True) -> Words:
+    """Finds and hashes the words (longest runs of ``word_bytes``) of every text."""
+    data, offsets = utf8(texts)
+    inside = word_bytes[data]
+    before = np.concatenate(([False], inside[:-1])) if len(data) else inside
+    cuts = offsets[:-1][offsets[:-1] < len(data)]
+    before[cuts] = False
+    starts = np.flatnonzero(inside & ~before)
+    after = np.concatenate((inside[1:], [False])) if len(data) else inside
+    after[cuts[cuts > 0] - 1] = False
+    ends = np.flatnonzero(inside & ~after) + 1
+    del inside, before, after
+    hashes, heads = _hashed(data, starts, ends, _FOLDED_VALUE if fold_case else _BYTE_VALUE, prefixes)
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets, heads)
 
 
+def cut_before(texts: pa.Array, spaces: np.ndarray) -> Words:
+    """Every text cut before each run of the bytes ``spaces``, with nothing left out; case counts."""
+    data, offsets = utf8(texts)
+    cut = spaces[data]
+    cut[1:] &= ~spaces[data[:-1]]
+    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(cut)
+    ends = np.append(starts, len(data))[1:]
+    return Words(_hashed(data, starts, ends, _BYTE_VALUE)[0], starts, ends, np.searchsorted(starts, offsets), data, offsets, {})
+
+
 def shingles(words: Words, width: int, partial: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``width`` words, and the text each belongs to.
 
