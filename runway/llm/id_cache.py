@@ -15,7 +15,9 @@ import numpy as np
 from runway.llm.words import Words
 
 #: Ids kept by a worker; all words are forgotten when there are more.
-MOST_IDS = 12_000_000
+MOST_IDS = 4_000_000
+#: New words encoded at a time; bounds what a tokenizer's own result objects take.
+NEW_WORDS = 8_192
 
 
 def gathered(ids: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +48,8 @@ class WordIds:
         new |= at == len(self.known)
         if new.any():
             data = words.data.tobytes()
-            found = self.encode([data[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())])
+            strings = [data[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())]
+            found = list(chain.from_iterable(self.encode(strings[i : i + NEW_WORDS]) for i in range(0, len(strings), NEW_WORDS)))
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             self.known = np.insert(self.known, at[new], hashes[new])
             self.places = np.insert(self.places, at[new], len(self.bounds) - 1 + np.arange(len(found)))
