@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by hashing lines and sentences.
+"""Passages and lines that repeat across documents, found by hashing lines and sentences.
 
 A unit is a line or, within a line, a stretch that begins after a full stop or at a
 capitalised word, so a passage pasted into the middle of a sentence still begins a
@@ -7,6 +7,10 @@ punctuation. A short unit says little by itself ("The end."), so it is hashed to
 with its neighbours: each digest covers the fewest whole units, forwards or backwards,
 that hold at least ``min_words`` words.
 
+Footers, notices and other boilerplate repeat as single lines between changing
+neighbours. So each whole line of ``min_line_words`` words or more has a digest of its
+own too, and goes with its line break. Shorter lines ("The end.") repeat by chance.
+
 Digests are grouped over all documents. The document with the smallest id keeps the
 passage, and it goes from all others; the spans refer to the original text.
 """
@@ -24,6 +28,7 @@ from runway.llm.spans import SPANS, code_points, without_spans
 from runway.llm.words import ALPHANUMERIC, Words, byte_set, hash_words, mixed, powers, slices
 
 MIN_WORDS = 25
+MIN_LINE_WORDS = 3
 _STOPS = byte_set(lambda b: chr(b) in "\n.!?")
 
 
@@ -56,6 +61,24 @@ def _blocks(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return tuple(both[:, key])
 
 
+def _lines(words: Words, min_line_words: int, min_words: int) -> tuple[np.ndarray, ...]:
+    """First word, last word + 1, text, first byte and last byte + 1 of whole lines.
+
+    Lines of ``min_words`` words are left out, since blocks cover them.
+    """
+    breaks = np.flatnonzero(words.data == 10)
+    before = np.searchsorted(breaks, words.starts)
+    owner = words.owners()
+    new = np.concatenate(([True], (before[1:] != before[:-1]) | (owner[1:] != owner[:-1])))
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(owner))
+    kept = (last - first >= min_line_words) & (last - first < min_words)
+    first, last = first[kept], last[kept]
+    of, line = owner[first], before[first]
+    after = np.concatenate(([0], breaks + 1, [len(words.data)]))
+    return first, last, of, np.maximum(after[line], words.offsets[of]), np.minimum(after[line + 1], words.offsets[of + 1])
+
+
 def _digests(words: Words, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     up, down = powers(len(words.hashes) + 1)
     sums = np.zeros(len(words.hashes) + 1, np.uint64)
@@ -63,8 +86,8 @@ def _digests(words: Words, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return mixed((sums[last] - sums[first]) * down[first]).view(np.int64)
 
 
-def _digest_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """``digest, id, version, start, end, again_from`` of every block of every document.
+def _digest_table(docs: DataFrame, min_words: int, min_line_words: int) -> DataFrame:
+    """``digest, id, version, start, end, again_from`` of every block and line of every document.
 
     ``again_from`` is set for later occurrences in the same document: what lies
     from there to ``end`` repeats, the part before still belongs to the first one.
@@ -77,16 +100,18 @@ def _digest_table(docs: DataFrame, min_words: int) -> DataFrame:
                 if not len(words.hashes):
                     continue
                 first, last, of = _blocks(words, min_words)
+                after = np.append(words.starts, len(words.data))
+                ends = np.where(last < words.bounds[of + 1], after[last], words.offsets[of + 1])
+                lines = _lines(words, min_line_words, min_words)
+                first, last, of, starts, ends = map(np.concatenate, zip((first, last, of, after[first], ends), lines))
                 digest = _digests(words, first, last)
                 order = np.lexsort((first, digest, of))
-                first, last, of, digest = first[order], last[order], of[order], digest[order]
+                first, last, of, starts, ends, digest = (x[order] for x in (first, last, of, starts, ends, digest))
                 new = np.concatenate(([True], (digest[1:] != digest[:-1]) | (of[1:] != of[:-1])))[: len(first)]
                 original = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-                after = np.append(words.starts, len(words.data))
-                ends = np.where(last < words.bounds[of + 1], after[last], words.offsets[of + 1])
-                again = after[np.minimum(np.maximum(first, last[original]), last)]
-                again = np.minimum(again, ends)
-                start, end, again = (code_points(words.data, words.offsets, x, of) for x in (after[first], ends, again))
+                over = last[original] > first  # the repeat begins within the first occurrence
+                again = np.where(over, np.minimum(after[np.minimum(last[original], last)], ends), starts)
+                start, end, again = (code_points(words.data, words.offsets, x, of) for x in (starts, ends, again))
                 at = pa.array(of)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(digest), batch.column("id").take(at), batch.column("version").take(at), pa.array(start), pa.array(end), pa.array(again, mask=new)],
@@ -97,14 +122,14 @@ def _digest_table(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(blocks, f"digest bigint, id {kind}, version bigint, start bigint, end bigint, again_from bigint")
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, min_line_words: int = MIN_LINE_WORDS) -> DataFrame:
     """``id, version, removed`` of the documents that lose something.
 
     ``removed`` lists spans of code points of the original text; ``version`` is
     xxhash64 of the text, which tells apart different texts under one id.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
-    table = _digest_table(texts, min_words)
+    table = _digest_table(texts, min_words, min_line_words)
     shared = table.where("again_from is null").groupBy("digest").agg(F.min("id").alias("keeper"), F.max("id").alias("other")).where("keeper < other")
     across = table.join(shared.select("digest", "keeper"), "digest").where("id > keeper").select("id", "version", "start", "end")
     within = table.where("again_from < end").select("id", "version", F.col("again_from").alias("start"), "end")
@@ -112,14 +137,14 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return spans.groupBy("id", "version").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).cast(SPANS).alias("removed"))
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` without the passages that a document with a smaller id, or the same text further up, holds too.
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, min_line_words: int = MIN_LINE_WORDS) -> DataFrame:
+    """``docs`` without the passages and lines that a document with a smaller id, or the same text further up, holds too.
 
     Adds ``removed``, the spans taken out, in code points of the original text
     (null where nothing went). Null and empty texts and rows without an id stay as
     they are; repeated rows with the same id and text count as one document and get
     the same result each. The number of rows does not change.
     """
-    spans = repeated_spans(docs, id_col, text_col, min_words).withColumnsRenamed({"id": "_id", "version": "_version"})
+    spans = repeated_spans(docs, id_col, text_col, min_words, min_line_words).withColumnsRenamed({"id": "_id", "version": "_version"})
     same = (docs[id_col] == spans["_id"]) & (F.xxhash64(docs[text_col]) == spans["_version"])
     return without_spans(docs.join(spans, same, "left").drop("_id", "_version"), text_col, "removed")

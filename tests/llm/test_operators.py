@@ -111,6 +111,20 @@ def test_repeated_passages_go_from_later_documents(spark, odd_texts):
     assert out[8].text == texts[8] and len(out[9].text) < 100  # the second copy of a long text
 
 
+def test_short_repeated_lines_go_whole(spark):
+    rng = random.Random(8)
+    own = [words(rng, 40) for _ in range(4)]
+    footer = "- (Sent from é, all rights reserved.)"
+    texts = [
+        f"{own[0]}\n{footer}\nThe end.",
+        f"{own[1]}\r\n{footer.replace("all rights", "All Rights")}\r\n\"{own[2]}\"\nThe end.",
+        f"{footer}\n{own[3]}\nOne line twice\n\nOne line twice",
+        f"He wrote: {footer}",
+    ]
+    out = {r.doc_id: r.text for r in without_repeats(table(spark, texts)).collect()}
+    assert out == {0: texts[0], 1: f"{own[1]}\r\n\"{own[2]}\"\nThe end.", 2: f"{own[3]}\nOne line twice\n\n", 3: texts[3]}
+
+
 def test_spans_are_cut_out(spark):
     df = spark.createDataFrame([(1, "abcdef", [(1, 3), (2, 4)]), (2, None, [(0, 1)]), (3, "é🙂x", [(1, 2)]), (4, "k", None)], "i int, text string, s array<struct<start:bigint,end:bigint>>")
     assert {r.i: r.text for r in without_spans(df, "text", "s").collect()} == {1: "aef", 2: None, 3: "éx", 4: "k"}
