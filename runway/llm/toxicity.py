@@ -9,7 +9,9 @@
 3. A linear classifier over the terms learns those probabilities. It alone scores texts.
 
 Models are fitted on the driver from a bounded sample of labelled texts; terms are
-counted, and all texts scored, in parallel.
+counted, and all texts scored, in parallel. The sample may hold another share of toxic
+texts than all labelled ones do, so each sampled text counts as often as there are
+labelled texts of its class for it.
 """
 
 from __future__ import annotations
@@ -78,19 +80,39 @@ def _terms_in(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return key[order] // (len(terms) + 1), key[order] % (len(terms) + 1), value[order]
 
 
-def _sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, mark_col: str) -> DataFrame:
-    """``text, mark`` of labelled documents, up to ``SAMPLE_PER_CLASS`` of each class, each text once."""
-    parts = []
-    for mark in (0, 1):
-        own = labels.where(F.col(mark_col) == mark).select(F.col(id_col), F.lit(mark).alias("mark")).where(F.col(id_col).isNotNull())
-        parts.append(own.orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_PER_CLASS))
-    chosen = F.broadcast(parts[0].union(parts[1]).groupBy(id_col).agg(F.max("mark").alias("mark")))
-    texts = docs.select(id_col, F.col(text_col).alias("text")).where("text is not null").join(chosen, id_col)
-    return written(texts.groupBy("text").agg(F.max("mark").alias("mark")), "labelled")
+def _sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, mark_col: str) -> tuple[DataFrame, np.ndarray]:
+    """``text, mark`` of up to ``SAMPLE_PER_CLASS`` labelled texts of each class, and the number of all such texts by class.
 
+    Each text counts once, however many documents hold it.
+    """
+    mark = F.when(F.col(mark_col) == 1, 1).when(F.col(mark_col) == 0, 0)
+    marks = labels.select(F.col(id_col), mark.alias("mark")).where(F.col(id_col).isNotNull() & F.col("mark").isNotNull())
+    texts = docs.select(id_col, F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest")).where("text is not null")
+    labelled = texts.select(id_col, "digest").join(marks, id_col).groupBy("digest").agg(F.max("mark").alias("mark"))
+    labelled = written(labelled, "labelled-digests")
+    parts = [labelled.where(F.col("mark") == mark).orderBy("digest").limit(SAMPLE_PER_CLASS) for mark in (0, 1)]
+    chosen = F.broadcast(parts[0].union(parts[1]))
+    sample = texts.select("text", "digest").join(chosen, "digest").groupBy("text").agg(F.max("mark").alias("mark"))
+    return written(sample, "labelled"), _by_class(labelled)
+
+
+def _by_class(marked: DataFrame) -> np.ndarray:
+    """The number of rows marked 0, and of those marked 1."""
+    return np.array(marked.agg(F.count_if(F.col("mark") == 0), F.count_if(F.col("mark") == 1)).first(), float)
+
+
+def _evidence(a: F.Column, b: F.Column, share: float) -> F.Column:
+    """Likelihood ratio statistic of a term in ``a`` marked and ``b`` other texts, where ``share`` of all texts are marked."""
+    part = lambda n, expected: F.when(n > 0, n * F.log(n / (a + b) / expected)).otherwise(0.0)
+    return 2 * (part(a, share) + part(b, 1 - share))
 
-def _find_terms(sample: DataFrame, n_marked: int, n_other: int) -> np.ndarray:
-    """The terms that tell marked texts best, by their likelihood ratio statistic."""
+
+def _find_terms(sample: DataFrame, sampled: np.ndarray, every: np.ndarray) -> np.ndarray:
+    """The terms that tell marked texts best, by their likelihood ratio statistic.
+
+    Whether chance explains a term is judged by the ``sampled`` texts of each class; how
+    much it tells, by the numbers that follow from them for ``every`` labelled text.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -107,11 +129,10 @@ def _find_terms(sample: DataFrame, n_marked: int, n_other: int) -> np.ndarray:
                     yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(marked), pa.array(every - marked)], ["term", "a", "b"])
 
     counts = sample.mapInArrow(count, "term bigint, a bigint, b bigint").groupBy("term").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-    share = n_marked / max(1, n_marked + n_other)
-    own, rest = F.col("a") / (F.col("a") + F.col("b")), F.col("b") / (F.col("a") + F.col("b"))
-    part = lambda n, observed, expected: F.when(n > 0, n * F.log(observed / expected)).otherwise(0.0)
-    evidence = 2 * (part(F.col("a"), own, share) + part(F.col("b"), rest, 1 - share)) if 0 < share < 1 else F.lit(0.0)
-    best = counts.withColumn("evidence", evidence).where((F.col("evidence") >= LEAST_EVIDENCE) & (own > max(0.5, share)))
+    a, b = (F.col(c) * F.lit(float(n)) for c, n in zip("ab", (every / sampled)[::-1]))
+    share = float(every[1] / every.sum())
+    certain = _evidence(F.col("a"), F.col("b"), float(sampled[1] / sampled.sum())) >= LEAST_EVIDENCE
+    best = counts.where(certain & (a / (a + b) > max(0.5, share))).withColumn("evidence", _evidence(a, b, share))
     rows = best.orderBy(F.desc("evidence"), "term").limit(MOST_TERMS).select("term").toPandas()
     return np.sort(rows["term"].to_numpy(np.int64).view(np.uint64))
 
@@ -136,25 +157,27 @@ def _votes(texts: pa.Array, marks: np.ndarray, found: tuple[np.ndarray, np.ndarr
     return np.concatenate((votes, np.stack(patterns, axis=1).astype(np.int8)), axis=1)
 
 
-def label_model(votes: np.ndarray, prior: float, steps: int = 50) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def label_model(votes: np.ndarray, prior: float, steps: int = 50, each: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The probability of class 1 for each row, each voter's vote rates by class, and the voters' weights.
 
     Rates are estimated by expectation maximisation, starting from the last voter, the
     given marks, whose error rate is a parameter and whose weight is 1. Another voter's weight is one over the number of voters that it amounts to: itself, and every other
-    one to the degree in which their votes correlate within the classes.
+    one to the degree in which their votes correlate within the classes. ``each`` says how
+    many texts each row stands for (one by default).
     """
+    each = np.ones(len(votes)) if each is None else each
     ballots = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(float)
     belief = 0.5 + 0.45 * votes[:, -1]
     weights = np.ones(votes.shape[1])
     rates = np.zeros((2, votes.shape[1], 3))
     for step in range(steps):
-        for label, share in enumerate((1 - belief, belief)):
+        for label, share in enumerate(((1 - belief) * each, belief * each)):
             rates[label] = (np.einsum("n,nvk->vk", share, ballots) + 0.1) / (share.sum() + 0.3)
         rates[:, -1] = [[1 - MARK_ERROR, 0.5, MARK_ERROR], [MARK_ERROR, 0.5, 1 - MARK_ERROR]]
         if step % 10 == 9:
             rest = votes - np.einsum("nl,lv->nv", np.stack((1 - belief, belief), axis=1), rates[:, :, 2] - rates[:, :, 0])
-            spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
-            alike = np.abs(rest.T @ rest / len(votes) / np.outer(spread, spread))
+            spread = np.sqrt(np.average(rest**2, axis=0, weights=each)) + 1e-9
+            alike = np.abs(rest.T * each @ rest / each.sum() / np.outer(spread, spread))
             np.fill_diagonal(alike, 1)
             weights = 1 / alike.sum(axis=1)
             weights[-1] = 1
@@ -163,15 +186,18 @@ def label_model(votes: np.ndarray, prior: float, steps: int = 50) -> tuple[np.nd
     return belief, rates, weights
 
 
-def _linear(of: np.ndarray, term: np.ndarray, value: np.ndarray, belief: np.ndarray, n_terms: int, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression on probabilities, with weights kept small, by accelerated gradient steps."""
+def _linear(of: np.ndarray, term: np.ndarray, value: np.ndarray, belief: np.ndarray, each: np.ndarray, n_terms: int, steps: int = 400) -> tuple[np.ndarray, float]:
+    """Logistic regression on probabilities, with weights kept small, by accelerated gradient steps.
+
+    ``each`` says how many texts each one stands for.
+    """
     n, size = len(belief), 1 + float(np.bincount(of, value).max())
     weights, bias, ahead, ahead_bias = np.zeros(n_terms), 0.0, np.zeros(n_terms), 0.0
-    decay = RIDGE / n
-    rates = 1 / (size * np.bincount(term, value, n_terms) / n / 4 + decay)  # rare terms take larger steps
+    part, decay = each / each.sum(), RIDGE / each.sum()
+    rates = 1 / (size * np.bincount(term, value * part[of], n_terms) / 4 + decay)  # rare terms take larger steps
     for step in range(steps):
         guess = 1 / (1 + np.exp(-(np.bincount(of, ahead[term] * value, n) + ahead_bias)))
-        error = (guess - belief) / n
+        error = (guess - belief) * part
         new, new_bias = ahead - rates * (np.bincount(term, error[of] * value, n_terms) + decay * ahead), ahead_bias - 4 / size * error.sum()
         pace = step / (step + 3)
         ahead, ahead_bias = new + pace * (new - weights), new_bias + pace * (new_bias - bias)
@@ -186,13 +212,14 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     marked text, or any other, there is nothing to tell apart: every text then scores the
     share of marked ones.
     """
-    sample = _sample(docs, labels, id_col, text_col, mark_col)
-    n, marked = sample.agg(F.count("*"), F.coalesce(F.sum("mark"), F.lit(0))).first()
-    share = min(max((marked + 0.01) / (n + 1), 1e-4), 1 - 1e-4)
+    sample, every = _sample(docs, labels, id_col, text_col, mark_col)
+    sampled = _by_class(sample)
+    n = int(sampled.sum())
+    share = min(max((every[1] + 0.01) / (every.sum() + 1), 1e-4), 1 - 1e-4)
     nothing = Classifier(np.zeros(0, np.uint64), np.zeros(1), float(np.log(share / (1 - share))))
-    if not 0 < marked < n:
+    if not sampled.all():
         return nothing
-    terms = _find_terms(sample, marked, n - marked)
+    terms = _find_terms(sample, sampled, every)
     if not len(terms):
         return nothing
 
@@ -209,8 +236,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     votes = np.frombuffer(b"".join(rows["votes"].to_pylist()), np.int8).reshape(n, -1)
     held = rows["terms"].combine_chunks()
     of = np.repeat(np.arange(n), pa.compute.list_value_length(held).to_numpy())
-    belief, _, _ = label_model(votes, share)
-    weights, bias = _linear(of, held.flatten().to_numpy(), rows["values"].combine_chunks().flatten().to_numpy(), belief, len(terms) + 1)
+    each = (every / sampled)[(votes[:, -1] == 1).astype(int)]
+    belief, _, _ = label_model(votes, share, each=each)
+    weights, bias = _linear(of, held.flatten().to_numpy(), rows["values"].combine_chunks().flatten().to_numpy(), belief, each, len(terms) + 1)
     return Classifier(terms, weights, bias)
 
 

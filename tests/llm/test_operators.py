@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from runway.llm import chat_templates as chat
+from runway.llm import toxicity
 from runway.llm.decontamination import benchmark_hits
 from runway.llm.fingerprints import containment, merged, resemblance, with_fingerprint
 from runway.llm.licence_texts import LICENCES
@@ -235,6 +236,21 @@ def test_toxicity_is_learnt_and_held_out_texts_agree(spark):
     assert all(r.toxicity < 0.5 for r in scored(docs, fit(docs, labels.limit(0))).collect())
 
 
+def test_toxicity_keeps_the_class_mix_of_all_labels(spark, monkeypatch):
+    rng = random.Random(9)
+    texts, marks = [], []
+    for i in range(2000):  # the insult "zzgrub" is made up; most texts with "murk" are clean
+        toxic = i % 10 == 0
+        murky = i % 20 == 0 if toxic else i % 9 == 1
+        texts.append(" ".join([words(rng, 20), *["zzgrub"] * (toxic and not murky), *["murk"] * murky]))
+        marks.append((i, int(toxic)))
+    docs, labels = table(spark, texts), spark.createDataFrame(marks, "doc_id bigint, toxic int")
+    tried = table(spark, [words(rng, 20) + " murk", words(rng, 20) + " zzgrub"])
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_CLASS", 200)
+    murk, insult = (r.toxicity for r in scored(tried, fit(docs, labels)).orderBy("doc_id").collect())
+    assert murk < 0.5 and insult > 0.7
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     assert near_duplicates(none).count() == without_repeats(none).count() == with_fingerprint(none).count() == 0
