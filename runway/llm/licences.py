@@ -43,9 +43,14 @@ def canonical(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession, texts: dict[str, list[str]] = LICENCES) -> DataFrame:
-    """``licence_id, digest`` of the given texts (a name may have several)."""
+    """``licence_id, digest`` of the given texts (a name may have several).
+
+    The digests are worked out at once, so that later plans don't carry the long texts.
+    """
     rows = [F.struct(F.lit(name).alias("licence_id"), F.lit(text).alias("text")) for name, versions in texts.items() for text in versions]
-    return spark.range(1).select(F.inline(F.array(*rows))).select("licence_id", F.md5(canonical(F.col("text"))).alias("digest")).distinct()
+    found = spark.range(1).select(F.inline(F.array(*rows))).select("licence_id", F.md5(canonical(F.col("text"))).alias("digest")).distinct().collect()
+    digests = [F.struct(F.lit(r.licence_id).alias("licence_id"), F.lit(r.digest).alias("digest")) for r in found]
+    return spark.range(1).select(F.inline(F.array(*digests)))
 
 
 def licence_matches(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from runway.llm import chat_templates as chat
-from runway.llm import toxicity
+from runway.llm import licence_texts, toxicity
 from runway.llm.decontamination import benchmark_hits
 from runway.llm.fingerprints import containment, merged, resemblance, with_fingerprint
 from runway.llm.licence_texts import LICENCES
@@ -166,6 +166,16 @@ def test_licences_are_found_in_other_spellings(spark):
     assert sorted((r.doc_id, r.licence_id, r.line) for r in found) == [(0, "MIT", 0), (1, "MIT", 2), (6, "MIT", 0)]
 
 
+def test_long_licences_are_found_whole(spark):
+    names = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"]
+    folder = os.path.join(os.path.dirname(licence_texts.__file__), "licence_files")
+    texts = [open(os.path.join(folder, f"{name}.txt"), encoding="utf-8").read() for name in names]
+    filled = texts[0].replace("[yyyy] [name of copyright owner]", "2020 Somebody Made-Up")
+    terms = texts[3][: texts[3].index("How to Apply These Terms")].replace("\n", "\r\n")
+    found = licence_matches(table(spark, [*texts, filled, terms, texts[4][:9000]]), known_licences(spark)).where("line = 0").collect()
+    assert sorted((r.doc_id, r.licence_id) for r in found) == [*enumerate(names), (9, "Apache-2.0"), (10, "GPL-2.0-only")]
+
+
 def test_piece_ids_are_those_of_the_library(spark, odd_texts):
     import sentencepiece
 
