@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from runway.llm.decontamination import benchmark_hits
 from runway.llm.licences import known_licences, licence_matches
 from runway.llm.near_duplicates import near_duplicates
+from runway.llm.ngram_join import similar_documents
 from runway.llm.piece_encoding import encoded
 from runway.llm.repeated_passages import without_repeats
 from runway.llm.sharding import interleaved_shards
@@ -112,3 +113,8 @@ def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the passages that an earlier document holds too, and where these were."""
     return without_repeats(corpus_table(spark, data_dir, "documents")).select("doc_id", "text", "removed")
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that share at least 80 % of their runs of five words, directly or through others."""
+    return similar_documents(corpus_table(spark, data_dir, "documents")).drop("node")

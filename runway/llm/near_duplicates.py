@@ -8,41 +8,27 @@
    pairs share an index key. (At a similarity of 0.8 signatures differ in 12 values
    on average; a pair with more than 19 still meets in some chunk as a rule, and is
    missed with a probability of about 0.00003.)
-3. Nodes that share keys, directly or through others, form clusters, and all links lie
-   within them. A cluster's full sets are compared with matrix products, block against
-   block, and each pair of blocks hands on no more links than it has members. Blocks are
-   of bounded size, so a large cluster becomes many tasks and no pair is ever a row.
+3. Nodes that share a key are only taken together if their signatures differ in at most 19
+   values, so that unlike texts which meet by chance don't form clusters. Within the
+   clusters full sets are compared. No pair is ever a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runway.llm.components import connected
+from runway.llm.set_links import classes, close_links, text_sets
 from runway.llm.tables import written
-from runway.llm.words import ALPHANUMERIC, distinct, hash_words, mixed, shingles, slices
+from runway.llm.words import ALPHANUMERIC, mixed, slices
 
 CHUNKS, CHUNK_VALUES, VALUE_BYTES = 10, 6, 2
-#: Members of a block, on average; two blocks are compared at a time.
-BLOCK = 300
-#: Shingles in each matrix product.
-COLUMNS = 4096
-
-
-def _sets(texts: pa.Array, width: int, word_bytes: np.ndarray):
-    """Distinct shingles of each text, their owners, counts, and the id of each set."""
-    hashes, owner = distinct(*shingles(hash_words(texts, word_bytes), width))
-    counts = np.bincount(owner, minlength=len(texts))
-    totals = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(mixed(hashes), out=totals[1:])
-    ends = np.cumsum(counts)
-    ids = mixed(totals[ends] - totals[ends - counts] + counts.astype(np.uint64)).view(np.int64)
-    return hashes, owner, counts, ids
+#: Values in which the signatures of linked texts may differ.
+MOST_DIFFERENT = 2 * CHUNKS - 1
 
 
 def _signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -65,7 +51,7 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, width: int, word_b
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
-                hashes, _, counts, ids = _sets(batch.column("text"), width, word_bytes)
+                hashes, _, counts, ids = text_sets(batch.column("text"), width, word_bytes)
                 rows = iter(_signatures(hashes, counts)) if len(hashes) else iter(())
                 signature = [next(rows).tobytes() if n else None for n in counts]
                 yield pa.RecordBatch.from_arrays(
@@ -93,33 +79,15 @@ def _index_keys() -> F.Column:
     ])
 
 
-def _links(group: pa.Table, percent: int) -> pa.Table:
-    """The similar pairs among the members of ``group``, reduced to one link a member."""
-    lists = group.column("shingles").combine_chunks()
-    sizes = pa.compute.list_value_length(lists).to_numpy()
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    _, column, uses = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    several = uses[column] > 1
-    owner, column = owner[several], (np.cumsum(uses > 1) - 1)[column[several]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    common = np.zeros((len(sizes), len(sizes)), np.float32)
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
-        part = slice(*np.searchsorted(column, (first, first + COLUMNS)))
-        held = np.zeros((len(sizes), COLUMNS), np.float32)
-        held[owner[part], column[part] - first] = 1
-        common += held @ held.T
-    common = common.astype(np.int64)
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    np.fill_diagonal(linked, True)
-    label = np.arange(len(sizes))
-    while True:
-        least = np.where(linked, label[None, :], len(sizes)).min(axis=1)
-        if (least == label).all():
-            break
-        label = least
-    nodes = group.column("node").combine_chunks()
-    return pa.table({"a": nodes, "b": nodes.take(pa.array(label))})
+def _alike(entries: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Whether signatures differ in no more values than allowed."""
+    values = np.frombuffer(b"".join(entries["signature"].to_pylist()), np.uint16).reshape(-1, CHUNKS * CHUNK_VALUES)
+
+    def close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        parts = np.array_split(np.arange(len(a)), 1 + len(a) // 100_000)
+        return np.concatenate([(values[a[p]] != values[b[p]]).sum(axis=1) <= MOST_DIFFERENT for p in parts])
+
+    return close
 
 
 def near_duplicates(
@@ -143,38 +111,11 @@ def near_duplicates(
     sketches = written(shingle_sets(docs, id_col, text_col, width, word_bytes), "sketches")
     nodes = written(sketches.where("signature is not null").groupBy("node", "signature").agg(F.min("id").alias("id")), "nodes")
     entries = nodes.select("node", F.explode(_index_keys()).alias("key"))
-    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    index = written(entries.join(shared.hint("merge"), "key"), "index")
-
-    def shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                hashes, _, counts, ids = _sets(batch.column("text"), width, word_bytes)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), pa.array(hashes.view(np.int64)))
-                own = pa.array(ids == batch.column("node").to_numpy())
-                yield pa.RecordBatch.from_arrays([batch.column("node"), lists], ["node", "shingles"]).filter(own)
-
-    hubs = index.groupBy("key").agg(F.min("node").alias("b"))
-    clusters = connected(index.join(hubs, "key").select(F.col("node").alias("a"), "b").distinct())
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    ids = nodes.select("node", F.col("id").alias(id_col))
-    wanted = written(clusters.join(blocks, "component").join(ids, "node"), "clusters")
-
-    # The wanted documents grow with the corpus, so their ids are never broadcast.
-    texts = docs.select(id_col, F.col(text_col).alias("text")).join(wanted.select(id_col, "node").hint("merge"), id_col).select("node", "text")
-    sets = texts.mapInArrow(shingle_lists, "node bigint, shingles array<bigint>")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    members = sets.join(wanted.select("node", "component", "blocks"), "node").withColumn("own", own)
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    pairs = members.select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "shingles")
-    found = pairs.groupBy("component", "low", "high").applyInArrow(lambda group: _links(group, percent), "a bigint, b bigint")
-    labels = connected(written(found.distinct(), "confirmed"))
-
-    named = nodes.join(labels, "node", "left")
-    named = written(named.select("node", "id", F.coalesce("component", "node").alias("component")), "named")
-    first = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    classes = named.join(first, "component").select("node", "component_id")
+    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    index = entries.join(shared.hint("merge"), "key").join(nodes.select("node", "signature").hint("merge"), "node")
+    links = written(close_links(written(index, "index"), _alike), "near-links")
+    found = classes(docs, nodes.select("node", "id"), links, id_col, text_col, width, percent, word_bytes)
     empty = F.col("n_shingles") == 0
-    return sketches.join(classes, "node", "left").select(
+    return sketches.join(found, "node", "left").select(
         F.col("id").alias(id_col), "n_shingles", "node", F.when(empty, F.col("id")).otherwise(F.col("component_id")).alias("component_id")
     )
