@@ -41,9 +41,9 @@ def running_sums(rows: DataFrame, group: str, place: str, sums: dict[str, str])
     ``place`` is a whole number, and no two rows of a group share one.
     """
     rows = rows.withColumn("_run", F.floor(F.col(place) / RUN))
-    runs = rows.groupBy(group, "_run").agg(*[F.sum(c).alias(f"_{name}") for c, name in sums.items()])
+    runs = rows.groupBy(group, "_run").agg(*[F.sum(c).alias(f"_before_{name}") for c, name in sums.items()])
     earlier = Window.partitionBy(group).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select(group, "_run", *[F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0)).alias(f"_{name}") for name in sums.values()])
+    runs = runs.select(group, "_run", *[F.coalesce(F.sum(f"_before_{name}").over(earlier), F.lit(0)).alias(f"_before_{name}") for name in sums.values()])
     here = Window.partitionBy(group, "_run").orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumns({name: F.sum(c).over(here) for c, name in sums.items()}).join(runs, [group, "_run"])
-    return rows.withColumns({name: F.col(name) + F.col(f"_{name}") for name in sums.values()}).drop("_run", *[f"_{name}" for name in sums.values()])
+    return rows.withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in sums.values()}).drop("_run", *[f"_before_{name}" for name in sums.values()])
