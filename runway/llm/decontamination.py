@@ -18,8 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runway.llm.spans import SPANS, code_points, span_lists
+from runway.llm.tables import column
 from runway.llm.words import ALPHANUMERIC, hash_words, slices
 
 #: Every suffix position divisible by this is stored.
@@ -195,8 +197,8 @@ def _pass(docs: DataFrame, phrases: Phrases, item_type: str) -> DataFrame:
                     ["row", "text", "n_words", "hits", "spans", "item_ids", "found"],
                 )
 
-    row = docs.schema["row"].dataType.simpleString()
-    schema = f"row {row}, text string, n_words bigint, hits {SPANS}, spans {SPANS}, item_ids array<{item_type}>, found array<{item_type}>"
+    added = f"text string, n_words bigint, hits {SPANS}, spans {SPANS}, item_ids array<{item_type}>, found array<{item_type}>"
+    schema = StructType([docs.schema["row"], *StructType.fromDDL(added).fields])
     return docs.mapInArrow(scan, schema).withColumn("item_ids", F.array_union("item_ids", "found")).drop("found")
 
 
@@ -219,7 +221,7 @@ def benchmark_hits(
     texts = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
     item_type = texts.schema["item"].dataType.simpleString()
     blocks = 1 + int(texts.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col])
+    row = F.struct(*[column(c) for c in docs.columns if c != text_col])
     out = docs.select(
         row.alias("row"), F.col(text_col).alias("text"), F.lit(0).cast("bigint").alias("n_words"),
         F.array().cast(SPANS).alias("hits"), F.array().cast(SPANS).alias("spans"), F.array().cast(f"array<{item_type}>").alias("item_ids"),

@@ -1,97 +1,87 @@
 """Document fingerprints: every shingle hash below a fixed fraction of the hash range.
 
-Two such sketches cut off at the same bound hold comparable samples of the two
-documents' shingles however unequal their lengths are, so resemblance and containment
-can be estimated, and the sketch of a joined text is the union of the sketches. Short
-documents would keep too little, so the bound is raised for them until it lets through
-the 128 smallest hashes (or all); a comparison uses the lower of the two bounds.
-
-A fingerprint is a string of 8-digit hexadecimal numbers: the bound, then the hashes
-below it in ascending order.
+The bound is the same for every text, so two fingerprints are samples of the two documents'
+shingles that can be compared however unequal their lengths are. Resemblance and
+containment can be estimated from them, and the fingerprint of a joined text is the union of
+the fingerprints. The error shrinks with the length: a text of 400 words has about 100
+hashes in its fingerprint, which gives similarities to within 0.05 or so. Of very short
+texts few hashes are kept, or none.
+
+A fingerprint is a string of 8-digit hexadecimal numbers, the kept hashes in ascending order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructType
 
-from runway.llm.words import ALPHANUMERIC, hash_words, shingles, slices
+from runway.llm.tables import with_text_columns
+from runway.llm.words import ALPHANUMERIC, hash_words, shingles
 
-FRACTION = 1 / 8
-AT_LEAST = 128
+#: Share of all shingles that a fingerprint keeps.
+FRACTION = 1 / 4
 WIDTH = 5
 _TOP = 0xFFFFFFFF
 
 
-def _sketch(hashes: np.ndarray) -> str:
-    """``hashes``: the distinct 32-bit shingle hashes of a text, ascending."""
-    bound = int(_TOP * FRACTION)
-    if np.searchsorted(hashes, bound) < AT_LEAST:
-        bound = int(hashes[AT_LEAST]) if len(hashes) > AT_LEAST else _TOP
-    kept = hashes[: np.searchsorted(hashes, bound)]
-    return np.concatenate(([bound], kept)).astype(">u4").tobytes().hex()
+def text_sketches(texts: pa.Array) -> list[np.ndarray]:
+    """The kept hashes of each text, distinct and ascending."""
+    hashes, owner = shingles(hash_words(texts, ALPHANUMERIC), WIDTH, partial=True)
+    hashes >>= np.uint64(32)
+    kept = hashes < np.uint64(int(_TOP * FRACTION))
+    key = np.unique((owner[kept].astype(np.uint64) << np.uint64(32)) | hashes[kept])
+    bounds = np.searchsorted(key >> np.uint64(32), np.arange(len(texts) + 1))
+    return np.split((key & np.uint64(_TOP)).astype(np.uint32), bounds[1:-1])
+
+
+def as_text(sketch: np.ndarray) -> str:
+    return sketch.astype(">u4").tobytes().hex()
+
+
+def _parsed(fingerprint: str | None) -> np.ndarray:
+    return np.frombuffer(bytes.fromhex(fingerprint or ""), ">u4")
 
 
 def with_fingerprint(df: DataFrame, text_col: str = "text", fingerprint_col: str = "fingerprint") -> DataFrame:
     """``df`` with the fingerprint of each whole text.
 
     Shingles are runs of five words without case and punctuation, and the shorter runs
-    at the beginning. Null, empty and wordless texts have no hashes in their fingerprint.
+    at the beginning. Null, empty and wordless texts have an empty fingerprint.
     The order of the rows within each partition is kept.
     """
+    added = StructType().add(fingerprint_col, "string")
+    return with_text_columns(df, text_col, added, lambda texts: [pa.array(map(as_text, text_sketches(texts)), pa.string())])
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                hashes, owner = shingles(hash_words(batch.column("text"), ALPHANUMERIC), WIDTH, partial=True)
-                low = np.minimum(hashes >> np.uint64(32), np.uint64(_TOP - 1))
-                key = np.unique((owner.astype(np.uint64) << np.uint64(32)) | low)
-                bounds = np.searchsorted(key >> np.uint64(32), np.arange(len(batch) + 1))
-                key &= np.uint64(_TOP)
-                prints = [_sketch(key[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), pa.array(prints, pa.string())], ["row", "text", "print"])
 
-    names = [c for c in df.columns if c not in (text_col, fingerprint_col)]
-    packed = df.select(F.struct(F.lit(True), *[F.col(f"`{c}`") for c in names]).alias("row"), F.col(text_col).alias("text"))
-    out = packed.mapInArrow(sketch, f"row {packed.schema['row'].dataType.simpleString()}, text string, print string")
-    return out.select(*[F.col(f"row.`{c}`").alias(c) for c in names], F.col("text").alias(text_col), F.col("print").alias(fingerprint_col))
+def resemblance_of(a: np.ndarray, b: np.ndarray) -> float:
+    """Estimated Jaccard similarity of two texts; 1 if neither has any hash to compare."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both / (len(a) + len(b) - both) if len(a) + len(b) else 1.0
 
 
-def _parsed(fingerprint: str | None) -> tuple[int, np.ndarray]:
-    numbers = np.frombuffer(bytes.fromhex(fingerprint or f"{_TOP:08x}"), ">u4")
-    return int(numbers[0]), numbers[1:]
+def containment_of(a: np.ndarray, b: np.ndarray) -> float:
+    """Estimated share of the first text's shingles that the second holds too; 0 if it has no hash to compare."""
+    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else 0.0
 
 
-def _common(a: str | None, b: str | None) -> tuple[int, int, int]:
-    """Hashes of both, of the first and of the second below the lower bound."""
-    (bound_a, of_a), (bound_b, of_b) = _parsed(a), _parsed(b)
-    bound = min(bound_a, bound_b)
-    of_a, of_b = of_a[: np.searchsorted(of_a, bound)], of_b[: np.searchsorted(of_b, bound)]
-    return len(np.intersect1d(of_a, of_b, assume_unique=True)), len(of_a), len(of_b)
+def resemblance(a: str, b: str) -> F.Column:
+    """Estimated Jaccard similarity from two columns of fingerprints."""
+    return F.pandas_udf(lambda x, y: _series(resemblance_of, x, y), DoubleType())(a, b)
 
 
-@F.pandas_udf(DoubleType())
-def resemblance(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Estimated Jaccard similarity of two texts from their fingerprints; 1 for two texts without words."""
-    counts = [_common(x, y) for x, y in zip(a, b)]
-    return pd.Series([both / (n + m - both) if n + m else float(x == y) for (both, n, m), x, y in zip(counts, a, b)], dtype="float64")
+def containment(a: str, b: str) -> F.Column:
+    """Estimated share of the first column's texts that the second column's hold too."""
+    return F.pandas_udf(lambda x, y: _series(containment_of, x, y), DoubleType())(a, b)
 
 
-@F.pandas_udf(DoubleType())
-def containment(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Estimated share of the first text's shingles that the second holds too; 0 if none can be compared."""
-    counts = [_common(x, y) for x, y in zip(a, b)]
-    return pd.Series([both / n if n else 0.0 for both, n, _ in counts], dtype="float64")
+def _series(compare, a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([compare(_parsed(x), _parsed(y)) for x, y in zip(a, b)], dtype="float64")
 
 
 def merged(a: str, b: str) -> str:
     """The fingerprint of both texts' shingles together."""
-    (bound_a, of_a), (bound_b, of_b) = _parsed(a), _parsed(b)
-    bound, both = min(bound_a, bound_b), np.union1d(of_a, of_b)
-    return np.concatenate(([bound], both[: np.searchsorted(both, bound)])).astype(">u4").tobytes().hex()
+    return as_text(np.union1d(_parsed(a), _parsed(b)))

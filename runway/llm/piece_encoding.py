@@ -22,10 +22,11 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from runway.llm.id_cache import WordIds, gathered
-from runway.llm.words import byte_set, cut_before, slices
+from runway.llm.tables import with_text_columns
+from runway.llm.words import byte_set, cut_before
 
 SPACE = "▁"
 #: Letters or other signs, with the spaces before them.
@@ -61,7 +62,7 @@ class PieceModel:
         self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
         self.spelled_at = np.concatenate(([0], np.cumsum([len(b) for b in spelled])))
         self.apart = lru_cache(1 << 18)(self._apart)
-        self.span_ids = lru_cache(1 << 19)(self.encode)
+        self.span_ids = lru_cache(1 << 16)(self.encode)
 
     def _apart(self, left: str, right: str) -> bool:
         """Whether the merges leave the two pieces apart."""
@@ -162,27 +163,15 @@ def encoded(df: DataFrame, model_file: str, text_col: str = "text", ids_col: str
     with open(model_file, "rb") as file:
         model = df.sparkSession.sparkContext.broadcast(file.read())
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(texts: pa.Array) -> list[pa.Array]:
         pieces, cache = _worker_model(model.value)
         spaces = byte_set(lambda b: pieces.parts and b == ord(" "))
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                texts = pa.compute.fill_null(batch.column("text"), "")
-                if pieces.prefix:
-                    texts = pa.compute.if_else(pa.compute.equal(texts, ""), "", pa.compute.binary_join_element_wise(" ", texts, ""))
-                ids, bounds = cache.ids_of(cut_before(texts, spaces))
-                columns = [batch.column("row"), batch.column("text"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))]
-                names = ["row", "text", "ids"]
-                if decoded_col:
-                    columns.append(pieces.decoded(ids, bounds))
-                    names.append("decoded")
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    added = {ids_col, decoded_col}
-    rest = [c for c in df.columns if c != text_col and c not in added]
-    packed = df.select(F.struct(F.lit(True), *[F.col(f"`{c}`") for c in rest]).alias("row"), F.col(text_col).alias("text"))
-    kind = packed.schema["row"].dataType.simpleString()
-    out = packed.mapInArrow(encode, f"row {kind}, text string, ids array<int>" + ", decoded string" * bool(decoded_col))
-    new = [F.col("ids").alias(ids_col), *([F.col("decoded").alias(decoded_col)] if decoded_col else [])]
-    kept = [F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in df.columns if c not in added]
-    return out.select(*kept, *new)
+        texts = pa.compute.fill_null(texts, "")
+        if pieces.prefix:
+            texts = pa.compute.if_else(pa.compute.equal(texts, ""), "", pa.compute.binary_join_element_wise(" ", texts, ""))
+        ids, bounds = cache.ids_of(cut_before(texts, spaces))
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+        return [lists, pieces.decoded(ids, bounds)] if decoded_col else [lists]
+
+    added = StructType().add(ids_col, ArrayType(IntegerType()))
+    return with_text_columns(df, text_col, added.add(decoded_col, "string") if decoded_col else added, encode)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runway.llm.spans import SPANS, code_points, without_spans
+from runway.llm.tables import column, packed, unpacked
 from runway.llm.words import ALPHANUMERIC, Words, byte_set, hash_words, mixed, powers, slices
 
 MIN_WORDS = 25
@@ -140,11 +141,13 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, min_line_words: int = MIN_LINE_WORDS) -> DataFrame:
     """``docs`` without the passages and lines that a document with a smaller id, or the same text further up, holds too.
 
-    Adds ``removed``, the spans taken out, in code points of the original text
+    Adds (or replaces) ``removed``, the spans taken out, in code points of the original text
     (null where nothing went). Null and empty texts and rows without an id stay as
     they are; repeated rows with the same id and text count as one document and get
     the same result each. The number of rows does not change.
     """
-    spans = repeated_spans(docs, id_col, text_col, min_words, min_line_words).withColumnsRenamed({"id": "_id", "version": "_version"})
-    same = (docs[id_col] == spans["_id"]) & (F.xxhash64(docs[text_col]) == spans["_version"])
-    return without_spans(docs.join(spans, same, "left").drop("_id", "_version"), text_col, "removed")
+    spans = repeated_spans(docs, id_col, text_col, min_words, min_line_words)
+    names = [c for c in docs.columns if c != "removed"]
+    rows = docs.select(packed(docs, names), column(id_col).alias("id"), F.xxhash64(column(text_col)).alias("version"))
+    found = rows.join(spans, ["id", "version"], "left").select(*unpacked(names), "removed")
+    return without_spans(found, text_col, "removed")

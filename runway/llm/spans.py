@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from runway.llm.tables import column, packed, unpacked
 
 SPANS = "array<struct<start:bigint,end:bigint>>"
 
@@ -44,13 +47,10 @@ def without_spans(docs: DataFrame, text_col: str, spans_col: str) -> DataFrame:
                 texts = pa.compute.replace_with_mask(texts, pa.array(mask), pa.array([changed[i] for i in hit], texts.type))
             yield pa.RecordBatch.from_arrays([batch.column("row"), texts], ["row", "text"])
 
-    names = docs.columns
-    rest = F.struct(*[F.col(f"`{c}`") for c in names])
-    kind = docs.select(rest.alias("row")).schema["row"].dataType.simpleString()
-    packed = docs.select(rest.alias("row"), F.col(text_col).alias("text"), F.col(spans_col).cast(SPANS).alias("spans"))
-    packed = packed.withColumn("row", F.col("row").withField(text_col, F.lit(None).cast("string")))
-    out = packed.mapInArrow(cut, f"row {kind}, text string")
-    return out.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in names])
+    names = [c for c in docs.columns if c != text_col]
+    rows = docs.select(packed(docs, names), column(text_col).alias("text"), column(spans_col).cast(SPANS).alias("spans"))
+    found = dict(zip([*names, text_col], [*unpacked(names), F.col("text").alias(text_col)]))
+    return rows.mapInArrow(cut, StructType(rows.schema.fields[:2])).select(*[found[c] for c in docs.columns])
 
 
 def _left(text: str | None, spans: list[dict]) -> str | None:

@@ -23,8 +23,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from runway.llm.tables import written
+from runway.llm.tables import with_text_columns, written
 from runway.llm.words import ALPHANUMERIC, Words, hash_words, mixed, slices
 
 #: Labelled texts of each class that a model is fitted on, at most.
@@ -245,15 +246,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 def scored(docs: DataFrame, model: Classifier, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
     """``docs`` with a score from 0 to 1 for each whole text; null and empty texts score like texts without any term."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                of, term, value = _terms_in(batch.column("text"), model.terms)
-                total = np.bincount(of, model.weights[term] * value, len(batch)) + model.bias
-                yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), pa.array(1 / (1 + np.exp(-total)))], ["row", "text", "score"])
-
-    rest = [c for c in docs.columns if c not in (text_col, score_col)]
-    packed = docs.select(F.struct(F.lit(True), *[F.col(f"`{c}`") for c in rest]).alias("row"), F.col(text_col).alias("text"))
-    out = packed.mapInArrow(score, f"row {packed.schema['row'].dataType.simpleString()}, text string, score double")
-    kept = [F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != score_col]
-    return out.select(*kept, F.col("score").alias(score_col))
+    def score(texts: pa.Array) -> list[pa.Array]:
+        of, term, value = _terms_in(texts, model.terms)
+        total = np.bincount(of, model.weights[term] * value, len(texts)) + model.bias
+        return [pa.array(1 / (1 + np.exp(-total)))]
+
+    return with_text_columns(docs, text_col, StructType().add(score_col, "double"), score)

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
+_PRIME, _PRIME_BASES = (1 << 31) - 1, (1_203_915_697, 694_847_539)
+_prime_tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -112,8 +114,41 @@ def _hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, value: np.nd
     return hashes, heads
 
 
+def _prime_powers(base: int, n: int) -> np.ndarray:
+    powers = np.ones(1, np.int64)
+    while len(powers) < n:
+        powers = np.concatenate((powers, powers * pow(base, len(powers), _PRIME) % _PRIME))
+    return powers[:n]
+
+
+def _exact_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words that stand for the words themselves: two of them, modulo a prime, in one.
+
+    Sums modulo a power of two are faster, but are the same for some long regular words.
+    """
+    out = np.zeros(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        lo = starts[i]
+        j = max(i + 1, int(np.searchsorted(ends, lo + CHUNK_BYTES, "right")))
+        part = data[lo : ends[j - 1]].astype(np.int64) + 1
+        s, e = starts[i:j] - lo, ends[i:j] - lo
+        for base in _PRIME_BASES:
+            if base not in _prime_tables or len(_prime_tables[base][0]) <= len(part):
+                _prime_tables[base] = tuple(_prime_powers(b, len(part) + len(part) // 4 + 1) for b in (base, pow(base, -1, _PRIME)))
+            up, down = _prime_tables[base]
+            sums = np.zeros(len(part) + 1, np.int64)
+            np.cumsum(part * up[: len(part)] % _PRIME, out=sums[1:])
+            out[i:j] = out[i:j] << np.uint64(31) | ((sums[e] - sums[s]) % _PRIME * down[s] % _PRIME).astype(np.uint64)
+        i = j
+    return mixed(out)
+
+
 def hash_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, prefixes: tuple[int, ...] = (), fold_case: bool = True) -> Words:
-    """Finds and hashes the words (longest runs of ``word_bytes``) of every text."""
+    """Finds and hashes the words (longest runs of ``word_bytes``) of every text.
+
+    Where case counts, the hashes are safe to stand for the words; prefixes aren't hashed then.
+    """
     data, offsets = utf8(texts)
     inside = word_bytes[data]
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
@@ -124,7 +159,10 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, prefixes:
     after[cuts[cuts > 0] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
     del inside, before, after
-    hashes, heads = _hashed(data, starts, ends, _FOLDED_VALUE if fold_case else _BYTE_VALUE, prefixes)
+    if fold_case:
+        hashes, heads = _hashed(data, starts, ends, _FOLDED_VALUE, prefixes)
+    else:
+        hashes, heads = _exact_hashes(data, starts, ends), {}
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets, heads)
 
 
@@ -136,7 +174,7 @@ def cut_before(texts: pa.Array, spaces: np.ndarray) -> Words:
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     starts = np.flatnonzero(cut)
     ends = np.append(starts, len(data))[1:]
-    return Words(_hashed(data, starts, ends, _BYTE_VALUE)[0], starts, ends, np.searchsorted(starts, offsets), data, offsets, {})
+    return Words(_exact_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), data, offsets, {})
 
 
 def shingles(words: Words, width: int, partial: bool = False) -> tuple[np.ndarray, np.ndarray]:

@@ -146,6 +146,57 @@ def test_fingerprints_estimate_overlap(spark, odd_texts):
     assert joined.select(resemblance("a", "b")).first()[0] > 0.98
 
 
+def test_fingerprints_come_near_the_true_overlap(spark):
+    """One bound for all texts: estimates hold for short, long and very unequal ones."""
+    rng = random.Random(12)
+    pairs, truth = [], []
+    shingled = lambda w: {tuple(w[max(0, i - 4) : i + 1]) for i in range(len(w))}
+    for n, m, common in ((60, 60, 40), (400, 400, 300), (5000, 5000, 1000), (20000, 300, 250), (300, 20000, 250), (30, 9000, 30)):
+        for _ in range(8):
+            shared = words(rng, common).lower().replace(".", "").split()
+            a, b = ((shared + words(rng, k - common + 1).lower().replace(".", "").split())[:k] for k in (n, m))
+            x, y = shingled(a), shingled(b)
+            pairs.append((" ".join(a), " ".join(b)))
+            truth.append((len(x & y) / len(x | y), len(x & y) / len(x), len(x)))
+    prints = {r.doc_id: r.fingerprint for r in with_fingerprint(table(spark, [t for p in pairs for t in p])).collect()}
+    df = spark.createDataFrame([(i, prints[2 * i], prints[2 * i + 1]) for i in range(len(pairs))], "i int, a string, b string")
+    for r in df.select("i", resemblance("a", "b").alias("alike"), containment("a", "b").alias("held")).collect():
+        alike, held, n = truth[r.i]
+        assert abs(r.alike - alike) < 4 * (alike * (1 - alike) * 4 / n) ** 0.5 + 0.02
+        assert abs(r.held - held) < 4 * (held * (1 - held) * 4 / n) ** 0.5 + 0.02
+
+
+def test_long_regular_words_are_told_apart(spark):
+    """Two different words of 1,024 letters whose sums modulo a power of two are the same."""
+    from tokenizers import Tokenizer
+
+    thue = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    texts = [thue, thue.translate(str.maketrans("ab", "ba"))]
+    words_found = hash_words(pa.array(texts), ALPHANUMERIC, fold_case=False)
+    assert len(set(words_found.hashes.tolist())) == 2
+    folder = os.environ["TOKENIZER_DIR"]
+    import sentencepiece
+
+    path = os.path.join(folder, "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert [r.piece_ids for r in encoded(table(spark, texts).coalesce(1), path).orderBy("doc_id").collect()] == [library.encode(t) for t in texts]
+
+
+def test_extra_columns_keep_their_names(spark, scratch):
+    names = ["col1", "content-type", "removed", "_id", "a`b", "row", "0", "spans", "digest"]
+    rows = [(i, t, *range(len(names))) for i, t in enumerate(["A few words. And a line of words\nmore", None, "A few words. And a line of words"])]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    model = toxicity.Classifier(np.zeros(0, np.uint64), np.zeros(1), -1.0)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    for out in (scored(docs, model), with_fingerprint(docs), encoded(docs, path, decoded_col="decoded"), without_spans(docs.withColumn("s", docs.text.isNull()).selectExpr("*", "cast(array() as array<struct<start:bigint,end:bigint>>) s2"), "text", "s2")):
+        assert [tuple(r)[: len(names) + 2] for r in out.orderBy("doc_id").collect()] == rows
+    kept = without_repeats(docs)
+    assert kept.columns == ["doc_id", "text", *[n for n in names if n != "removed"], "removed"] and kept.count() == 3
+    benchmark = spark.createDataFrame([(1, "a few words")], "item_id int, text string")
+    assert sorted(r["row"]["content-type"] for r in benchmark_hits(docs, benchmark).collect()) == [1, 1, 1]
+    assert near_duplicates(docs).count() == 3 and write_token_files(docs, scratch + "/t", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2).count()
+
+
 def test_shards_match_the_mixture(spark):
     rows = [(i, "big" if i % 3 else ("small" if i % 2 else None), "same") for i in range(1003)]
     df = spark.createDataFrame(rows, "doc_id bigint, source string, shard_key string")
