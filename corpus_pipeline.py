@@ -16,19 +16,20 @@ from runway.llm.near_duplicates import near_duplicates
 from runway.llm.piece_encoding import encoded
 from runway.llm.repeated_passages import without_repeats
 from runway.llm.spans import without_spans
-from runway.llm.tables import corpus_table, written
+from runway.llm.tables import column, corpus_table, fresh_name, written
 from runway.llm.toxicity import scored
 
 
 def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """``changed`` with the columns of ``docs`` and the new lengths of its texts."""
     lengths = {"n_chars": F.length("text").cast("bigint")} if "n_chars" in docs.columns else {}
-    return changed.withColumns(lengths).select(*docs.columns)
+    return changed.withColumns(lengths).select(*map(column, docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Toxic documents go."""
-    return scored(docs, toxicity_model(spark, data_dir), score_col="_toxicity").where(F.col("_toxicity") < TOXIC).select(*docs.columns)
+    score = fresh_name(docs, "toxicity")
+    return scored(docs, toxicity_model(spark, data_dir), score_col=score).where(F.col(score) < TOXIC).select(*map(column, docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,7 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Documents without words or without an id stay.
     """
     found = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").distinct().select(*docs.columns)
+    digest = fresh_name(docs, "digest")
+    kept = docs.join(found.hint("merge"), "doc_id", "left_anti").withColumn(digest, F.xxhash64(*map(column, docs.columns)))
+    return kept.dropDuplicates(["doc_id", digest]).select(*map(column, docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +50,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Passages that a benchmark item holds too are cut out; every document stays."""
+    spans = fresh_name(docs, "spans")
     hits = benchmark_hits(docs, corpus_table(spark, data_dir, "benchmark"))
-    return _like(docs, without_spans(hits.select("row.*", "text", "spans"), "text", "spans"))
+    return _like(docs, without_spans(hits.select("row.*", "text", F.col("spans").alias(spans)), "text", spans))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -82,4 +82,6 @@ def test_grouped_feed_jobs_aggregate_before_shuffling(spark, sf0001, name):
     plan = _plan(getattr(feed, name)(spark, sf0001))
     if "Exchange hashpartitioning" in plan and "HashAggregate" in plan:
         assert "partial_" in plan or "functions=[]" in plan
-    assert "Window" not in plan or name == "carrier_code_variants" or name == "worst_carriers_top_k"
+    # A window may only run within keys that stay small, such as one aircraft's day, never over a whole column's value.
+    narrow = {"carrier_code_variants", "worst_carriers_top_k", "delay_propagation_by_aircraft"}
+    assert "Window" not in plan or name in narrow
