@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runway.llm.spans import SPANS, code_points, span_lists
+from runway.llm.spans import SPANS, code_points, cut_out, span_lists
 from runway.llm.tables import column
 from runway.llm.words import ALPHANUMERIC, hash_words, slices
 
@@ -161,8 +161,8 @@ def _occurrences(words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.nd
     return tuple(map(np.concatenate, (starts, sizes, texts, items)))
 
 
-def _pass(docs: DataFrame, phrases: Phrases, item_type: str) -> DataFrame:
-    """Adds what one block of phrases hits to what earlier blocks have hit."""
+def _pass(docs: DataFrame, phrases: Phrases, item_type: str, cut: bool) -> DataFrame:
+    """Adds what one block of phrases hits to what earlier blocks have hit; with ``cut``, texts lose all of it."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -193,7 +193,7 @@ def _pass(docs: DataFrame, phrases: Phrases, item_type: str) -> DataFrame:
                     pa.array(np.searchsorted(pairs[0], np.arange(len(batch) + 1)), pa.int32()), phrases.items.take(pa.array(pairs[1]))
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), batch.column("text"), pa.array(words.counts, pa.int64()), hits, spans, batch.column("item_ids"), found],
+                    [batch.column("row"), cut_out(batch.column("text"), spans) if cut else batch.column("text"), pa.array(words.counts, pa.int64()), hits, spans, batch.column("item_ids"), found],
                     ["row", "text", "n_words", "hits", "spans", "item_ids", "found"],
                 )
 
@@ -210,12 +210,13 @@ def benchmark_hits(
     item_text_col: str = "text",
     width: int = 10,
     block_chars: int = BLOCK_CHARS,
+    cut: bool = False,
 ) -> DataFrame:
     """Every row of ``docs`` in the column ``row``, with what it shares with the benchmark.
 
     ``n_words``; ``n_hit``, the words inside any occurrence; ``item_ids``, the items
     with an occurring window; ``spans``, the merged occurrences as ranges of code
-    points. Null and empty texts have no words; an empty benchmark hits nothing.
+    points. With ``cut``, ``text`` comes without them. Null and empty texts have no words; an empty benchmark hits nothing.
     The documents are not shuffled.
     """
     texts = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
@@ -229,6 +230,6 @@ def benchmark_hits(
     for block in range(blocks):
         table = texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow().combine_chunks()
         items, held = (table.column(c).combine_chunks() for c in ("item", "text"))
-        out = _pass(out, phrases_of(items, held, width), item_type)
+        out = _pass(out, phrases_of(items, held, width), item_type, cut and block == blocks - 1)
     n_hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return out.select("row", "text", "n_words", n_hit.alias("n_hit"), "item_ids", "spans")

@@ -29,6 +29,17 @@ def span_lists(starts: np.ndarray, ends: np.ndarray, owner: np.ndarray, n: int)
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), both)
 
 
+def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The texts without their spans."""
+    hit = [i for i, n in enumerate(pa.compute.list_value_length(spans).to_pylist()) if n]
+    if not hit:
+        return texts
+    left = list(map(_left, texts.take(pa.array(hit)).to_pylist(), spans.take(pa.array(hit)).to_pylist()))
+    mask = np.zeros(len(texts), bool)
+    mask[hit] = True
+    return pa.compute.replace_with_mask(texts, pa.array(mask), pa.array(left, texts.type))
+
+
 def without_spans(docs: DataFrame, text_col: str, spans_col: str) -> DataFrame:
     """``docs`` with the spans cut out of the text; rows without spans (or null) stay as they are.
 
@@ -37,15 +48,7 @@ def without_spans(docs: DataFrame, text_col: str, spans_col: str) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text")
-            spans = batch.column("spans")
-            hit = [i for i, n in enumerate(pa.compute.list_value_length(spans).to_pylist()) if n]
-            if hit:
-                changed = dict(zip(hit, map(_left, texts.take(pa.array(hit)).to_pylist(), spans.take(pa.array(hit)).to_pylist())))
-                mask = np.zeros(len(texts), bool)
-                mask[hit] = True
-                texts = pa.compute.replace_with_mask(texts, pa.array(mask), pa.array([changed[i] for i in hit], texts.type))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), texts], ["row", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), cut_out(batch.column("text"), batch.column("spans"))], ["row", "text"])
 
     names = [c for c in docs.columns if c != text_col]
     rows = docs.select(packed(docs, names), column(text_col).alias("text"), column(spans_col).cast(SPANS).alias("spans"))
