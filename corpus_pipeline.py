@@ -15,7 +15,6 @@ from runway.llm.jobs import TOXIC, tokenizer_file, toxicity_model
 from runway.llm.near_duplicates import near_duplicates
 from runway.llm.piece_encoding import encoded
 from runway.llm.repeated_passages import without_repeats
-from runway.llm.spans import without_spans
 from runway.llm.tables import column, corpus_table, fresh_name, written
 from runway.llm.toxicity import scored
 
@@ -50,9 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Passages that a benchmark item holds too are cut out; every document stays."""
-    spans = fresh_name(docs, "spans")
-    hits = benchmark_hits(docs, corpus_table(spark, data_dir, "benchmark"))
-    return _like(docs, without_spans(hits.select("row.*", "text", F.col("spans").alias(spans)), "text", spans))
+    return _like(docs, benchmark_hits(docs, corpus_table(spark, data_dir, "benchmark"), cut=True).select("row.*", "text"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
