@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from runway.operators import regression as reg
 from runway.operators.layout import sql_literal
+from runway.sources.versions import latest_version, write_version
 
 INTERCEPT = "intercept"
 TRAIN_FRACTION = "train_fraction"
@@ -141,31 +142,6 @@ def summarize_repeats(runs: DataFrame, value: str, key: str = "fit_intercept") -
     )
 
 
-def _versions(spark: SparkSession, table: str) -> tuple[list[int], list[int]]:
-    """(all version numbers, complete version numbers) of a versioned table folder."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return [], []
-    seen, complete = [], []
-    for st in fs.listStatus(jvm_path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            seen.append(int(name[2:]))
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                complete.append(int(name[2:]))
-    return seen, complete
-
-
-def latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
-    """The newest complete version of a versioned table and its rows (0, None when there is none)."""
-    _, complete = _versions(spark, table)
-    if not complete:
-        return 0, None
-    v = max(complete)
-    return v, spark.read.parquet(f"{table}/v={v}")
-
-
 def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, key: str = "run_id",
                   order: str = "tracked_at") -> DataFrame:
     """Merge ``batch`` into the versioned latest-value table at ``table`` and return the new version.
@@ -175,12 +151,8 @@ def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, key: str =
     marker count, so a crash mid-write leaves the current version in place
     (its unfinished folder is skipped, never reused).
     """
-    seen, _ = _versions(spark, table)
     _, current = latest_version(spark, table)
-    merged = merge_latest(current, batch, key, order)
-    target = f"{table}/v={max(seen, default=0) + 1}"
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return write_version(merge_latest(current, batch, key, order), table)
 
 
 def append_rows(rows: DataFrame, table: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runway.session import scratch_folder
 from runway.sources import staged_csv as csv
+from runway.sources.departures import publish_departures, read_departures
 from runway.sources.tables import CSV_FLIGHT_FIELDS, FLIGHTS_SCHEMA, flights, read_table
 
 
@@ -84,3 +85,14 @@ def dedupe_flights(spark: SparkSession, data_dir: str, target: str | None = None
     target = target or scratch_folder(spark, "flights_dedup")
     flights(spark, data_dir).distinct().write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def build_departures_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Feed and staged CSV lines in one table that holds every flight once, with its source.
+
+    Writes the next version of the table at ``target`` and, together with it, the lines that
+    could not be used; ``read_departures`` gives both. The same input gives the same rows.
+    """
+    target = target or scratch_folder(spark, "departures")
+    publish_departures(flights(spark, data_dir), read_table(spark, data_dir, "flights_csv"), target)
+    return read_departures(spark, target)[0]

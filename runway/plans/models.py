@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from runway.operators import regression as reg
 from runway.operators.layout import literal_table
+from runway.operators.predictors import compare_predictors
 from runway.operators.quantiles import exact_quantiles
 from runway.operators.sampling import check_fraction, is_train, label_split, sample_copies
 from runway.plans.inputs import KEY, X, Y, delay_pairs
@@ -248,3 +249,9 @@ def delay_model_training_formula(spark: SparkSession, data_dir: str, formula: st
     columns = [("train_rows", "bigint"), ("test_rows", "bigint"), ("intercept", "double"), ("slope", "double"),
                ("slope_std_error", "double"), ("intercept_std_error", "double"), ("r_squared", "double")]
     return literal_table(spark, columns, rows)
+
+
+def delay_model_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each fact known at departure adds to a model of arrival delay on departure delay."""
+    complete = delay_pairs(spark, data_dir, ("distance",))
+    return compare_predictors(complete, Y, X, ["distance"], ["carrier", "origin", "dest", "month", "hour"])

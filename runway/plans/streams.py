@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runway.session import scratch_folder
 from runway.sources.tables import read_table, table_path
 from runway.streaming import feed as feed_streams
+from runway.streaming.health import read_health, stream_health
 from runway.streaming.requests import stream_request_answers
 from runway.streaming.sources import parquet_stream
 
@@ -42,3 +43,11 @@ def score_request_stream(spark: SparkSession, data_dir: str, folder: str | None
         stream_request_answers(_source(spark, data_dir, "arrival_requests"), f"{folder}/answers",
                                f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/answers")
+
+
+def stream_request_health(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Requests, failures and mean wait per hour, kept current as requests stream in, across a restart."""
+    folder = folder or scratch_folder(spark, "stream_request_health")
+    for _ in range(2):
+        stream_health(_source(spark, data_dir, "arrival_requests"), f"{folder}/hours", f"{folder}/checkpoint")
+    return read_health(spark, f"{folder}/hours")

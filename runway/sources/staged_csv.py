@@ -224,12 +224,14 @@ def infer_field_types(lines: DataFrame, null_token: str | None = None) -> DataFr
             .orderBy("position"))
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[T.StructField], null_tokens: Sequence[str] = ("", "NA")) -> DataFrame:
+def parse_lines(lines: DataFrame, fields: Sequence[T.StructField], null_tokens: Sequence[str] = ("", "NA"),
+                required: Sequence[str] = ()) -> DataFrame:
     """Type every data line against ``fields``; each line is marked good or quarantined.
 
     Returns file_name, line_no, quality, line (kept for quarantined lines only)
     and the typed fields (NULL on quarantined lines). Every file's header must
-    name ``fields``, in any order.
+    name ``fields``, in any order. A line without a value in one of the ``required``
+    fields is quarantined too.
     """
     wanted = [f.name for f in fields]
     header, names = first_header(lines) or (",".join(wanted), wanted)
@@ -241,7 +243,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[T.StructField], null_tokens:
         value = parse_value(raw, f.dataType.simpleString())
         missing = is_missing(raw, null_tokens)
         typed.append(F.when(missing, F.lit(None)).otherwise(value).cast(f.dataType).alias(f.name))
-        ok = ok & (missing | value.isNotNull())
+        ok = ok & (value.isNotNull() & ~missing if f.name in required else missing | value.isNotNull())
     good = F.coalesce(ok, F.lit(False))
     staged = body.select("file_name", "line_no", "line", good.alias("_good"), *typed)
     return staged.select(

@@ -106,3 +106,25 @@ def test_bounded_state_dedup_with_a_long_horizon_is_exact(spark, odd, scratch):
     expected = spark.read.parquet(f"{odd}/flights.parquet").distinct()
     assert out.count() == expected.count()
     assert out.exceptAll(expected).count() == 0
+
+
+def test_request_health_equals_a_batch_report(spark, odd, scratch):
+    """Files arrive in two lots with a restart between them; repeated deliveries lie in different ones."""
+    from pyspark.sql import functions as F
+
+    from runway.streaming.health import health_report, read_health, request_health, stream_health
+
+    staged = _chunk_files(f"{odd}/arrival_requests.parquet", os.path.join(scratch, "staged"), 6)
+    inbox, sink, ck = (os.path.join(scratch, name) for name in ("inbox", "hours", "ck"))
+    os.makedirs(inbox)
+    table = spark.read.parquet(f"{odd}/arrival_requests.parquet")
+    for lot in (staged[:3], staged[3:], []):
+        _arrive(lot, inbox)
+        stream_health(parquet_stream(spark, inbox, table.schema, 1), sink, ck, partitions=3)
+    found = _sorted(read_health(spark, sink).collect())
+    assert found == _sorted(health_report(request_health(table)).collect())
+    answers = table.dropDuplicates(["request_id"])
+    assert sum(r[1] for r in found) == answers.count() == sum(r[2] + r[3] + r[4] for r in found)
+    waits = answers.groupBy(F.date_trunc("hour", "sent_at")).agg(F.avg((F.unix_micros("received_at") - F.unix_micros("sent_at")) / 1e6))
+    expected = {r[0]: r[1] for r in waits.collect()}
+    assert {r[0] for r in found} == set(expected) and all(abs(r[5] - expected[r[0]]) < 1e-6 for r in found)
