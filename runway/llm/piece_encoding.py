@@ -33,6 +33,8 @@ SPACE = "▁"
 _SPANS = re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:[^\w{SPACE}]|[\d_¹²³])+)|{SPACE}+")
 #: Longer spans are encoded each time instead of being remembered.
 LONGEST_KEPT = 48
+#: Pairs of pieces that a worker remembers.
+MOST_PAIRS = 1 << 19
 #: Added to the lowest score of a unigram model for a character that no piece holds.
 UNKNOWN_PENALTY = -10.0
 
@@ -61,11 +63,23 @@ class PieceModel:
         spelled = [b"" if p.type in (2, 3) else bytes([int(p.piece[3:5], 16)]) if p.type == 6 else p.piece.replace(SPACE, " ").encode() for p in pieces]
         self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
         self.spelled_at = np.concatenate(([0], np.cumsum([len(b) for b in spelled])))
-        self.apart = lru_cache(1 << 18)(self._apart)
+        self.met: dict[int, bool] = {}
         self.span_ids = lru_cache(1 << 16)(self.encode)
 
+    def apart(self, left: str, right: str) -> bool:
+        """Whether the merges leave the two pieces apart; remembered by the pair's ids, which take little memory."""
+        a, b = self.ids.get(left), self.ids.get(right)
+        if a is None or b is None:
+            return self._apart(left, right)
+        pair = a << 32 | b
+        found = self.met.get(pair)
+        if found is None:
+            if len(self.met) >= MOST_PAIRS:
+                self.met.clear()
+            found = self.met[pair] = self._apart(left, right)
+        return found
+
     def _apart(self, left: str, right: str) -> bool:
-        """Whether the merges leave the two pieces apart."""
         parts = list(left + right)
         while True:
             scores = [self.scores.get(a + b) for a, b in zip(parts, parts[1:])]

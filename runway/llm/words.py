@@ -208,7 +208,7 @@ def distinct(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndar
     return key & np.uint64((1 << 48) - 1), (key >> np.uint64(48)).astype(np.int64)
 
 
-def slices(batch: pa.RecordBatch, text: str, most: int = 2 << 20, rows: int = 65536):
+def slices(batch: pa.RecordBatch, text: str, most: int = 1 << 20, rows: int = 65536):
     """The batch in slices of up to ``most`` bytes of text (or one row), to bound memory."""
     _, offsets = utf8(batch.column(text))
     i = 0
