@@ -82,6 +82,8 @@ def test_grouped_feed_jobs_aggregate_before_shuffling(spark, sf0001, name):
     plan = _plan(getattr(feed, name)(spark, sf0001))
     if "Exchange hashpartitioning" in plan and "HashAggregate" in plan:
         assert "partial_" in plan or "functions=[]" in plan
-    # A window may only run within keys that stay small, such as one aircraft's day, never over a whole column's value.
-    narrow = {"carrier_code_variants", "worst_carriers_top_k", "delay_propagation_by_aircraft"}
-    assert "Window" not in plan or name in narrow
+    # Windows may only run within keys that stay small, or over one row for each carrier.
+    keys = {"carrier_code_variants": {"code"}, "worst_carriers_top_k": set(), "delay_propagation_by_aircraft": {"tailnum", "day"}}
+    for found in re.findall(r"Window \[.*?\], \[(.*?)\]", plan):
+        assert name in keys, found
+        assert name == "carrier_code_variants" or set(re.findall(r"(\w+)#", found)) <= keys[name]
