@@ -1,14 +1,12 @@
 """Least-squares delay models.
 
 One predictor
-    A straight line is fitted and scored from six power sums of the (x, y)
-    pairs: n and the sums of x, y, x^2, xy and y^2. They are plain SUM
-    aggregates, computed as a partial aggregate per task and a tiny final
-    merge, so a fit is one scan with no shuffle of rows. Held-out scores need
-    only the sums of the test rows (the candidates' sums minus the training
-    sums), so fitting and scoring is still one scan, and so is a whole sweep
-    of splits: each split is a flag whose sums come from the same pass (see
-    ``flag_sums``), with no join against the list of runs.
+    A straight line is fitted and scored from the moments of the (x, y) pairs:
+    their number, both means, and the sums of squares and products around the
+    means. Each task has moments of its own rows, and moments merge, so a fit
+    is one scan with no shuffle of rows. Nothing large is subtracted, so values
+    far from zero, such as times in seconds, lose no digits. A whole sweep of
+    splits takes one scan too (see ``split_moments``).
 
 Several predictors or a formula
     MLlib's ``RFormula`` and ``LinearRegression`` (normal-equation solver, no
@@ -21,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,75 +35,68 @@ SQUARED_CORR = "squared_corr"
 
 @dataclass(frozen=True)
 class Moments:
-    """Moments of one group of (x, y) pairs, built from the power sums
-    n, sum x, sum y, sum x^2, sum xy, sum y^2 (plain SUM aggregates, which stay
-    in generated code and merge exactly across tasks and partitions)."""
+    """Moments of one group of (x, y) pairs: number, means, and centred sums of squares and products."""
 
     n: Column
-    sx: Column
-    sy: Column
-    sxx_raw: Column
-    sxy_raw: Column
-    syy_raw: Column
-
-    @property
-    def mx(self) -> Column:
-        return F.try_divide(self.sx, self.n)
-
-    @property
-    def my(self) -> Column:
-        return F.try_divide(self.sy, self.n)
-
-    @property
-    def sxx(self) -> Column:
-        """Centred sum of squares of x, sum (x - mean x)^2 (never below 0)."""
-        return F.greatest(self.sxx_raw - F.coalesce(F.try_divide(self.sx * self.sx, self.n), F.lit(0.0)), F.lit(0.0))
-
-    @property
-    def syy(self) -> Column:
-        return F.greatest(self.syy_raw - F.coalesce(F.try_divide(self.sy * self.sy, self.n), F.lit(0.0)), F.lit(0.0))
-
-    @property
-    def sxy(self) -> Column:
-        return self.sxy_raw - F.coalesce(F.try_divide(self.sx * self.sy, self.n), F.lit(0.0))
+    mx: Column
+    my: Column
+    sxx: Column
+    sxy: Column
+    syy: Column
 
     def sum_xx(self) -> Column:
-        return self.sxx_raw
+        return self.sxx + self.n * self.mx * self.mx
 
     def sum_xy(self) -> Column:
-        return self.sxy_raw
+        return self.sxy + self.n * self.mx * self.my
 
     def sum_yy(self) -> Column:
-        return self.syy_raw
-
-    def minus(self, other: "Moments") -> "Moments":
-        """Moments of the rows behind ``self`` that are not behind ``other`` (a subset of them)."""
-        return Moments(self.n - other.n, self.sx - other.sx, self.sy - other.sy, self.sxx_raw - other.sxx_raw,
-                       self.sxy_raw - other.sxy_raw, self.syy_raw - other.syy_raw)
+        return self.syy + self.n * self.my * self.my
 
 
-_SUMS = ("n", "sx", "sy", "sxx", "sxy", "syy")
+_MOMENTS = ("n", "mx", "my", "sxx", "sxy", "syy")
+_NO_ROWS = "named_struct('n', 0L, 'mx', 0D, 'my', 0D, 'sxx', 0D, 'sxy', 0D, 'syy', 0D)"
 
 
 def moment_aggs(x: ColumnOrName, y: ColumnOrName, prefix: str, where: Column | None = None) -> list[Column]:
-    """Aggregate expressions for the power sums of the complete (x, y) pairs (optionally filtered)."""
+    """Aggregates for the moments of the complete (x, y) pairs (optionally filtered).
+
+    A constant column has exactly that value as its mean and exactly 0 as its sum
+    of squares, however its rows are spread over tasks.
+    """
     xc, yc = as_col(x).cast("double"), as_col(y).cast("double")
     keep = xc.isNotNull() & yc.isNotNull()
     if where is not None:
         keep = keep & where
     xk, yk = F.when(keep, xc), F.when(keep, yc)
+    flat_x, flat_y = F.min(xk) == F.max(xk), F.min(yk) == F.max(yk)
+    zero = F.lit(0.0)
     return [
         F.count_if(keep).alias(f"{prefix}n"),
-        F.coalesce(F.sum(xk), F.lit(0.0)).alias(f"{prefix}sx"),
-        F.coalesce(F.sum(yk), F.lit(0.0)).alias(f"{prefix}sy"),
-        F.coalesce(F.sum(xk * xk), F.lit(0.0)).alias(f"{prefix}sxx"),
-        F.coalesce(F.sum(xk * yk), F.lit(0.0)).alias(f"{prefix}sxy"),
-        F.coalesce(F.sum(yk * yk), F.lit(0.0)).alias(f"{prefix}syy"),
+        F.coalesce(F.when(flat_x, F.min(xk)).otherwise(F.avg(xk)), zero).alias(f"{prefix}mx"),
+        F.coalesce(F.when(flat_y, F.min(yk)).otherwise(F.avg(yk)), zero).alias(f"{prefix}my"),
+        F.coalesce(F.when(flat_x, zero).otherwise(F.regr_sxx(yk, xk)), zero).alias(f"{prefix}sxx"),
+        F.coalesce(F.when(flat_x | flat_y, zero).otherwise(F.regr_sxy(yk, xk)), zero).alias(f"{prefix}sxy"),
+        F.coalesce(F.when(flat_y, zero).otherwise(F.regr_syy(yk, xk)), zero).alias(f"{prefix}syy"),
     ]
 
 
 def moments(prefix: str) -> Moments:
-    return Moments(*[F.col(f"{prefix}{m}") for m in _SUMS])
+    return Moments(*[F.col(f"{prefix}{m}") for m in _MOMENTS])
+
+
+def merged_moments(parts: Column) -> Column:
+    """The moments of all rows behind an array of moments of disjoint groups."""
+    def merge(a: Column, b: Column) -> Column:
+        n = a["n"] + b["n"]
+        share = b["n"] / n
+        dx, dy = b["mx"] - a["mx"], b["my"] - a["my"]
+        apart = a["n"] * share
+        return F.struct(
+            n.alias("n"), (a["mx"] + dx * share).alias("mx"), (a["my"] + dy * share).alias("my"),
+            (a["sxx"] + b["sxx"] + dx * dx * apart).alias("sxx"), (a["sxy"] + b["sxy"] + dx * dy * apart).alias("sxy"),
+            (a["syy"] + b["syy"] + dy * dy * apart).alias("syy"))
+    return F.aggregate(parts, F.expr(_NO_ROWS), merge)
 
 
 def line_from_moments(m: Moments, fit_intercept: bool | Column = True,
@@ -115,10 +107,8 @@ def line_from_moments(m: Moments, fit_intercept: bool | Column = True,
     predictor gives slope 0 and the mean of y as intercept (as MLlib does);
     through the origin, an all-zero predictor gives slope 0.
     """
-    sxx, sxx0 = m.sxx, m.sum_xx()
-    # A constant predictor leaves only rounding in the centred sum of squares.
-    constant = sxx <= F.lit(1e-12) * F.abs(m.sxx_raw)
-    slope_c = F.when(constant, F.lit(0.0)).otherwise(m.sxy / sxx)
+    sxx0 = m.sum_xx()
+    slope_c = F.when(m.sxx == 0, F.lit(0.0)).otherwise(m.sxy / m.sxx)
     slope_0 = F.when(sxx0 == 0, F.lit(0.0)).otherwise(m.sum_xy() / sxx0)
     if isinstance(fit_intercept, Column):
         slope = F.when(fit_intercept, slope_c).otherwise(slope_0)
@@ -171,18 +161,9 @@ def complete_pairs(df: DataFrame, x: str, y: str, extra: Sequence[str] = ()) ->
 
 def fit_line(df: DataFrame, x: str, y: str, fit_intercept: bool = True) -> DataFrame:
     """One row (n, intercept, slope): least squares of y on x over complete pairs."""
-    if not fit_intercept:
-        m = moments("")
-        a, b = line_from_moments(m, False)
-        return df.agg(*moment_aggs(x, y, "")).select(m.n.alias("num_rows"), a.alias("intercept"), b.alias("slope"))
-    # Spark's own regression aggregates stay exact for predictors with a large mean.
-    xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
-    sums = complete_pairs(df, x, y).agg(
-        F.count(F.lit(1)).alias("num_rows"), F.avg(yd).alias("_mean"), (F.min(xd) == F.max(xd)).alias("_constant"),
-        F.regr_slope(yd, xd).alias("_slope"), F.regr_intercept(yd, xd).alias("_intercept"))
-    guard = F.when(F.col("num_rows") == 0, F.raise_error(F.lit("cannot fit a line to zero rows"))).cast("double")
-    return sums.select("num_rows", F.coalesce(guard, F.when(F.col("_constant"), F.col("_mean")).otherwise(F.col("_intercept"))).alias("intercept"),
-                       F.coalesce(guard, F.when(F.col("_constant"), 0.0).otherwise(F.col("_slope"))).alias("slope"))
+    m = moments("")
+    a, b = line_from_moments(m, fit_intercept)
+    return df.agg(*moment_aggs(x, y, "")).select(m.n.alias("num_rows"), a.alias("intercept"), b.alias("slope"))
 
 
 def coefficient_table(fit: DataFrame, predictor: str, fit_intercept: bool = True) -> DataFrame:
@@ -261,129 +242,85 @@ class SplitRun:
     require: tuple[str, ...] = ()
 
 
-FLAG_BITS = 8
-FLAGS_PER_PASS = 32
-# Up to this many flags, six conditional sums per flag stay under Spark's
-# limit of 100 fields for generated code, so one plain aggregate is used.
-DIRECT_FLAGS = 14
-
-
-def _sum_fields(x: str, y: str, cond: str, prefix: str) -> list[str]:
-    """SQL aggregates of the six power sums of the complete (x, y) pairs meeting ``cond``."""
-    xd, yd = f"CAST(`{x}` AS DOUBLE)", f"CAST(`{y}` AS DOUBLE)"
-    keep = f"(`{x}` IS NOT NULL AND `{y}` IS NOT NULL AND coalesce({cond}, false))"
-    return [
-        f"'{prefix}n', count_if({keep})",
-        f"'{prefix}sx', coalesce(sum(CASE WHEN {keep} THEN {xd} END), 0D)",
-        f"'{prefix}sy', coalesce(sum(CASE WHEN {keep} THEN {yd} END), 0D)",
-        f"'{prefix}sxx', coalesce(sum(CASE WHEN {keep} THEN {xd} * {xd} END), 0D)",
-        f"'{prefix}sxy', coalesce(sum(CASE WHEN {keep} THEN {xd} * {yd} END), 0D)",
-        f"'{prefix}syy', coalesce(sum(CASE WHEN {keep} THEN {yd} * {yd} END), 0D)",
-    ]
-
+SPLITS_PER_MASK = 8
+MASKS_PER_SCAN = 4
 
-def _one_row_struct(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """A global aggregate of named SQL aggregates (``'name', expr`` pairs) as one row."""
-    return df.select(F.expr(f"named_struct({', '.join(fields)})").alias("_s")).select("_s.*")
 
+def split_moments(df: DataFrame, x: str, y: str, splits: Sequence[tuple[str, str]]) -> DataFrame:
+    """Moments of the training and of the test rows of each split, for any number of splits.
 
-def flag_sums(data: DataFrame, x: str, y: str, flags: Sequence[str]) -> DataFrame:
-    """Power sums of the complete (x, y) pairs selected by each flag (SQL text), as one row.
+    A split is given as SQL text: which rows are candidates, and which of them
+    are training rows. Returns (split, train, test) with the split's position in
+    ``splits`` and two structs of moments; a split without candidates has no row.
 
-    Columns ``f<i>_n``, ``f<i>_sx``, ``f<i>_sy``, ``f<i>_sxx``, ``f<i>_sxy``,
-    ``f<i>_syy`` for flag i. Up to ``DIRECT_FLAGS`` flags use one aggregate of
-    conditional sums. Beyond that, each row packs its flags into
-    ``FLAG_BITS``-bit masks, one per chunk of flags, and rows are grouped by
-    (chunk, mask): at most 2^FLAG_BITS groups per chunk, so the partial
-    aggregate per task and the shuffle are tiny, and the aggregate has six SUM
-    fields whatever the number of flags. A flag's sums are the sums of the
-    groups whose mask has its bit set. Up to ``FLAGS_PER_PASS`` flags share a
-    scan; beyond that the flags are taken in several passes, which keeps each
-    pass's generated code under the JVM's method-size limits (past them Spark
-    falls back to interpreted evaluation, several times slower per row).
-    The generated expressions are handed to Spark as SQL text, one call per
-    block, which keeps plan building fast for large sweeps.
+    Up to ``SPLITS_PER_MASK`` splits with the same candidates share a mask: each
+    row has one bit for each of them, and rows with equal masks are merged. That
+    leaves at most 256 groups for each mask in every task, whatever the number
+    of rows, and a side of a split is the groups with its bit set or unset. Up
+    to ``MASKS_PER_SCAN`` masks share a scan, which keeps the generated code
+    below the limit beyond which Spark interprets it.
     """
-    if len(flags) <= DIRECT_FLAGS:
-        fields = [f for i, cond in enumerate(flags) for f in _sum_fields(x, y, cond, f"f{i}_")]
-        return _one_row_struct(data, fields)
-    passes = [_flag_pass(data, x, y, list(flags[i:i + FLAGS_PER_PASS]), i)
-              for i in range(0, len(flags), FLAGS_PER_PASS)]
-    per_flag = passes[0]
-    for p in passes[1:]:
-        per_flag = per_flag.unionByName(p)
-    # One row per flag folded into one row: a tiny aggregate.
-    fields = [f"'f{i}_{m}', coalesce(max(CASE WHEN flag = {i} THEN {m} END), {'0' if m == 'n' else '0D'})"
-              for i in range(len(flags)) for m in _SUMS]
-    return _one_row_struct(per_flag, fields)
-
-
-def _flag_pass(data: DataFrame, x: str, y: str, flags: Sequence[str], offset: int) -> DataFrame:
-    chunks = [list(flags[i:i + FLAG_BITS]) for i in range(0, len(flags), FLAG_BITS)]
-    masks = ", ".join(
-        f"named_struct('_chunk', {c}, '_mask', "
-        + " + ".join(f"CAST(coalesce({cond}, false) AS INT) * {1 << k}" for k, cond in enumerate(chunk)) + ")"
-        for c, chunk in enumerate(chunks))
-    pairs = data.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"), F.expr(f"inline(array({masks}))"))
-    grouped = (
-        pairs.where(F.col("_mask") != 0)
-        .groupBy("_chunk", "_mask")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("_x").alias("sx"), F.sum("_y").alias("sy"),
-             F.sum(F.col("_x") * F.col("_x")).alias("sxx"), F.sum(F.col("_x") * F.col("_y")).alias("sxy"),
-             F.sum(F.col("_y") * F.col("_y")).alias("syy"))
-    )
-    bits = ", ".join(f"CASE WHEN (_mask & {1 << k}) != 0 THEN _chunk * {FLAG_BITS} + {k + offset} END"
-                     for k in range(FLAG_BITS))
-    return (
-        grouped.select("n", "sx", "sy", "sxx", "sxy", "syy", F.expr(f"explode(array({bits}))").alias("flag"))
-        .where(F.col("flag").isNotNull())
-        .groupBy("flag")
-        .agg(*[F.sum(m).alias(m) for m in _SUMS])
+    by_candidates: dict[str, list[int]] = {}
+    for i, (candidates, _) in enumerate(splits):
+        by_candidates.setdefault(candidates, []).append(i)
+    masks = [(c, of[i:i + SPLITS_PER_MASK]) for c, of in by_candidates.items() for i in range(0, len(of), SPLITS_PER_MASK)]
+    scans = [_scan_masks(df, x, y, splits, masks[i:i + MASKS_PER_SCAN]) for i in range(0, len(masks), MASKS_PER_SCAN)]
+    return reduce(DataFrame.unionByName, scans)
+
+
+def _scan_masks(df: DataFrame, x: str, y: str, splits: Sequence[tuple[str, str]],
+                masks: Sequence[tuple[str, list[int]]]) -> DataFrame:
+    cells, members = [], []
+    for number, (candidates, of) in enumerate(masks):
+        bits = " + ".join(f"CAST(coalesce({splits[i][1]}, false) AS INT) * {1 << k}" for k, i in enumerate(of))
+        cells.append(f"named_struct('_number', {number}, '_mask', CASE WHEN {candidates} THEN {bits} END)")
+        members.append(f"array({', '.join(map(str, of))})")
+    groups = (
+        complete_pairs(df, x, y)
+        .select(F.col(x).alias("_x"), F.col(y).alias("_y"), F.expr(f"inline(array({', '.join(cells)}))"))
+        .where(F.col("_mask").isNotNull()).groupBy("_number", "_mask").agg(*moment_aggs("_x", "_y", ""))
     )
+    sides = groups.select("_mask", F.struct(*_MOMENTS).alias("_part"),
+                          F.expr(f"posexplode(array({', '.join(members)})[_number])").alias("_bit", "split"))
+    in_train = F.expr("(shiftright(_mask, _bit) & 1) = 1")
+    # At most 256 groups for each split; sorted, so that rounding is the same in every run.
+    return sides.groupBy("split").agg(
+        merged_moments(F.sort_array(F.collect_list(F.when(in_train, F.col("_part"))))).alias("train"),
+        merged_moments(F.sort_array(F.collect_list(F.when(~in_train, F.col("_part"))))).alias("test"))
 
 
 def evaluate_splits(df: DataFrame, x: str, y: str, key: str | Sequence[str], runs: Sequence[SplitRun],
                     fail_on_empty: bool = True) -> DataFrame:
     """Fit on each run's training rows and score on its test rows, all in one scan.
 
-    Runs sharing (seed, train share, required columns) share a split. A
-    split's test sums are its candidates' sums minus its training sums, and
-    all of them come from one ``flag_sums`` pass. Returns one row per run, in
-    the order given: run, seed, train_fraction, fit_intercept, train_rows,
-    test_rows, intercept, slope and the three R-squared definitions,
-    unrounded. Without ``fail_on_empty`` a run with no training rows gives
-    NULL coefficients and scores instead of failing the others.
+    Runs sharing (seed, train share, required columns) share a split. Returns
+    one row per run, in the order given: run, seed, train_fraction,
+    fit_intercept, train_rows, test_rows, intercept, slope and the three
+    R-squared definitions, unrounded. Without ``fail_on_empty`` a run with no
+    training rows gives NULL coefficients and scores instead of failing the
+    others.
     """
     from runway.operators.layout import sql_literal
     from runway.operators.sampling import is_train_sql
 
     if not runs:
         raise ValueError("no runs to evaluate")
-    keep_sets: dict[tuple[str, ...], int] = {}
-    splits: dict[tuple[int, float, tuple[str, ...]], int] = {}
-    for r in runs:
-        keep_sets.setdefault(tuple(r.require), len(keep_sets))
-    for r in runs:
-        splits.setdefault((int(r.seed), float(r.train_fraction), tuple(r.require)), len(keep_sets) + len(splits))
-    keep_flags = ["(" + " AND ".join(["true"] + [f"`{c}` IS NOT NULL" for c in req]) + ")" for req in keep_sets]
-    train_flags = [f"({keep_flags[keep_sets[req]]} AND {is_train_sql(key, seed, p)})" for seed, p, req in splits]
-    sums = flag_sums(df, x, y, keep_flags + train_flags)
-
-    # One row of sums per run, unfolded from the single row of flag sums; the
-    # coefficients and scores are then computed in separate projections over
-    # those few rows, which keeps each generated expression small.
+    splits: dict[tuple[str, str], int] = {}
     structs = []
     for r in runs:
-        t = splits[(int(r.seed), float(r.train_fraction), tuple(r.require))]
-        k = keep_sets[tuple(r.require)]
-        fields = [f"'run', {sql_literal(r.run)}", f"'seed', CAST({int(r.seed)} AS BIGINT)",
-                  f"'train_fraction', {sql_literal(float(r.train_fraction))}",
-                  f"'fit_intercept', {sql_literal(bool(r.fit_intercept))}"]
-        fields += [f"'tr_{m}', f{t}_{m}" for m in _SUMS]
-        fields += [f"'te_{m}', f{k}_{m} - f{t}_{m}" for m in _SUMS]
-        structs.append(f"named_struct({', '.join(fields)})")
-    per_run = sums.select(F.expr(f"inline(array({', '.join(structs)}))"))
+        candidates = " AND ".join(["true"] + [f"`{c}` IS NOT NULL" for c in r.require])
+        split = splits.setdefault((candidates, is_train_sql(key, int(r.seed), float(r.train_fraction))), len(splits))
+        structs.append(
+            f"named_struct('run', {sql_literal(r.run)}, 'seed', CAST({int(r.seed)} AS BIGINT), "
+            f"'train_fraction', {sql_literal(float(r.train_fraction))}, "
+            f"'fit_intercept', {sql_literal(bool(r.fit_intercept))}, '_split', {split})")
+    # One row for each split is folded into a map, from which every run takes its split.
+    found = split_moments(df, x, y, list(splits)).agg(
+        F.map_from_entries(F.collect_list(F.struct("split", F.struct("train", "test")))).alias("_found"))
+    per_run = found.select("_found", F.expr(f"inline(array({', '.join(structs)}))")).select(
+        "run", "seed", "train_fraction", "fit_intercept", F.try_element_at("_found", F.col("_split")).alias("_of"))
+    per_run = per_run.select("*", *[F.coalesce(F.col(f"_of.{side}.{m}"), F.lit(0)).alias(f"{prefix}{m}")
+                                    for side, prefix in (("train", "tr_"), ("test", "te_")) for m in _MOMENTS])
     a, b = line_from_moments(moments("tr_"), F.col("fit_intercept"), fail_on_empty)
     fitted = per_run.select("*", a.alias("intercept"), b.alias("slope"))
     scores = r2_from_moments(moments("te_"), F.col("intercept"), F.col("slope"))
@@ -403,13 +340,13 @@ def evaluate_holdout(df: DataFrame, x: str, y: str, train_sql: str, test_sql: st
     ones. Returns one row: train_rows, test_rows, intercept, slope and the
     three R-squared definitions on the test rows.
     """
-    sums = flag_sums(df, x, y, [train_sql, test_sql])
-    tr, te = moments("f0_"), moments("f1_")
+    sums = df.agg(*moment_aggs(x, y, "tr_", F.expr(train_sql)), *moment_aggs(x, y, "te_", F.expr(test_sql)))
+    tr, te = moments("tr_"), moments("te_")
     a, b = line_from_moments(tr, fit_intercept)
     fitted = sums.select("*", a.alias("intercept"), b.alias("slope"))
     scores = r2_from_moments(te, F.col("intercept"), F.col("slope"))
     return fitted.select(
-        F.col("f0_n").alias("train_rows"), F.col("f1_n").alias("test_rows"), "intercept", "slope",
+        F.col("tr_n").alias("train_rows"), F.col("te_n").alias("test_rows"), "intercept", "slope",
         scores[CENTERED].alias(CENTERED), scores[THROUGH_ORIGIN].alias(THROUGH_ORIGIN),
         scores[SQUARED_CORR].alias(SQUARED_CORR))
 

@@ -181,28 +181,55 @@ def test_samples(spark, odd):
         models.sample_flights(spark, odd, fraction=1.5)
 
 
-def test_many_splits_in_several_passes_match_direct_sums(spark, sf001):
-    from runway.functions.keyed import keyed_uniform
-    from runway.operators.sampling import is_train_sql
+def test_many_splits_in_several_scans_match_numpy(spark, sf001):
+    from runway.operators.sampling import is_train, is_train_sql
 
     data = spark.read.parquet(f"{sf001}/flights.parquet")
-    flags = [is_train_sql("flight_id", s, 0.3 + 0.01 * s) for s in range(40)]
-    row = reg.flag_sums(data, "dep_delay", "arr_delay", flags).first()
-
-    class Sums:
-        def __init__(self, i):
-            self.n, self.sxy, self.syy = row[f"f{i}_n"], row[f"f{i}_sxy"], row[f"f{i}_syy"]
-
-    got = {i: Sums(i) for i in range(40)}
-    pdf = data.select("flight_id", "dep_delay", "arr_delay").dropna().toPandas()
-    for s in (0, 17, 33, 39):
-        u = data.select("flight_id", "dep_delay", "arr_delay").dropna().select(
-            "dep_delay", "arr_delay", (keyed_uniform("flight_id", s, "split") < 0.3 + 0.01 * s).alias("t")).toPandas()
-        sel = u[u.t]
-        assert got[s].n == len(sel)
-        assert got[s].sxy == pytest.approx(float((sel.dep_delay * sel.arr_delay).sum()), rel=1e-12)
-        assert got[s].syy == pytest.approx(float((sel.arr_delay ** 2).sum()), rel=1e-12)
-    assert len(pdf) > 0
+    splits = [("distance > 500" if s % 2 else "true", is_train_sql("flight_id", s, 0.3 + 0.01 * s)) for s in range(70)]
+    got = {r.split: r for r in reg.split_moments(data, "dep_delay", "arr_delay", splits).collect()}
+    assert sorted(got) == list(range(70))
+    for s in (0, 17, 33, 69):
+        rows = data.where(splits[s][0]).select(
+            "dep_delay", "arr_delay", is_train("flight_id", s, 0.3 + 0.01 * s).alias("t")).dropna().toPandas()
+        for side, part in ((got[s].train, rows[rows.t]), (got[s].test, rows[~rows.t])):
+            x, y = part.dep_delay.to_numpy(float), part.arr_delay.to_numpy(float)
+            assert side.n == len(part)
+            np.testing.assert_allclose(
+                [side.mx, side.my, side.sxx, side.sxy, side.syy],
+                [x.mean(), y.mean(), ((x - x.mean()) ** 2).sum(), ((x - x.mean()) * (y - y.mean())).sum(), ((y - y.mean()) ** 2).sum()],
+                rtol=1e-10)
+
+
+def test_predictor_far_from_zero_keeps_its_digits(spark):
+    # Made-up pairs: seconds since 1970 as predictor, over two hours, in uneven parts.
+    df = spark.range(0, 7200, 1, 7).selectExpr("id AS flight_id", "1700000000D + id AS x", "0.25D * id + pmod(id * 7919, 101) AS y")
+    rows = df.toPandas()
+    x, y = rows.x.to_numpy() - 1.7e9, rows.y.to_numpy()
+    whole = reg.fit_summary(df, "x", "y").first()
+    slope, level = np.polyfit(x, y, 1)
+    error = y - level - slope * x
+    assert whole.slope == pytest.approx(slope, rel=1e-9)
+    assert whole.rmse == pytest.approx(math.sqrt((error ** 2).mean()), rel=1e-6)
+    assert whole.slope_std_error == pytest.approx(math.sqrt((error ** 2).sum() / (len(x) - 2) / ((x - x.mean()) ** 2).sum()), rel=1e-6)
+
+    from runway.operators.sampling import is_train
+
+    runs = [reg.SplitRun(str(s), s, 0.7) for s in range(20)]
+    scores = reg.evaluate_splits(df, "x", "y", "flight_id", runs).collect()
+    assert [r.run for r in scores] == [r.run for r in runs]
+    for s in (0, 19):
+        t = df.select("flight_id", is_train("flight_id", s, 0.7).alias("t")).toPandas().set_index("flight_id").t[rows.flight_id].to_numpy()
+        slope, level = np.polyfit(x[t], y[t], 1)
+        error = y[~t] - level - slope * x[~t]
+        assert scores[s].slope == pytest.approx(slope, rel=1e-9)
+        assert scores[s].centered == pytest.approx(1 - (error ** 2).sum() / ((y[~t] - y[~t].mean()) ** 2).sum(), rel=1e-6)
+
+
+def test_constant_values_are_constant_in_every_split(spark):
+    # Made-up pairs whose values have no exact binary form.
+    df = spark.range(0, 997, 1, 9).selectExpr("id AS flight_id", "0.1D AS x", "0.3D AS y")
+    for r in reg.evaluate_splits(df, "x", "y", "flight_id", [reg.SplitRun(str(s), s, 0.6) for s in range(12)]).collect():
+        assert (r.slope, r.intercept, r.centered, r.squared_corr) == (0.0, 0.3, None, None)
 
 
 def test_integer_threshold_draw_equals_uniform_draw(spark, sf001):
