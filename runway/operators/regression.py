@@ -85,18 +85,15 @@ def moments(prefix: str) -> Moments:
     return Moments(*[F.col(f"{prefix}{m}") for m in _MOMENTS])
 
 
-def merged_moments(parts: Column) -> Column:
-    """The moments of all rows behind an array of moments of disjoint groups."""
-    def merge(a: Column, b: Column) -> Column:
-        n = a["n"] + b["n"]
-        share = b["n"] / n
-        dx, dy = b["mx"] - a["mx"], b["my"] - a["my"]
-        apart = a["n"] * share
-        return F.struct(
-            n.alias("n"), (a["mx"] + dx * share).alias("mx"), (a["my"] + dy * share).alias("my"),
-            (a["sxx"] + b["sxx"] + dx * dx * apart).alias("sxx"), (a["sxy"] + b["sxy"] + dx * dy * apart).alias("sxy"),
-            (a["syy"] + b["syy"] + dy * dy * apart).alias("syy"))
-    return F.aggregate(parts, F.expr(_NO_ROWS), merge)
+def merged_moments(parts: str) -> Column:
+    """The moments of all rows behind an array (SQL text) of moments of disjoint groups."""
+    return F.expr(f"""aggregate({parts}, {_NO_ROWS}, (a, b) -> named_struct(
+        'n', a.n + b.n,
+        'mx', a.mx + (b.mx - a.mx) * (b.n / (a.n + b.n)),
+        'my', a.my + (b.my - a.my) * (b.n / (a.n + b.n)),
+        'sxx', a.sxx + b.sxx + (b.mx - a.mx) * (b.mx - a.mx) * a.n * (b.n / (a.n + b.n)),
+        'sxy', a.sxy + b.sxy + (b.mx - a.mx) * (b.my - a.my) * a.n * (b.n / (a.n + b.n)),
+        'syy', a.syy + b.syy + (b.my - a.my) * (b.my - a.my) * a.n * (b.n / (a.n + b.n))))""")
 
 
 def line_from_moments(m: Moments, fit_intercept: bool | Column = True,
@@ -282,11 +279,11 @@ def _scan_masks(df: DataFrame, x: str, y: str, splits: Sequence[tuple[str, str]]
     )
     sides = groups.select("_mask", F.struct(*_MOMENTS).alias("_part"),
                           F.expr(f"posexplode(array({', '.join(members)})[_number])").alias("_bit", "split"))
-    in_train = F.expr("(shiftright(_mask, _bit) & 1) = 1")
+    in_train = "(shiftright(_mask, _bit) & 1) = 1"
     # At most 256 groups for each split; sorted, so that rounding is the same in every run.
     return sides.groupBy("split").agg(
-        merged_moments(F.sort_array(F.collect_list(F.when(in_train, F.col("_part"))))).alias("train"),
-        merged_moments(F.sort_array(F.collect_list(F.when(~in_train, F.col("_part"))))).alias("test"))
+        merged_moments(f"sort_array(collect_list(_part) FILTER (WHERE {in_train}))").alias("train"),
+        merged_moments(f"sort_array(collect_list(_part) FILTER (WHERE NOT {in_train}))").alias("test"))
 
 
 def evaluate_splits(df: DataFrame, x: str, y: str, key: str | Sequence[str], runs: Sequence[SplitRun],

@@ -9,6 +9,7 @@ reproducible only for the same partitioning of the input.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,10 @@ from runway.functions.keyed import keyed_below, keyed_below_sql, keyed_uniform
 
 SAMPLE = "sample"
 SPLIT = "split"
+FIRST_COPY = "first copy"
+
+COPY_BINS = 1 << 16
+COPY_BLOCK = 1 << 16
 
 
 def check_fraction(p: float, what: str = "fraction") -> float:
@@ -38,16 +43,45 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, key: str | Sequence[s
     return df.where(keyed_below(key, seed, SAMPLE, fraction))
 
 
+def _first_kept(key: str, seed: int, fraction: float) -> Column:
+    """Number of the first copy that is kept, if there are that many: 1 with probability ``fraction``, and so on."""
+    u = keyed_uniform(key, seed, FIRST_COPY)
+    return (F.floor(F.log1p(-u) / math.log1p(-fraction)) + 1).cast("bigint")
+
+
+def possible_copies(df: DataFrame, fraction: float, seed: int, key: str = "flight_id") -> DataFrame:
+    """The rows of which ``sample_copies`` can keep a copy, with the number of the first one as ``_first``.
+
+    Rows are counted by a hash, and each bin of hashes notes its largest count:
+    at most ``COPY_BINS`` numbers, which every task gets. A row whose first kept
+    copy lies beyond that has no such copy. Where few rows repeat, little more
+    than ``fraction`` of the rows stays for each copy of the most repeated ones.
+    """
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    in_bin = F.pmod(F.col("_row"), F.lit(COPY_BINS)).alias("_bin")
+    most = (df.select(row.alias("_row")).groupBy("_row").agg(F.count(F.lit(1)).alias("_copies"))
+            .groupBy(in_bin).agg(F.max("_copies").alias("_most")))
+    drawn = df.withColumns({"_first": _first_kept(key, seed, fraction), "_bin": F.pmod(row, F.lit(COPY_BINS))})
+    return drawn.join(F.broadcast(most), "_bin").where(F.col("_first") <= F.col("_most")).drop("_bin", "_most")
+
+
 def sample_copies(df: DataFrame, fraction: float, seed: int, key: str = "flight_id") -> DataFrame:
     """Keep each row with probability ``fraction``, copies of a row independently of each other.
 
     Equal rows are counted and numbered, and each number draws for itself, so
-    the sample is the same under any partitioning. Costs one shuffle, before
-    which each task merges its copies.
+    the sample is the same under any partitioning. Which copy is the first to be
+    kept follows from the key alone; whole rows are only shuffled where there
+    can be such a copy (see ``possible_copies``).
     """
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    numbered = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))))
-    return numbered.where(keyed_below([key, "_copy"], seed, SAMPLE, check_fraction(fraction))).select(*df.columns)
+    fraction = check_fraction(fraction)
+    counted = (possible_copies(df, fraction, seed, key).groupBy(*df.columns, "_first")
+               .agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_first") <= F.col("_copies")))
+    # Numbers are unfolded in blocks, so a row with very many copies needs no long array.
+    block = F.explode(F.sequence("_first", "_copies", F.lit(COPY_BLOCK).cast("bigint")))
+    last = F.least(F.col("_block") + (COPY_BLOCK - 1), F.col("_copies"))
+    numbered = counted.withColumn("_block", block).withColumn("_copy", F.explode(F.sequence(F.col("_block"), last)))
+    kept = (F.col("_copy") == F.col("_first")) | keyed_below([key, "_copy"], seed, SAMPLE, fraction)
+    return numbered.where(kept).select(*df.columns)
 
 
 def split_draw(key: str | Sequence[str], seed: int | Column) -> Column:

@@ -7,7 +7,7 @@ import pytest
 
 from runway.operators import regression as reg
 from runway.operators.requests import score_requests
-from runway.operators.sampling import sample_copies
+from runway.operators.sampling import possible_copies, sample_copies
 from runway.plans import experiments, feed, models
 from tests.oracle import assert_matches_sql
 
@@ -32,6 +32,20 @@ def test_copies_are_drawn_one_by_one(spark):
     assert sorted(kept.collect()) == sorted(sample_copies(df.repartition(5), 0.5, 1).collect())
 
 
+def test_copies_are_kept_independently_and_few_rows_are_shuffled(spark):
+    # Made-up rows: one of 200,000 copies, 20,000 with three, 60,000 single ones.
+    df = spark.range(80_001).selectExpr("id AS flight_id", "CASE WHEN id = 0 THEN 200000 WHEN id <= 20000 THEN 3 ELSE 1 END AS n")
+    df = df.selectExpr("flight_id", "explode(sequence(1, n)) AS i").select("flight_id")
+    kept = sample_copies(df, 0.2, 5).groupBy("flight_id").count().toPandas().set_index("flight_id")["count"]
+    assert abs(kept[0] - 40_000) < 4 * (200_000 * 0.16) ** 0.5
+    threes, singles = kept[(kept.index > 0) & (kept.index <= 20_000)], kept[kept.index > 20_000]
+    for copies, share in ((1, 0.384), (2, 0.096), (3, 0.008)):
+        assert abs((threes == copies).sum() - 20_000 * share) < 4 * (20_000 * share) ** 0.5
+    assert set(singles) == {1} and abs(len(singles) - 12_000) < 4 * (60_000 * 0.16) ** 0.5
+    once = df.where("flight_id > 20000")
+    assert possible_copies(once, 0.2, 5).count() == len(singles)
+
+
 def test_scores_match_numpy(spark, sf0001):
     rows = models.train_test_split(spark, sf0001).toPandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
