@@ -6,8 +6,8 @@ NULL and empty included, leaves it on). ``train_fraction`` takes the training
 share p (NULL means 0.7; valid when 0 < p < 1).
 
 Metric tables are Parquet folders. Appends add files and never touch earlier
-rows; the latest-value table is rebuilt into a new version folder on every
-merge, so a failed merge never damages the current version.
+rows; a merge into the latest-value table writes the buckets that it touches
+into a new version folder, so a failed merge never damages the current rows.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from runway.operators import regression as reg
 from runway.operators.layout import sql_literal
-from runway.sources.versions import latest_version, write_version
+from runway.sources.buckets import merge_into_buckets
 
 INTERCEPT = "intercept"
 TRAIN_FRACTION = "train_fraction"
@@ -144,15 +144,13 @@ def summarize_repeats(runs: DataFrame, value: str, key: str = "fit_intercept") -
 
 def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, key: str = "run_id",
                   order: str = "tracked_at") -> DataFrame:
-    """Merge ``batch`` into the versioned latest-value table at ``table`` and return the new version.
+    """Merge ``batch`` into the latest-value table at ``table`` and return the table.
 
-    Each merge writes a new version folder next to the current one: readers of
-    the current version are never disturbed, and only folders with a _SUCCESS
-    marker count, so a crash mid-write leaves the current version in place
-    (its unfinished folder is skipped, never reused).
+    The table is kept in hash buckets of its key, and only those that the batch
+    falls into are written anew, beside their earlier files: readers are never
+    disturbed, and what a failed merge leaves behind is skipped, never reused.
     """
-    _, current = latest_version(spark, table)
-    return write_version(merge_latest(current, batch, key, order), table)
+    return merge_into_buckets(batch, table, key, lambda current, new: merge_latest(current, new, key, order))
 
 
 def append_rows(rows: DataFrame, table: str) -> None:

@@ -25,6 +25,13 @@ def versions(spark: SparkSession, table: str) -> tuple[list[int], list[int]]:
     return seen, complete
 
 
+def child_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly below ``folder``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+
+
 def latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
     """The newest complete version of a versioned table and its rows (0, None when there is none)."""
     _, complete = versions(spark, table)
