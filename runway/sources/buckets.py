@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from runway.sources.versions import child_folders, versions, write_version
 
 COUNT, BUCKET = "_buckets", "_bucket"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 def bucket_folders(spark: SparkSession, table: str) -> tuple[int | None, dict[int, str]]:
