@@ -75,9 +75,11 @@ def parse_request(body: Column) -> Column:
 
 def score_requests(requests: DataFrame, id_col: str = "request_id", body_col: str = "body",
                    slope: float = FIXED_SLOPE, intercept: float = FIXED_INTERCEPT,
-                   dedupe: bool = True) -> DataFrame:
+                   dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One answer per request: request id, status, predicted clock and JSON response.
 
+    The columns ``keep`` of the requests follow.
+
     Bodies are parsed where they are read, and repeated deliveries (same id,
     same body, hence the same answer) are then answered once. In a batch the
     answers are made distinct (a hash aggregate on the short answer rows,
@@ -85,16 +87,18 @@ def score_requests(requests: DataFrame, id_col: str = "request_id", body_col: st
     bodies); in a stream, duplicates are dropped by request id, which keeps
     one state entry per id.
     """
-    src = requests.select(id_col, body_col)
-    parsed = src.select(id_col, parse_request(F.col(body_col)).alias("_r"))
+    src = requests.select(id_col, body_col, *keep)
+    parsed = src.select(id_col, *keep, parse_request(F.col(body_col)).alias("_r"))
     ok = F.col("_r.status") == OK
     pred = F.when(ok, predicted_arrival_clock(F.col("_r.sched_arr_time"), F.col("_r.dep_delay"), slope, intercept))
     answers = parsed.select(
         F.col(id_col),
         F.col("_r.status").alias("status"),
         pred.alias("pred_arr_time"),
+        *keep,
     ).withColumn("response", F.when(F.col("pred_arr_time").isNotNull(),
-                                    F.to_json(F.struct(F.col("pred_arr_time")))))
+                                    F.to_json(F.struct(F.col("pred_arr_time"))))).select(
+        id_col, "status", "pred_arr_time", "response", *keep)
     if not dedupe:
         return answers
     return answers.dropDuplicates([id_col]) if answers.isStreaming else answers.distinct()

@@ -9,7 +9,8 @@ from runway.session import scratch_folder
 from runway.sources.tables import read_table, table_path
 from runway.streaming import feed as feed_streams
 from runway.streaming.health import read_health, stream_health
-from runway.streaming.requests import stream_request_answers
+from runway.streaming.once import read_once, stream_once
+from runway.streaming.requests import read_answers, stream_request_answers
 from runway.streaming.sources import parquet_stream
 
 
@@ -31,9 +32,9 @@ def stream_flights_dedup(spark: SparkSession, data_dir: str, folder: str | None
     """The feed ingested as a stream into a table holding each flight_id once, across a restart."""
     folder = folder or scratch_folder(spark, "stream_flights_dedup")
     for _ in range(2):
-        feed_streams.stream_deduplicated(_source(spark, data_dir, "flights"), f"{folder}/table",
-                                         f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/table")
+        feed = _source(spark, data_dir, "flights")
+        stream_once(feed, f"{folder}/table", f"{folder}/checkpoint", "flight_id", "time_hour")
+    return read_once(spark, f"{folder}/table", feed.schema)
 
 
 def score_request_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -42,7 +43,7 @@ def score_request_stream(spark: SparkSession, data_dir: str, folder: str | None
     for _ in range(2):
         stream_request_answers(_source(spark, data_dir, "arrival_requests"), f"{folder}/answers",
                                f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/answers")
+    return read_answers(spark, f"{folder}/answers")
 
 
 def stream_request_health(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

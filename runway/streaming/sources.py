@@ -15,6 +15,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_present(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jpath, fs = _fs(spark, path)
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
