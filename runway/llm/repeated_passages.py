@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runway.llm.spans import SPANS, code_points, without_spans
-from runway.llm.tables import column, packed, unpacked
+from runway.llm.tables import column, packed, unpacked, written
 from runway.llm.words import ALPHANUMERIC, Words, byte_set, hash_words, mixed, powers, slices
 
 MIN_WORDS = 25
@@ -132,7 +132,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
     table = _digest_table(texts, min_words, min_line_words)
     shared = table.where("again_from is null").groupBy("digest").agg(F.min("id").alias("keeper"), F.max("id").alias("other")).where("keeper < other")
-    across = table.join(shared.select("digest", "keeper"), "digest").where("id > keeper").select("id", "version", "start", "end")
+    # Written first, so that Spark knows its size: it broadcasts a small table and else may split a digest that very many documents share.
+    across = table.join(written(shared.select("digest", "keeper"), "digests"), "digest").where("id > keeper").select("id", "version", "start", "end")
     within = table.where("again_from < end").select("id", "version", F.col("again_from").alias("start"), "end")
     spans = across.union(within)
     return spans.groupBy("id", "version").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).cast(SPANS).alias("removed"))
