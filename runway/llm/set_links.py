@@ -86,7 +86,7 @@ def close_links(entries: DataFrame, close: Callable[[pa.Table], Callable[[np.nda
         nodes = group["node"].combine_chunks()
         return pa.table({"a": nodes.take(pa.array(a)), "b": nodes.take(pa.array(b))})
 
-    return entries.drop("n", "_own", "_other", "key").groupBy("_group").applyInArrow(connect, "a bigint, b bigint").distinct()
+    return entries.drop("n", "_own", "_other", "key").groupBy("_group").applyInArrow(connect, "a bigint, b bigint")
 
 
 def _confirmed(group: pa.Table, percent: int) -> pa.Table:
@@ -146,7 +146,7 @@ def classes(docs: DataFrame, nodes: DataFrame, links: DataFrame, id_col: str, te
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     pairs = members.select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "shingles")
     found = pairs.groupBy("component", "low", "high").applyInArrow(lambda group: _confirmed(group, percent), "a bigint, b bigint")
-    labels = connected(written(found.distinct(), "confirmed"))
+    labels = connected(written(found, "confirmed"))
 
     named = nodes.join(labels, "node", "left")
     named = written(named.select("node", "id", F.coalesce("component", "node").alias("component")), "named")
