@@ -14,10 +14,10 @@ import numpy as np
 
 from runway.llm.words import Words
 
-#: Ids kept by a worker; all words are forgotten when there are more.
+#: Ids kept by a worker; when there are more, it forgets the words that it met in one batch only.
 MOST_IDS = 4_000_000
 #: New words encoded at a time; bounds what a tokenizer's own result objects take.
-NEW_WORDS = 8_192
+NEW_WORDS = 2_048
 
 
 def gathered(ids: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,23 +37,40 @@ class WordIds:
     def forget(self) -> None:
         self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.again = np.zeros(0, bool)
+
+    def forget_rare(self) -> None:
+        """Keeps the words that were met again since the last time, unless they alone take more than half of the room."""
+        kept = self.again[self.places]
+        known, places = self.known[kept], self.places[kept]
+        if (self.bounds[places + 1] - self.bounds[places]).sum() > self.most // 2:
+            return self.forget()
+        self.ids, self.bounds = gathered(self.ids, self.bounds, places)
+        self.known, self.places, self.again = known, np.arange(len(known)), np.zeros(len(known), bool)
+
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of ids, and all ids."""
+        found = self.encode(words)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return sizes, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
 
     def ids_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where those of each text begin (one more at the end)."""
         if len(self.ids) > self.most:
-            self.forget()
+            self.forget_rare()
         hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         at = np.searchsorted(self.known, hashes)
         new = np.append(self.known, np.uint64(0))[at] != hashes
         new |= at == len(self.known)
+        self.again[self.places[at[~new]]] = True
         if new.any():
             data = words.data.tobytes()
             strings = [data[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())]
-            found = list(chain.from_iterable(self.encode(strings[i : i + NEW_WORDS]) for i in range(0, len(strings), NEW_WORDS)))
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            sizes, ids = map(np.concatenate, zip(*(self._encoded(strings[i : i + NEW_WORDS]) for i in range(0, len(strings), NEW_WORDS))))
             self.known = np.insert(self.known, at[new], hashes[new])
-            self.places = np.insert(self.places, at[new], len(self.bounds) - 1 + np.arange(len(found)))
+            self.places = np.insert(self.places, at[new], len(self.bounds) - 1 + np.arange(len(sizes)))
+            self.again = np.append(self.again, np.zeros(len(sizes), bool))
             self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(sizes)))
-            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))))
+            self.ids = np.concatenate((self.ids, ids))
         ids, ends = gathered(self.ids, self.bounds, self.places[np.searchsorted(self.known, hashes)][which])
         return ids, ends[words.bounds]

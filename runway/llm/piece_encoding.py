@@ -26,12 +26,12 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from runway.llm.id_cache import WordIds, gathered
 from runway.llm.tables import with_text_columns
-from runway.llm.words import byte_set, cut_before
+from runway.llm.words import byte_pairs, cut_between
 
 SPACE = "▁"
 #: Letters or other signs, with the spaces before them.
 _SPANS = re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:[^\w{SPACE}]|[\d_¹²³])+)|{SPACE}+")
-#: Longer spans are encoded each time instead of being remembered.
+#: Longer spans are searched in a stream instead of being held whole.
 LONGEST_KEPT = 48
 #: Pairs of pieces that a worker remembers.
 MOST_PAIRS = 1 << 19
@@ -63,31 +63,72 @@ class PieceModel:
         spelled = [b"" if p.type in (2, 3) else bytes([int(p.piece[3:5], 16)]) if p.type == 6 else p.piece.replace(SPACE, " ").encode() for p in pieces]
         self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
         self.spelled_at = np.concatenate(([0], np.cumsum([len(b) for b in spelled])))
+        #: Lengths of the pieces that end with the same four characters, longest first.
+        self.lengths: dict[str, tuple[int, ...]] = {}
+        for size in sorted({len(p) for p in self.ids if len(p) > 3}):
+            longer = {}
+            for end in {p[-4:] for p in self.ids if len(p) == size}:
+                found = (size, *self.lengths.get(end, (3, 2, 1)))
+                self.lengths[end] = longer.setdefault(found, found)
         self.met: dict[int, bool] = {}
-        self.span_ids = lru_cache(1 << 16)(self.encode)
+        self.span_ids = lru_cache(1 << 14)(self.encode)
 
     def apart(self, left: str, right: str) -> bool:
         """Whether the merges leave the two pieces apart; remembered by the pair's ids, which take little memory."""
         a, b = self.ids.get(left), self.ids.get(right)
         if a is None or b is None:
             return self._apart(left, right)
-        pair = a << 32 | b
-        found = self.met.get(pair)
-        if found is None:
-            if len(self.met) >= MOST_PAIRS:
-                self.met.clear()
-            found = self.met[pair] = self._apart(left, right)
+        found = self.met.get(a << 32 | b)
+        return self._remembered(a << 32 | b, left, right) if found is None else found
+
+    def _remembered(self, pair: int, left: str, right: str) -> bool:
+        if len(self.met) >= MOST_PAIRS:
+            self.met.clear()
+        found = self.met[pair] = self._apart(left, right)
         return found
 
     def _apart(self, left: str, right: str) -> bool:
-        parts = list(left + right)
-        while True:
-            scores = [self.scores.get(a + b) for a, b in zip(parts, parts[1:])]
-            known = [s for s in scores if s is not None]
-            if not known:
-                return parts == [left, right]
-            at = scores.index(max(known))
+        get, none = self.scores.get, float("-inf")
+        parts, border = list(left + right), len(left) - 1  # the pair that lies across the border
+        scores = [get(a + b, none) for a, b in zip(parts, parts[1:])]
+        while (best := max(scores)) > none:
+            at = scores.index(best)
+            if at == border:
+                return False
+            border -= at < border
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = get(parts[at - 1] + parts[at], none)
+            if at < len(scores):
+                scores[at] = get(parts[at] + parts[at + 1], none)
+        return len(parts) == 2
+
+    def _short_ids(self, text: str) -> list[int] | None:
+        """Ids of a short text for a BPE model, by the search of ``segments`` on ids; null if a sign is no piece."""
+        get, met, lengths = self.ids.get, self.met.get, self.lengths.get
+        last, begins = [0] * (len(text) + 1), [0] * (len(text) + 1)  # the last piece of what ends at each position
+        for end in range(1, len(text) + 1):
+            for size in lengths(text[end - 4 : end], (3, 2, 1)) if end > 3 else range(end, 0, -1):
+                start = end - size
+                if start < 0 or (piece := get(text[start:end])) is None:
+                    continue
+                if start:
+                    pair = last[start] << 32 | piece
+                    apart = met(pair)
+                    if apart is None:
+                        apart = self._remembered(pair, text[begins[start] : start], text[start:end])
+                    if not apart:
+                        continue
+                last[end], begins[end] = piece, start
+                break
+            else:
+                return None
+        out, at = [], len(text)
+        while at:
+            out.append(last[at])
+            at = begins[at]
+        return out[::-1]
 
     def segments(self, text: str) -> Iterator[str]:
         """The pieces of the best segmentation, handed out as soon as they are final."""
@@ -126,6 +167,8 @@ class PieceModel:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text in which spaces are written as in the pieces."""
+        if not self.unigram and len(text) <= LONGEST_KEPT and (found := self._short_ids(text)) is not None:
+            return found
         out: list[int] = []
         for piece in self.segments(text):
             known = self.ids.get(piece)
@@ -138,11 +181,14 @@ class PieceModel:
         return out
 
     def word_ids(self, word: str) -> list[int]:
-        """Ids of a text or, where no piece reaches over the beginning of a run of spaces, of a part from one to the next."""
+        """Ids of a text or, where no piece reaches over the end of a span, of one or more whole spans."""
         text = word.replace(" ", SPACE)
         if not self.parts:
             return self.encode(text)
-        return list(chain.from_iterable(self.encode(s) if len(s) > LONGEST_KEPT else self.span_ids(s) for s in _SPANS.findall(text)))
+        spans = _SPANS.findall(text)
+        if len(spans) == 1:
+            return self.encode(text)
+        return list(chain.from_iterable(self.encode(s) if len(s) > LONGEST_KEPT else self.span_ids(s) for s in spans))
 
     def decoded(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The text of each list of ids; list i is ``ids[bounds[i]:bounds[i + 1]]``."""
@@ -155,6 +201,13 @@ class PieceModel:
         return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data))
 
 
+def _between_spans(a: int, b: int) -> bool:
+    """Whether a span always ends between the two bytes; of characters beyond ASCII that isn't known."""
+    if b == ord(" "):
+        return a < 128 and a != b
+    return a < 128 and b < 128 and a != ord(" ") and chr(a).isalpha() != chr(b).isalpha()
+
+
 _loaded: dict[int, tuple[PieceModel, WordIds]] = {}
 
 
@@ -179,11 +232,11 @@ def encoded(df: DataFrame, model_file: str, text_col: str = "text", ids_col: str
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         pieces, cache = _worker_model(model.value)
-        spaces = byte_set(lambda b: pieces.parts and b == ord(" "))
+        cuts = byte_pairs(lambda a, b: pieces.parts and _between_spans(a, b))
         texts = pa.compute.fill_null(texts, "")
         if pieces.prefix:
             texts = pa.compute.if_else(pa.compute.equal(texts, ""), "", pa.compute.binary_join_element_wise(" ", texts, ""))
-        ids, bounds = cache.ids_of(cut_before(texts, spaces))
+        ids, bounds = cache.ids_of(cut_between(texts, cuts))
         lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
         return [lists, pieces.decoded(ids, bounds)] if decoded_col else [lists]
 

@@ -125,12 +125,13 @@ def _exact_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     """Hashes of words that stand for the words themselves: two of them, modulo a prime, in one.
 
     Sums modulo a power of two are faster, but are the same for some long regular words.
+    Their tables of powers stay in memory, so fewer bytes are taken at a time.
     """
     out = np.zeros(len(starts), np.uint64)
     i = 0
     while i < len(starts):
         lo = starts[i]
-        j = max(i + 1, int(np.searchsorted(ends, lo + CHUNK_BYTES, "right")))
+        j = max(i + 1, int(np.searchsorted(ends, lo + CHUNK_BYTES // 4, "right")))
         part = data[lo : ends[j - 1]].astype(np.int64) + 1
         s, e = starts[i:j] - lo, ends[i:j] - lo
         for base in _PRIME_BASES:
@@ -144,19 +145,34 @@ def _exact_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed(out)
 
 
-def hash_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, prefixes: tuple[int, ...] = (), fold_case: bool = True) -> Words:
+def byte_pairs(pattern) -> np.ndarray:
+    """The table of the pairs of neighbouring bytes for which ``pattern(first, second)`` holds."""
+    return np.array([bool(pattern(a, b)) for a in range(256) for b in range(256)])
+
+
+def _between(data: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For every byte but the first, whether it and the one before it are among ``pairs``."""
+    return pairs[data[:-1].astype(np.uint16) << 8 | data[1:]]
+
+
+def hash_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, prefixes: tuple[int, ...] = (), fold_case: bool = True, cuts: np.ndarray | None = None) -> Words:
     """Finds and hashes the words (longest runs of ``word_bytes``) of every text.
 
-    Where case counts, the hashes are safe to stand for the words; prefixes aren't hashed then.
+    Words are also cut between the pairs of bytes ``cuts``. Where case counts, the hashes are safe to stand for the words; prefixes aren't hashed then.
     """
     data, offsets = utf8(texts)
     inside = word_bytes[data]
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
-    cuts = offsets[:-1][offsets[:-1] < len(data)]
-    before[cuts] = False
+    begun = offsets[:-1][offsets[:-1] < len(data)]
+    before[begun] = False
+    if cuts is not None and len(data):
+        cut = _between(data, cuts)
+        before[1:] &= ~cut
     starts = np.flatnonzero(inside & ~before)
     after = np.concatenate((inside[1:], [False])) if len(data) else inside
-    after[cuts[cuts > 0] - 1] = False
+    after[begun[begun > 0] - 1] = False
+    if cuts is not None and len(data):
+        after[:-1] &= ~cut
     ends = np.flatnonzero(inside & ~after) + 1
     del inside, before, after
     if fold_case:
@@ -166,11 +182,11 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, prefixes:
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets, heads)
 
 
-def cut_before(texts: pa.Array, spaces: np.ndarray) -> Words:
-    """Every text cut before each run of the bytes ``spaces``, with nothing left out; case counts."""
+def cut_between(texts: pa.Array, cuts: np.ndarray) -> Words:
+    """Every text cut between the pairs of bytes ``cuts``, with nothing left out; case counts."""
     data, offsets = utf8(texts)
-    cut = spaces[data]
-    cut[1:] &= ~spaces[data[:-1]]
+    cut = np.zeros(len(data), bool)
+    cut[1:] = _between(data, cuts)
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     starts = np.flatnonzero(cut)
     ends = np.append(starts, len(data))[1:]
