@@ -27,6 +27,8 @@ from runway.session import scratch_folder
 #: Score from which a text counts as toxic.
 TOXIC = 0.7
 SHARDS = 8
+#: Signs that the word tokenizer takes apart from a word before them.
+MARKS = ".,;:!?)'\"-"
 
 
 def tokenizer_file(name: str) -> str:
@@ -75,7 +77,7 @@ def match_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the token ids of all documents as Arrow sequence files and describes each document as read back."""
     docs, folder = corpus_table(spark, data_dir, "documents"), scratch_folder(spark, "token-files")
-    manifest = write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    manifest = write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), end_id=2, marks=MARKS)
     read = read_documents(manifest, folder, docs.schema["doc_id"].dataType.simpleString())
     kind = read.schema["id"].dataType.simpleString()
     return read.mapInArrow(_checksums, f"doc_id {kind}, start bigint, n_tokens bigint, ids_crc32 bigint")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from runway.llm.id_cache import WordIds
 from runway.llm.tables import written
-from runway.llm.words import byte_set, hash_words, slices
+from runway.llm.words import byte_pairs, byte_set, hash_words, slices
 
 SEQUENCE = 2048
 #: Sequences in each full record batch.
@@ -97,16 +97,16 @@ _loaded: dict[int, tuple] = {}
 
 
 def _worker_tokenizer(text: str) -> tuple:
-    """The tokenizer, whether none of its special tokens reaches over white space, and its cache, made once per worker process."""
+    """The tokenizer, the signs in its special tokens, whether none of these reaches over white space, and its cache, made once per worker process."""
     if hash(text) not in _loaded:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_str(text)
-        added = model.get_added_tokens_decoder().values()
+        added = list(model.get_added_tokens_decoder().values())
         within = not any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added)
         _loaded.clear()
-        _loaded[hash(text)] = model, within, WordIds(lambda new: [e.ids for e in model.encode_batch_fast(new, add_special_tokens=False)])
+        _loaded[hash(text)] = model, {sign for token in added for sign in token.content}, within, WordIds(lambda new: [e.ids for e in model.encode_batch_fast(new, add_special_tokens=False)])
     return _loaded[hash(text)]
 
 
@@ -119,6 +119,7 @@ def write_token_files(
     text_col: str = "text",
     length: int = SEQUENCE,
     spaces: bytes = SPACES,
+    marks: str = "",
 ) -> DataFrame:
     """Encodes all texts and writes them to ``folder``, which driver and executors share; returns the manifest.
 
@@ -126,7 +127,8 @@ def write_token_files(
     library, read by the driver. ``spaces`` are the ASCII characters at which a text may be
     cut into words that are encoded once each: the tokenizer drops them and joins nothing
     over them. With none, and for tokenizers with special tokens that reach over white
-    space, texts are encoded whole. Null and empty texts consist of the end id alone. Rows
+    space, texts are encoded whole. ``marks`` are ASCII signs that the tokenizer never joins
+    with a letter from A to Z before them, so that words are cut there too. Null and empty texts consist of the end id alone. Rows
     with one id are ordered by text, null ids come first. An empty table gives one shard
     without documents, or none.
     """
@@ -137,9 +139,10 @@ def write_token_files(
     filesystem.create_dir(path, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, within, cache = _worker_tokenizer(tokenizer.value)
+        model, special, within, cache = _worker_tokenizer(tokenizer.value)
         small = max(model.get_vocab_size(), end_id + 1) <= 1 << 16
         word_bytes = byte_set(lambda b: not within or b not in spaces)
+        cuts = byte_pairs(lambda a, b: within and a < 128 and chr(a).isalpha() and chr(b) in marks and chr(b) not in special)
         shard = TaskContext.get().partitionId()
         filesystem, path = _folder(folder)
         name = f"{shard:06d}-{uuid.uuid4().hex}"
@@ -148,7 +151,7 @@ def write_token_files(
             writer, index = SequenceWriter(sink, length, pa.uint16() if small else pa.uint32()), None
             for whole in batches:
                 for batch in slices(whole, "text"):
-                    ids, bounds = cache.ids_of(hash_words(batch.column("text"), word_bytes, fold_case=False))
+                    ids, bounds = cache.ids_of(hash_words(batch.column("text"), word_bytes, fold_case=False, cuts=cuts))
                     writer.append(np.insert(ids, bounds[1:], end_id))
                     sizes = np.diff(bounds) + 1
                     starts = n_ids + np.cumsum(sizes) - sizes
