delay_propagation_by_aircraft: flights are read once, and one shuffle serves both steps

Symptom: Over 2.3 million flights (0.06 GB) the query wrote 243 MB of shuffle data and read as much.
Evidence: The plan scanned the flights twice, removed copies twice by a shuffle on whole rows, and shuffled rows again for the order within a day and for a join that brought back the last arrival of the day before.
Fix: Copies are removed once and the flights dealt out once by aircraft and day. The order within a day and the first and last flight of each day both come from that shuffle; only one row for each aircraft and day is shuffled again, and the join is gone. Copies are still merged before any shuffle, so a record that came very often doesn't fill one task.
Effect: at 1 GB of input CPU 614 -> 409 s, shuffle 2.20 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.18 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 1985 -> 1526 s, shuffle 13.00 -> 7.69 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.10 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 503 -> 427 s, shuffle 2.20 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.18 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -390,16 +390,19 @@ def delay_propagation_by_aircraft(spark: SparkSession, data_dir: str) -> DataFra
 
     Flights of an aircraft are ordered within each day, and the last one of a
     day is carried to the aircraft's next day with flights, so no aircraft's
-    whole history has to be sorted in one task.
+    whole history has to be sorted in one task. Both steps use the same
+    partitions by aircraft and day; only one row for each day is shuffled again.
     """
     seconds = F.unix_seconds("time_hour") + F.col("minute") * 60
     rows = flights(spark, data_dir).where("tailnum IS NOT NULL AND dep_delay IS NOT NULL").select(
-        "flight_id", "tailnum", "origin", "dep_delay", "arr_delay", seconds.alias("at"), F.floor(seconds / 86400).alias("day")).distinct()
-    in_day = Window.partitionBy("tailnum", "day").orderBy("at", "flight_id")
-    ends = rows.groupBy("tailnum", "day").agg(F.max_by(F.struct("arr_delay"), F.struct("at", "flight_id")).alias("end"))
-    ends = ends.select("tailnum", "day", F.lag("end.arr_delay").over(Window.partitionBy("tailnum").orderBy("day")).alias("carried"))
-    paired = rows.withColumns({"first": F.row_number().over(in_day) == 1, "before": F.lag("arr_delay").over(in_day)}).join(ends, ["tailnum", "day"])
-    pairs = paired.withColumn("before", F.when(F.col("first"), F.col("carried")).otherwise(F.col("before"))).where("before IS NOT NULL")
+        "flight_id", "tailnum", "origin", "dep_delay", "arr_delay", seconds.alias("at"), F.floor(seconds / 86400).alias("day")).distinct().repartition("tailnum", "day")
+    order = ["at", "flight_id", "origin", "dep_delay", "arr_delay"]  # all columns, so that both steps agree on the order
+    in_day, by_day = Window.partitionBy("tailnum", "day").orderBy(order), Window.partitionBy("tailnum").orderBy("day")
+    # A flight without a time has no pair. Asking for its day here would filter only one of two equal shuffles, and both would run.
+    within = rows.withColumn("before", F.lag("arr_delay").over(in_day)).where("at IS NOT NULL").select("origin", "dep_delay", "before")
+    days = rows.groupBy("tailnum", "day").agg(F.min(F.struct(order)).alias("first"), F.max(F.struct(order)).alias("last"))
+    across = days.select("day", "first.origin", "first.dep_delay", F.lag("last.arr_delay").over(by_day).alias("before")).where("day IS NOT NULL").drop("day")
+    pairs = within.unionByName(across).where("before IS NOT NULL")
     spread = F.stddev_pop("before") * F.stddev_pop("dep_delay")
     return pairs.groupBy("origin").agg(
         F.count(F.lit(1)).alias("num_pairs"), F.count_if(F.col("before") > 0).alias("num_late_arrivals"),

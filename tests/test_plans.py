@@ -52,6 +52,13 @@ def test_sweep_reads_the_feed_once(spark, sf001):
     assert _nodes(text, "Scan parquet") == 1
 
 
+def test_delay_propagation_reads_the_flights_once(spark, sf001):
+    df = feed.delay_propagation_by_aircraft(spark, sf001)
+    df.collect()
+    ran = _plan(df).split("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 1 and ran.count("ReusedExchange") == 1
+
+
 FEED_JOBS = [n for n, f in inspect.getmembers(feed, inspect.isfunction)
              if f.__module__ == feed.__name__ and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"]]
 SCORING_JOBS = ["score_arrival_times", "score_arrival_times_roll", "clock_decode", "clock_encode", "clock_add_minutes",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from runway.operators import regression as reg
 from runway.operators.requests import score_requests
@@ -65,3 +66,31 @@ def test_runs_in_blocks_of_any_size(spark, sf0001, scratch):
 
 def test_delay_propagation(spark, sf001):
     assert_matches_sql(feed.delay_propagation_by_aircraft(spark, sf001), sf001, feed.DELAY_PROPAGATION_SQL, ordered=False, rel=1e-8)
+
+
+def test_delay_propagation_with_copies_gaps_and_missing_times(spark, scratch):
+    # Flights made up for this test: id, aircraft, origin, delays, scheduled hour and minute.
+    rows = [
+        (1, "N1", "JFK", 5, 10, "2013-01-01 08:00:00", 0),
+        (2, "N1", "LGA", 7, -3, "2013-01-01 12:00:00", 30),
+        (2, "N1", "LGA", 7, -3, "2013-01-01 12:00:00", 30),
+        (3, "N1", "JFK", 0, None, "2013-01-03 07:00:00", 0),
+        (4, "N1", "LGA", 4, 8, "2013-01-03 09:00:00", 0),
+        (5, "N1", "LGA", 1, 2, "2013-01-04 09:00:00", 0),
+        # Without a time a flight comes before the others and has no pair of its own.
+        (6, "N2", "LGA", 3, 7, None, 0),
+        (7, "N2", "LGA", 3, 9, None, 0),
+        (8, "N2", "JFK", 2, 1, "2013-01-01 08:00:00", 0),
+        # Unequal records of one id are flights of their own.
+        (9, "N3", "BOS", 1, 1, "2013-01-01 08:00:00", 0),
+        (9, "N3", "BOS", 1, 2, "2013-01-01 08:00:00", 0),
+        (10, None, "BOS", 1, 2, "2013-01-01 09:00:00", 0),
+        (11, "N3", "BOS", None, 2, "2013-01-01 09:00:00", 0),
+    ]
+    names = "flight_id long, tailnum string, origin string, dep_delay int, arr_delay int, time_hour string, minute int"
+    table = spark.createDataFrame(rows, names).withColumn("time_hour", F.col("time_hour").cast("timestamp"))
+    table.write.parquet(f"{scratch}/flights.parquet")
+    found = {r.origin: tuple(r)[1:] for r in feed.delay_propagation_by_aircraft(spark, scratch).collect()}
+    assert found == {"JFK": (2, 1, 1, pytest.approx(1)), "LGA": (2, 2, 2, pytest.approx(1)), "BOS": (1, 1, 1, None)}
+    table.where("flight_id = 1").write.parquet(f"{scratch}/one/flights.parquet")
+    assert feed.delay_propagation_by_aircraft(spark, f"{scratch}/one").count() == 0
